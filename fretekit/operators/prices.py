@@ -104,10 +104,19 @@ def monthly_microregion(dm: DataFrame) -> DataFrame:
         F.stddev_samp("preco_ref").alias("desvio"), N.alias("entregas"),
         F.sum("volume_ton").alias("volume_total"), F.avg("distancia_km").alias("distancia_media"))
     for c in ("preco_medio", "preco_mediana", "desvio", "volume_total", "distancia_media"):
-        g = g.withColumn(c, F.round(c, 4))
+        g = g.withColumn(c, round_half_up(F.col(c), 4))
     return g
 
 
+def round_half_up(c, places: int):
+    """Half-up rounding of the decimal value a double stands for.
+
+    Rounding to 10 places first removes binary noise (0.24515 held as
+    0.2451499999...) so that a true half rounds up, as it would on paper.
+    """
+    return F.round(F.round(c, 10), places)
+
+
 def microregion_summary(dm: DataFrame) -> DataFrame:
     """Whole-history statistics of preco_ref per micro-region."""
     return dm.groupBy("microrregiao").agg(
