@@ -104,4 +104,70 @@ routes_full AS (
   SELECT rota_municipio, mesoregiao, faixa, mesoregiao || ' | ' || faixa AS cluster,
     volume_total, frete_total, entregas, distancia, indice
   FROM routes_band
+),
+route_map AS (
+  SELECT rota_microregiao, origem, CASE WHEN origem = '' THEN 'UNKNOWN' ELSE coalesce(hit, upper(origem)) END AS microrregiao
+  FROM (
+    SELECT r.rota_microregiao, r.origem, arg_min(k.microrregiao, k.prioridade) AS hit
+    FROM (SELECT DISTINCT rota_microregiao, trim(split_part(rota_microregiao, '-', 1)) AS origem
+          FROM deliveries WHERE rota_microregiao IS NOT NULL) r
+    LEFT JOIN mapa_microrregiao k ON contains(upper(r.origem), k.chave)
+    GROUP BY ALL
+  )
+),
+monthly AS (
+  SELECT microrregiao, strftime(data_faturamento, '%Y-%m') AS mes,
+    CAST(round(CAST(avg(preco_ref) AS DECIMAL(38, 10)), 4) AS DOUBLE) AS y
+  FROM dm GROUP BY 1, 2
+),
+trend AS (
+  SELECT microrregiao, meses, CASE WHEN meses < 2 THEN 0.0 ELSE s END AS inclinacao, r2, direcao,
+    CASE WHEN meses < 2 THEN 'N/A' WHEN abs(s) > 0.01 THEN 'FORTE' WHEN abs(s) > 0.001 THEN 'MODERADA' ELSE 'ESTÁVEL' END AS forca,
+    CASE WHEN r2 > 0.7 THEN 'ALTA' WHEN r2 > 0.4 THEN 'MÉDIA' ELSE 'BAIXA' END AS confiabilidade,
+    atual, media, recomendado, acao, 100 * (recomendado - atual) / nullif(atual, 0) AS diferenca_pct
+  FROM (
+    SELECT *,
+      CASE WHEN meses < 2 THEN media WHEN direcao = 'AUMENTANDO' AND atual < media THEN 1.05 * atual
+           WHEN direcao = 'DIMINUINDO' AND atual > media THEN 0.95 * atual ELSE atual END AS recomendado,
+      CASE WHEN meses < 2 THEN 'ANALISAR_MAIS_DADOS' WHEN direcao = 'AUMENTANDO' AND atual < media THEN 'AUMENTAR'
+           WHEN direcao = 'DIMINUINDO' AND atual > media THEN 'REDUZIR' ELSE 'MANTER' END AS acao
+    FROM (
+      SELECT f.*, o.media,
+        CASE WHEN meses < 2 THEN 'INSUFICIENTE_DADOS' WHEN s > 0.001 THEN 'AUMENTANDO'
+             WHEN s < -0.001 THEN 'DIMINUINDO' ELSE 'ESTÁVEL' END AS direcao,
+        CASE WHEN meses < 2 THEN 0.0 WHEN v = 0 THEN NULL ELSE r2raw END AS r2
+      FROM (
+        SELECT microrregiao, count(*) AS meses, regr_slope(y, x) AS s, regr_r2(y, x) AS r2raw, var_pop(y) AS v,
+          arg_max(y, x) AS atual
+        FROM (SELECT *, row_number() OVER (PARTITION BY microrregiao ORDER BY mes) - 1 AS x FROM monthly)
+        GROUP BY 1
+      ) f JOIN (SELECT microrregiao, avg(preco_ref) AS media FROM dm GROUP BY 1) o ON f.microrregiao = o.microrregiao
+    )
+  )
+),
+month_periods AS (
+  SELECT p.meses, d.*
+  FROM dm d, (SELECT max(data_faturamento) AS fim FROM deliveries) mx, (VALUES (3), (6), (12)) p(meses)
+  WHERE d.data_faturamento >= CAST(mx.fim - to_months(p.meses) AS DATE)
+),
+route_summary AS (
+  SELECT r.meses, r.rota_microregiao, m.microrregiao, r.volume_total, r.distancia_media, r.preco_medio, f.referencia,
+    r.preco_medio - f.referencia AS oportunidade,
+    CASE WHEN r.preco_medio - f.referencia > 0.01 THEN 'Redução' WHEN r.preco_medio - f.referencia < -0.01 THEN 'Aumento'
+         ELSE 'Manter' END AS acao,
+    CASE WHEN abs(r.preco_medio - f.referencia) * r.volume_total * r.distancia_media / 1e6 > 1000 THEN 'ALTO'
+         WHEN abs(r.preco_medio - f.referencia) * r.volume_total * r.distancia_media / 1e6 > 100 THEN 'MÉDIO'
+         ELSE 'BAIXO' END AS impacto
+  FROM (SELECT meses, rota_microregiao, sum(volume_ton) AS volume_total, avg(distancia_km) AS distancia_media,
+          avg(preco_ref) AS preco_medio
+        FROM month_periods WHERE rota_microregiao IS NOT NULL GROUP BY 1, 2) r
+  LEFT JOIN route_map m ON r.rota_microregiao = m.rota_microregiao
+  LEFT JOIN (SELECT meses, microrregiao, avg(preco_ref) AS referencia FROM month_periods GROUP BY 1, 2) f
+    ON r.meses = f.meses AND m.microrregiao = f.microrregiao
+),
+levels AS (
+  SELECT *, CASE WHEN centro_origem LIKE '%USINA%' THEN 'Usina' WHEN centro_origem LIKE '%ITABIRA%' THEN 'ITABIRA'
+      ELSE centro_origem END AS nivel_1,
+    coalesce(rota_microregiao, rota_municipio) AS nivel_2, coalesce(rota_municipio, rota_microregiao) AS nivel_3
+  FROM dm
 )

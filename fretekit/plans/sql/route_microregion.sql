@@ -1,10 +1 @@
-WITH r AS (
-  SELECT DISTINCT rota_microregiao, trim(split_part(rota_microregiao, '-', 1)) AS origem
-  FROM deliveries WHERE rota_microregiao IS NOT NULL
-), m AS (
-  SELECT r.rota_microregiao, r.origem, arg_min(k.microrregiao, k.prioridade) AS hit
-  FROM r LEFT JOIN mapa_microrregiao k ON contains(upper(r.origem), k.chave)
-  GROUP BY ALL
-)
-SELECT rota_microregiao, origem, CASE WHEN origem = '' THEN 'UNKNOWN' ELSE coalesce(hit, upper(origem)) END AS microrregiao
-FROM m
+SELECT rota_microregiao, origem, microrregiao FROM route_map
