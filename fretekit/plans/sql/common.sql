@@ -170,4 +170,128 @@ levels AS (
       ELSE centro_origem END AS nivel_1,
     coalesce(rota_microregiao, rota_municipio) AS nivel_2, coalesce(rota_municipio, rota_microregiao) AS nivel_3
   FROM dm
+),
+matrix_rows AS (
+  SELECT * FROM (
+    SELECT CAST(coalesce(try_strptime(trim(dt_doc_faturamento), '%d/%m/%Y'),
+                         try_strptime(trim(dt_doc_faturamento), '%Y-%m-%d')) AS DATE) AS data_faturamento,
+      upper(trim(rota_muni_origem_muni_destino)) AS rota_municipio, upper(trim(nm_transportadora_aux)) AS transportadora,
+      coalesce(TRY_CAST(replace(trim(vl_preco_frete_ton_km), ',', '.') AS DOUBLE), 0.0) AS p,
+      coalesce(TRY_CAST(replace(trim(vl_volume_ton), ',', '.') AS DOUBLE), 0.0) AS v
+    FROM fretes_raw
+    WHERE NOT (nullif(trim(dt_doc_faturamento), '') IS NULL AND nullif(trim(rota_muni_origem_muni_destino), '') IS NULL)
+  ) WHERE data_faturamento IS NOT NULL
+),
+matrix AS (
+  SELECT *, CASE WHEN mercado = 0 THEN NULL ELSE 100 * (indice - mercado) / mercado END AS diff_pct
+  FROM (
+    SELECT CAST(periodo AS INTEGER) AS periodo, rota_municipio, transportadora, volume,
+      CASE WHEN volume = 0 THEN 0.0 ELSE pv / volume END AS indice,
+      CASE WHEN rv = 0 THEN 0.0 ELSE rpv / rv END AS mercado,
+      CASE WHEN rv = 0 THEN 0.0 ELSE 100 * volume / rv END AS participacao
+    FROM (
+      SELECT *, sum(volume) OVER (PARTITION BY periodo, rota_municipio) AS rv,
+        sum(pv) OVER (PARTITION BY periodo, rota_municipio) AS rpv
+      FROM (
+        SELECT p.periodo, r.rota_municipio, r.transportadora, sum(r.v) AS volume, sum(r.p * r.v) AS pv
+        FROM matrix_rows r, (SELECT max(data_faturamento) AS fim FROM matrix_rows) mx, (VALUES (90), (180), (365)) p(periodo)
+        WHERE r.data_faturamento BETWEEN mx.fim - p.periodo AND mx.fim
+        GROUP BY ALL
+      )
+    )
+  )
+),
+scorecard AS (
+  SELECT *, CASE WHEN score_final >= 0.8 THEN 'ALTA' WHEN score_final >= 0.6 THEN 'MÉDIA' ELSE 'BAIXA' END AS prioridade
+  FROM (
+    SELECT *, 0.20 * performance + 0.25 * confiabilidade + 0.15 * capacidade + 0.15 * custo_beneficio AS score_final
+    FROM (
+      SELECT c.transportadora, c.entregas,
+        0.4 * ((xp - preco) / nullif(xp - np, 0)) + 0.3 * (vol / nullif(xv, 0)) + 0.2 * (n / nullif(xn, 0))
+          + 0.1 * ((xd - desvio) / nullif(xd - nd, 0)) AS performance,
+        (xcv - cv) / nullif(xcv - ncv, 0) AS confiabilidade,
+        0.4 * (vol / nullif(xv, 0)) + 0.2 * ((xdi - dist) / nullif(xdi - ndi, 0)) + 0.2 * (n / nullif(xn, 0))
+          + 0.2 * (carga / nullif(xc, 0)) AS capacidade,
+        (xcu - custo) / nullif(xcu - ncu, 0) AS custo_beneficio
+      FROM (
+        SELECT *, desvio / nullif(preco, 0) AS cv, preco * vol * dist AS custo FROM (
+          SELECT transportadora, avg(tku) AS preco, stddev_samp(tku) AS desvio, sum(volume_ton) AS vol,
+            count(*) AS entregas, CAST(count(*) AS DOUBLE) AS n, avg(distancia_km) AS dist, max(volume_ton) AS carga
+          FROM deliveries GROUP BY 1)
+      ) c, (
+        SELECT max(preco) AS xp, min(preco) AS np, max(desvio) AS xd, min(desvio) AS nd, max(vol) AS xv, max(n) AS xn,
+          max(dist) AS xdi, min(dist) AS ndi, max(carga) AS xc, max(cv) AS xcv, min(cv) AS ncv, max(custo) AS xcu,
+          min(custo) AS ncu
+        FROM (SELECT *, desvio / nullif(preco, 0) AS cv, preco * vol * dist AS custo FROM (
+          SELECT transportadora, avg(tku) AS preco, stddev_samp(tku) AS desvio, sum(volume_ton) AS vol,
+            CAST(count(*) AS DOUBLE) AS n, avg(distancia_km) AS dist, max(volume_ton) AS carga
+          FROM deliveries GROUP BY 1))
+      ) b
+    )
+  )
+),
+feat_base AS (
+  SELECT d.*, q.v25, q.v75, q.d25, q.d75,
+    CAST(isodow(data_faturamento) AS INTEGER) AS dia_semana, CAST(dayofyear(data_faturamento) AS INTEGER) AS dia_ano,
+    CAST(weekofyear(data_faturamento) AS INTEGER) AS semana_ano, CAST(quarter(data_faturamento) AS INTEGER) AS trimestre,
+    CAST(year(data_faturamento) AS INTEGER) AS ano, CAST(month(data_faturamento) AS INTEGER) AS mes,
+    CAST(day(data_faturamento) AS INTEGER) AS dia_mes,
+    CAST((day(data_faturamento) - 1) // 7 + 1 AS INTEGER) AS semana_mes,
+    CAST(CASE WHEN month(data_faturamento) IN (12, 1, 2) THEN 1 WHEN month(data_faturamento) IN (3, 4, 5) THEN 2
+              WHEN month(data_faturamento) IN (6, 7, 8) THEN 3 ELSE 4 END AS INTEGER) AS estacao,
+    CAST(CASE WHEN month(data_faturamento) IN (1, 7, 12) THEN 1 ELSE 0 END AS INTEGER) AS mes_alta_temporada,
+    CAST(CASE WHEN isodow(data_faturamento) >= 5 THEN 1 ELSE 0 END AS INTEGER) AS fim_semana,
+    CAST(CASE WHEN (month(data_faturamento) = 12 AND day(data_faturamento) >= 20)
+                OR (month(data_faturamento) = 1 AND day(data_faturamento) <= 10)
+                OR (month(data_faturamento) = 7 AND day(data_faturamento) BETWEEN 15 AND 25) THEN 1 ELSE 0 END AS INTEGER)
+      AS periodo_feriado,
+    regexp_extract_all(rota_uf, '[A-Z]{2}')[1] AS estado_origem,
+    regexp_extract_all(rota_uf, '[A-Z]{2}')[-1] AS estado_destino,
+    CASE WHEN contains(rota_uf, 'SP') OR contains(rota_uf, 'RJ') OR contains(rota_uf, 'MG') OR contains(rota_uf, 'ES') THEN 'Sudeste'
+         WHEN contains(rota_uf, 'RS') OR contains(rota_uf, 'SC') OR contains(rota_uf, 'PR') THEN 'Sul'
+         WHEN contains(rota_uf, 'GO') OR contains(rota_uf, 'MT') OR contains(rota_uf, 'MS') OR contains(rota_uf, 'DF') THEN 'Centro-Oeste'
+         WHEN contains(rota_uf, 'BA') OR contains(rota_uf, 'SE') OR contains(rota_uf, 'AL') OR contains(rota_uf, 'PE')
+           OR contains(rota_uf, 'PB') OR contains(rota_uf, 'RN') OR contains(rota_uf, 'CE') OR contains(rota_uf, 'PI')
+           OR contains(rota_uf, 'MA') THEN 'Nordeste'
+         WHEN contains(rota_uf, 'AM') OR contains(rota_uf, 'PA') OR contains(rota_uf, 'AP') OR contains(rota_uf, 'TO')
+           OR contains(rota_uf, 'RO') OR contains(rota_uf, 'AC') OR contains(rota_uf, 'RR') THEN 'Norte'
+         ELSE 'Outras' END AS regiao,
+    CAST(CASE WHEN contains(rota_uf, 'SP') THEN 1 ELSE 0 END AS INTEGER) AS origem_sp,
+    CAST(CASE WHEN contains(rota_uf, 'RJ') THEN 1 ELSE 0 END AS INTEGER) AS destino_rj,
+    CAST(CASE WHEN contains(rota_uf, 'MG') THEN 1 ELSE 0 END AS INTEGER) AS passa_mg,
+    CAST(CASE WHEN contains(rota_uf, 'RS') THEN 1 ELSE 0 END AS INTEGER) AS destino_rs,
+    CAST(CASE WHEN contains(rota_uf, 'PR') THEN 1 ELSE 0 END AS INTEGER) AS destino_pr,
+    CASE WHEN contains(rota_uf, 'SP') OR contains(rota_uf, 'RJ') OR contains(rota_uf, 'MG') THEN 'curta'
+         WHEN contains(rota_uf, 'RS') OR contains(rota_uf, 'SC') OR contains(rota_uf, 'PR') OR contains(rota_uf, 'GO')
+           OR contains(rota_uf, 'MT') THEN 'media' ELSE 'longa' END AS distancia_regional,
+    CASE WHEN distancia_km <= 100 THEN 'local' WHEN distancia_km <= 500 THEN 'regional'
+         WHEN distancia_km <= 1000 THEN 'interestadual' ELSE 'longa_distancia' END AS categoria_distancia,
+    CAST(CASE WHEN coalesce(regexp_extract_all(rota_uf, '[A-Z]{2}')[1] <> regexp_extract_all(rota_uf, '[A-Z]{2}')[-1], false)
+         THEN 1 ELSE 0 END AS INTEGER) AS rota_interestadual,
+    CAST(CASE modal WHEN 'RODOVIARIO' THEN 1 WHEN 'FERROVIARIO' THEN 2 WHEN 'AQUAVIARIO' THEN 3 ELSE 0 END AS INTEGER) AS modal_encoded,
+    CAST(CASE WHEN contains(tipo_rodovia, 'BR') THEN 1 WHEN contains(tipo_rodovia, 'SP') THEN 2
+              WHEN contains(tipo_rodovia, 'RJ') THEN 3 ELSE 0 END AS INTEGER) AS tipo_rodovia_encoded,
+    CAST(CASE WHEN contains(tipo_veiculo, 'TRUCK') THEN 1 WHEN contains(tipo_veiculo, 'CARRO') THEN 2
+              WHEN contains(tipo_veiculo, 'VAN') THEN 3 ELSE 0 END AS INTEGER) AS tipo_veiculo_encoded,
+    volume_ton / distancia_km AS eficiencia_volume, frete_brl / distancia_km AS custo_por_km,
+    frete_brl / volume_ton AS custo_por_ton,
+    CASE WHEN volume_ton <= 10 THEN 'pequena' WHEN volume_ton <= 50 THEN 'media' WHEN volume_ton <= 100 THEN 'grande'
+         ELSE 'muito_grande' END AS categoria_volume,
+    CASE WHEN distancia_km <= 100 THEN 'curta' WHEN distancia_km <= 500 THEN 'media' WHEN distancia_km <= 1000 THEN 'longa'
+         ELSE 'muito_longa' END AS categoria_distancia_km,
+    frete_brl / (volume_ton * distancia_km) AS preco_ton_km_calculado, frete_brl / volume_ton AS preco_por_ton,
+    frete_brl / distancia_km AS preco_por_km, volume_ton * distancia_km AS tonelada_km,
+    volume_ton / distancia_km AS densidade_volume, volume_ton * volume_ton AS volume_quadrado,
+    distancia_km * distancia_km AS distancia_quadrada, frete_brl / (volume_ton * distancia_km) AS custo_efetivo,
+    frete_brl / volume_ton AS custo_por_tonelada,
+    ln(volume_ton) AS log_volume, ln(distancia_km) AS log_distancia, ln(frete_brl) AS log_frete,
+    sqrt(volume_ton) AS sqrt_volume, sqrt(distancia_km) AS sqrt_distancia, 1.0 / volume_ton AS inv_volume,
+    1.0 / distancia_km AS inv_distancia, frete_brl / volume_ton AS frete_volume_ratio,
+    distancia_km / volume_ton AS distancia_volume_ratio, distancia_km - volume_ton AS distancia_volume_diff,
+    frete_brl - volume_ton AS frete_volume_diff,
+    CASE WHEN volume_ton <= q.v25 THEN 'baixo' WHEN volume_ton <= q.v75 THEN 'medio' ELSE 'alto' END AS percentil_volume,
+    CASE WHEN distancia_km <= q.d25 THEN 'baixo' WHEN distancia_km <= q.d75 THEN 'medio' ELSE 'alto' END AS percentil_distancia
+  FROM deliveries d, (
+    SELECT quantile_cont(volume_ton, 0.25) AS v25, quantile_cont(volume_ton, 0.75) AS v75,
+      quantile_cont(distancia_km, 0.25) AS d25, quantile_cont(distancia_km, 0.75) AS d75 FROM deliveries) q
 )
