@@ -52,9 +52,16 @@ def map_texts(texts: DataFrame, dictionary: DataFrame, col: str = "texto") -> Da
 
 
 def with_microregion(df: DataFrame, dictionary: DataFrame, text_col: str = "centro_origem",
-                     out_col: str = "microrregiao") -> DataFrame:
-    """Add the micro-region of an already cleaned (trimmed, upper-case) text column."""
-    texts = df.select(F.col(text_col).alias("texto")).filter(F.col("texto").isNotNull()).distinct()
+                     out_col: str = "microrregiao", texts: DataFrame | None = None) -> DataFrame:
+    """Add the micro-region of an already cleaned (trimmed, upper-case) text column.
+
+    ``texts`` may hold a superset of the texts to map (one column ``texto``), for
+    instance taken straight from one column of the raw input, which is cheaper to
+    list than the texts of the finished rows; extra texts do not change the result.
+    """
+    if texts is None:
+        texts = df.select(F.col(text_col).alias("texto"))
+    texts = texts.filter(F.col("texto").isNotNull()).distinct()
     mapping = map_texts(texts, dictionary, "texto").withColumnRenamed("texto", text_col)
     out = join_small(df, mapping.withColumnRenamed("microrregiao", out_col), text_col, "left")
     return out.withColumn(out_col, F.coalesce(F.col(out_col), F.lit(UNKNOWN)))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from fretekit.functions.bands import UNKNOWN, band_continuous
 
-N = F.count(F.lit(1))
+
+def _count():
+    return F.count(F.lit(1))
 
 
 def with_delivery_cluster(d: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def with_delivery_cluster(d: DataFrame) -> DataFrame:
 def _price_stats(d: DataFrame, key: str) -> DataFrame:
     return d.groupBy(key).agg(F.avg("tku").alias("preco_medio"),
                               F.stddev_samp("tku").alias("desvio"),
-                              N.alias("entregas"),
+                              _count().alias("entregas"),
                               F.sum("volume_ton").alias("volume_total"))
 
 
@@ -35,7 +37,7 @@ def band_prices(d: DataFrame) -> DataFrame:
     """Mean ton-km price, volume and deliveries per continuous distance band."""
     return (with_delivery_cluster(d).groupBy("faixa")
             .agg(F.avg("tku").alias("preco_medio"), F.sum("volume_ton").alias("volume_total"),
-                 N.alias("entregas")))
+                 _count().alias("entregas")))
 
 
 def cluster_prices(d: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def micro_cluster_table(dm: DataFrame) -> DataFrame:
     # One pass computes both groupings; the three outputs are small keyed tables.
     stats = (dc.groupingSets([["microrregiao"], ["cluster"], ["microrregiao", "cluster"]],
                              "microrregiao", "cluster")
-             .agg(F.avg("tku").alias("m"), F.stddev_samp("tku").alias("s"), N.alias("n"),
+             .agg(F.avg("tku").alias("m"), F.stddev_samp("tku").alias("s"), _count().alias("n"),
                   F.grouping_id().alias("g")))
     pairs = stats.filter("g = 0").select("microrregiao", "cluster")
     micro = stats.filter("g = 1").select("microrregiao", F.col("m").alias("micro_preco_medio"),
@@ -82,7 +84,7 @@ def route_metrics(d: DataFrame) -> DataFrame:
         F.sum("volume_ton").alias("volume_total"), F.sum("frete_brl").alias("frete_total"),
         F.avg("distancia_km").alias("distancia_media"),
         F.avg(F.try_divide("frete_brl", "volume_ton")).alias("preco_ton_medio"),
-        F.avg("tku").alias("tku_medio"), N.alias("entregas"))
+        F.avg("tku").alias("tku_medio"), _count().alias("entregas"))
 
 
 def carrier_metrics(d: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def carrier_metrics(d: DataFrame) -> DataFrame:
     return d.groupBy("transportadora").agg(
         F.sum("volume_ton").alias("volume_total"), F.sum("frete_brl").alias("frete_total"),
         F.avg("tku").alias("tku_medio"), F.count_distinct("rota_municipio").alias("rotas"),
-        N.alias("entregas"))
+        _count().alias("entregas"))
 
 
 def month_label(date_col: str = "data_faturamento"):
@@ -101,7 +103,7 @@ def monthly_microregion(dm: DataFrame) -> DataFrame:
     """Monthly statistics of preco_ref per micro-region, rounded half-up to 4 places."""
     g = dm.groupBy("microrregiao", month_label().alias("mes")).agg(
         F.avg("preco_ref").alias("preco_medio"), F.median("preco_ref").alias("preco_mediana"),
-        F.stddev_samp("preco_ref").alias("desvio"), N.alias("entregas"),
+        F.stddev_samp("preco_ref").alias("desvio"), _count().alias("entregas"),
         F.sum("volume_ton").alias("volume_total"), F.avg("distancia_km").alias("distancia_media"))
     for c in ("preco_medio", "preco_mediana", "desvio", "volume_total", "distancia_media"):
         g = g.withColumn(c, round_half_up(F.col(c), 4))
@@ -120,7 +122,7 @@ def round_half_up(c, places: int):
 def microregion_summary(dm: DataFrame) -> DataFrame:
     """Whole-history statistics of preco_ref per micro-region."""
     return dm.groupBy("microrregiao").agg(
-        N.alias("entregas"), F.min(month_label()).alias("primeiro_mes"),
+        _count().alias("entregas"), F.min(month_label()).alias("primeiro_mes"),
         F.max(month_label()).alias("ultimo_mes"), F.avg("preco_ref").alias("preco_medio"),
         F.median("preco_ref").alias("preco_mediana"), F.stddev_samp("preco_ref").alias("desvio"),
         F.sum("volume_ton").alias("volume_total"), F.avg("distancia_km").alias("distancia_media"))
@@ -131,7 +133,7 @@ def route_cost_stats(d: DataFrame) -> DataFrame:
     return (d.filter(F.col("rota_microregiao").isNotNull()).groupBy("rota_microregiao").agg(
         F.sum("volume_ton").alias("volume_total"), F.avg("distancia_km").alias("distancia_media"),
         F.avg("preco_ref").alias("preco_medio"), F.sum("frete_brl").alias("frete_total"),
-        N.alias("entregas")))
+        _count().alias("entregas")))
 
 
 def weighted_mean(value, weight):
@@ -143,7 +145,7 @@ def weighted_mean(value, weight):
 def route_weighted_prices(d: DataFrame) -> DataFrame:
     """Volume-weighted supplied price per ton and preco_ref per municipal route."""
     out = d.groupBy("rota_municipio").agg(
-        N.alias("entregas"), F.sum("distancia_km").alias("distancia_total"),
+        _count().alias("entregas"), F.sum("distancia_km").alias("distancia_total"),
         weighted_mean("preco_ton", "volume_ton").alias("preco_ton_ponderado"),
         weighted_mean("preco_ref", "volume_ton").alias("preco_tku_ponderado"))
     return out
@@ -151,7 +153,7 @@ def route_weighted_prices(d: DataFrame) -> DataFrame:
 
 def dataset_overview(dm: DataFrame) -> DataFrame:
     """One row: size, date span, mean tku, volume, distance, distinct routes, carriers, micro-regions."""
-    return dm.agg(N.alias("entregas"), F.min("data_faturamento").alias("data_min"),
+    return dm.agg(_count().alias("entregas"), F.min("data_faturamento").alias("data_min"),
                   F.max("data_faturamento").alias("data_max"), F.avg("tku").alias("tku_medio"),
                   F.sum("volume_ton").alias("volume_total"),
                   F.avg("distancia_km").alias("distancia_media"),
@@ -175,7 +177,7 @@ def volume_quantiles(d: DataFrame, routes: DataFrame) -> DataFrame:
 def cluster_route_count(d: DataFrame) -> DataFrame:
     """Distinct non-null micro-region routes and deliveries per delivery cluster."""
     return (with_delivery_cluster(d).groupBy("cluster")
-            .agg(F.count_distinct("rota_microregiao").alias("rotas"), N.alias("entregas")))
+            .agg(F.count_distinct("rota_microregiao").alias("rotas"), _count().alias("entregas")))
 
 
 def microregion_list(dm: DataFrame) -> DataFrame:

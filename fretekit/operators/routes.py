@@ -16,29 +16,32 @@ from pyspark.sql import functions as F
 from fretekit.functions.bands import UNKNOWN, band_centre, band_integer
 from fretekit.functions.labels import LEVELS
 
-N = F.count(F.lit(1))
+
+def _count():
+    return F.count(F.lit(1))
 ROUTE_COLUMNS = ("rota_municipio", "mesoregiao", "faixa", "cluster", "volume_total",
                  "frete_total", "entregas", "distancia", "indice")
 
 
-def route_aggregates(d: DataFrame) -> DataFrame:
+def route_aggregates(d: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per municipal route: totals, first delivery's distance and meso pair, band, cluster, index.
 
     The first delivery is the one with the smallest ``linha``; ``min_by`` picks it
-    inside the aggregate, so no sort of the deliveries is needed.
+    inside the aggregate, so no sort of the deliveries is needed.  ``by`` adds
+    leading keys (such as a period tag) so several route tables come from one pass.
     """
     first = F.min_by(F.struct(F.col("distancia_km").alias("d"), F.col("rota_mesoregiao").alias("m")),
                      F.col("linha"))
-    g = d.groupBy("rota_municipio").agg(
+    g = d.groupBy(*by, "rota_municipio").agg(
         F.sum("volume_ton").alias("volume_total"), F.sum("frete_brl").alias("frete_total"),
-        N.alias("entregas"), first.alias("_first"))
+        _count().alias("entregas"), first.alias("_first"))
     return (g.withColumn("distancia", F.col("_first.d"))
             .withColumn("mesoregiao", F.coalesce(F.col("_first.m"), F.lit(UNKNOWN)))
             .withColumn("faixa", band_integer(F.col("distancia")))
             .withColumn("cluster", F.concat_ws(" | ", "mesoregiao", "faixa"))
             .withColumn("indice", F.try_divide(F.col("frete_total"),
                                                F.col("volume_total") * F.col("distancia")))
-            .select(*ROUTE_COLUMNS))
+            .select(*by, *ROUTE_COLUMNS))
 
 
 def _excess(p, mean, w):
@@ -50,7 +53,7 @@ def ep_total(routes: DataFrame) -> DataFrame:
     w = Window.partitionBy("cluster")
     r = routes.withColumn("_m", F.avg("indice").over(w))
     return r.groupBy("cluster").agg(
-        N.alias("rotas"), F.first("_m").alias("media"),
+        _count().alias("rotas"), F.first("_m").alias("media"),
         F.coalesce(F.sum(_excess(F.col("indice"), F.col("_m"),
                                  F.col("distancia") * F.col("volume_total"))), F.lit(0.0)).alias("ep"))
 
@@ -183,7 +186,7 @@ def route_temporal_class(d: DataFrame) -> DataFrame:
     """Classify each municipal route's tku history: falling, high recent price, neutral, too little data."""
     x = positions_in_group(d, "rota_municipio")
     g = x.groupBy("rota_municipio").agg(
-        N.alias("entregas"), F.regr_slope("tku", F.col("x").cast("double")).alias("_slope"),
+        _count().alias("entregas"), F.regr_slope("tku", F.col("x").cast("double")).alias("_slope"),
         F.max_by("tku", "x").alias("ultimo"), F.avg("tku").alias("media"),
         F.min("tku").alias("minimo"))
     slope = F.when(F.col("entregas") >= 2, F.col("_slope"))

@@ -11,8 +11,11 @@ at once from sorted prefix sums: O(n log n) per step instead of O(n^2).
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,10 @@ from fretekit.operators.joins import attach_row
 from fretekit.functions.labels import (LEVELS, NOT_APPLICABLE, OK, TOO_FEW_SAMPLES,
                                        TOO_LITTLE_DATA, level_label, volume_boost)
 
+# The grouped functions below run in Python workers; shipping this module's code
+# with them means the workers do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Relative EP change below which a route is considered redundant.
 MIN_VARIATION = 0.01
 # EP under this value counts as zero in the per-route selection.
@@ -81,21 +88,36 @@ def select_routes(names: np.ndarray, p: np.ndarray, w: np.ndarray,
     return out
 
 
-def _select_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    names = pdf["rota_municipio"].to_numpy(dtype=object)
-    p = pdf["indice"].to_numpy(dtype=float)
-    w = (pdf["distancia"] * pdf["volume_total"]).to_numpy(dtype=float)
-    keep = select_routes(names, p, w)
-    mean = float(p[keep].mean()) if keep.any() else float("nan")
-    return pd.DataFrame({"cluster": pdf["cluster"], "rota_municipio": pdf["rota_municipio"],
-                         "indice": pdf["indice"], "selecionada": keep, "media_cluster": mean})
+def _select_many(names: pd.Series, p: pd.Series, w: pd.Series) -> pd.Series:
+    """Selection masks for a batch of clusters (one cluster's aligned arrays per element)."""
+    return pd.Series([select_routes(np.asarray(a, dtype=object), np.asarray(b, dtype=float),
+                                    np.asarray(c, dtype=float)).tolist()
+                      for a, b, c in zip(names, p, w)])
 
 
-def ep_representative_routes(routes: DataFrame) -> DataFrame:
-    """Per route: kept by the cluster's EP selection, and the mean index of the kept routes."""
-    schema = "cluster string, rota_municipio string, indice double, selecionada boolean, media_cluster double"
-    cols = routes.select("cluster", "rota_municipio", "indice", "distancia", "volume_total")
-    return cols.groupBy("cluster").applyInPandas(_select_group, schema)
+def ep_representative_routes(routes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per route: kept by the cluster's EP selection, and the mean index of the kept routes.
+
+    Each cluster's routes are gathered into aligned arrays (one row per cluster,
+    its size set by the route network, not by the number of deliveries) and a
+    vectorised pandas function selects over a whole Arrow batch of clusters at a
+    time.  ``by`` adds leading keys (such as a period tag).
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    select = pandas_udf(_select_many, "array<boolean>")
+    items = F.collect_list(F.struct(F.col("rota_municipio").alias("r"), F.col("indice").alias("p"),
+                                    (F.col("distancia") * F.col("volume_total")).alias("w")))
+    g = routes.groupBy(*by, "cluster").agg(items.alias("_l"))
+    g = g.withColumn("_s", select(F.col("_l.r"), F.col("_l.p"), F.col("_l.w")))
+    kept_sum = F.aggregate(F.zip_with("_l", "_s", lambda x, k: F.when(k, x["p"]).otherwise(F.lit(0.0))),
+                           F.lit(0.0), lambda acc, x: acc + x)
+    kept_n = F.size(F.filter("_s", lambda k: k))
+    g = g.withColumn("media_cluster", F.try_divide(kept_sum, kept_n))
+    rows = g.select(*by, "cluster", "media_cluster", F.explode(F.arrays_zip("_l", "_s")).alias("_z"))
+    return rows.select(*by, "cluster", F.col("_z._l.r").alias("rota_municipio"),
+                       F.col("_z._l.p").alias("indice"), F.col("_z._s").alias("selecionada"),
+                       "media_cluster")
 
 
 def select_deliveries(linha: np.ndarray, p: np.ndarray, w: np.ndarray,
@@ -147,24 +169,27 @@ def ep_representative_deliveries(dc: DataFrame) -> DataFrame:
         _select_delivery_group, "linha bigint, cluster string, preco double, selecionada boolean")
 
 
-def _with_cluster_sizes(routes: DataFrame, selected: DataFrame) -> DataFrame:
-    j = routes.join(selected.select("rota_municipio", "selecionada", "media_cluster"), "rota_municipio")
-    return j.withColumn("rotas_cluster", F.count(F.lit(1)).over(Window.partitionBy("cluster")))
+def _with_cluster_sizes(routes: DataFrame, selected: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    j = routes.join(selected.select(*by, "rota_municipio", "selecionada", "media_cluster"),
+                    [*by, "rota_municipio"])
+    return j.withColumn("rotas_cluster", F.count(F.lit(1)).over(Window.partitionBy(*by, "cluster")))
 
 
-def _volume_quantiles(routes: DataFrame):
-    """p75 and p90 of route volume as a one-row table joined to every route."""
-    return routes.agg(F.percentile("volume_total", F.array(F.lit(0.75), F.lit(0.9))).alias("_q")).select(
-        F.col("_q")[0].alias("_p75"), F.col("_q")[1].alias("_p90"))
+def _with_volume_quantiles(df: DataFrame, routes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Attach p75 and p90 of route volume (over all routes, per ``by`` group) to every row."""
+    q = routes.groupBy(*by).agg(F.percentile("volume_total", F.array(F.lit(0.75), F.lit(0.9))).alias("_q")).select(
+        *by, F.col("_q")[0].alias("_p75"), F.col("_q")[1].alias("_p90"))
+    if not by:
+        return attach_row(df, q)
+    return df.join(F.broadcast(q), list(by), "left")
 
 
-def route_impact_terciles(routes: DataFrame, selected: DataFrame) -> DataFrame:
+def route_impact_terciles(routes: DataFrame, selected: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Route cost table with selection, cluster mean and the tercile-and-volume impact label."""
-    r = _with_cluster_sizes(routes, selected).withColumn("_diff", F.col("indice") - F.col("media_cluster"))
-    above = r.filter(F.col("selecionada") & (F.col("_diff") > 0))
-    terc = above.groupBy("cluster").agg(
-        F.percentile("_diff", F.array(F.lit(1 / 3), F.lit(2 / 3))).alias("_t"))
-    r = attach_row(r.join(terc, "cluster", "left"), _volume_quantiles(routes))
+    r = _with_cluster_sizes(routes, selected, by).withColumn("_diff", F.col("indice") - F.col("media_cluster"))
+    above = F.when(F.col("selecionada") & (F.col("_diff") > 0), F.col("_diff"))
+    terc = F.percentile(above, F.array(F.lit(1 / 3), F.lit(2 / 3))).over(Window.partitionBy(*by, "cluster"))
+    r = _with_volume_quantiles(r.withColumn("_t", terc), routes, by)
     diff = F.col("_diff")
     nivel = F.when(diff <= F.col("_t")[0], 0).when(diff <= F.col("_t")[1], 1).otherwise(2)
     nivel = F.least(nivel + volume_boost(F.col("volume_total"), F.col("_p75"), F.col("_p90")), F.lit(2))
@@ -173,14 +198,14 @@ def route_impact_terciles(routes: DataFrame, selected: DataFrame) -> DataFrame:
                .when(F.col("volume_total") == 0, NOT_APPLICABLE)
                .when(F.col("indice") <= F.col("media_cluster"), OK)
                .otherwise(level_label(nivel)))
-    return r.select("cluster", "rota_municipio", "mesoregiao", "faixa", "volume_total", "frete_total",
+    return r.select(*by, "cluster", "rota_municipio", "mesoregiao", "faixa", "volume_total", "frete_total",
                     "distancia", "entregas", "indice", "selecionada", "media_cluster",
                     impacto.alias("impacto"))
 
 
 def route_impact_pct(routes: DataFrame, selected: DataFrame) -> DataFrame:
     """Impact of each representative route from its % above the cluster mean, raised by volume."""
-    r = attach_row(_with_cluster_sizes(routes, selected), _volume_quantiles(routes))
+    r = _with_volume_quantiles(_with_cluster_sizes(routes, selected), routes)
     m = F.col("media_cluster")
     pct = F.when(m == 0, F.lit(0.0)).otherwise(F.try_divide(100 * (F.col("indice") - m), m))
     nivel = F.when(pct <= 10, 0).when(pct <= 25, 1).otherwise(2)
@@ -203,3 +228,19 @@ def volume_temporal_label(routes: DataFrame, selected: DataFrame,
            .when(F.col("volume_total") > neutral, "NEUTRO (ANÁLISE NECESSÁRIA)")
            .otherwise("EM REDUÇÃO (MONITORAR)"))
     return r.select("rota_municipio", "volume_total", "selecionada", "rotas_cluster", rot.alias("rotulo"))
+
+
+def route_cost_by_period(d: DataFrame, days=(90, 180, 365), by: tuple[str, ...] = ()) -> DataFrame:
+    """Route cost table of each trailing period, each period computed on its own deliveries.
+
+    Deliveries are tagged with every period they fall in (one pass), and routes,
+    clusters, selection, means, quantiles and labels are all keyed by the period
+    (and by ``by``, such as a site), so the three tables come from one plan.
+    """
+    from fretekit.operators.periods import trailing_day_windows
+    from fretekit.operators.routes import route_aggregates
+
+    keys = (*by, "periodo")
+    tagged = trailing_day_windows(d, days, by=by).withColumn("periodo", F.col("periodo").cast("int"))
+    routes = route_aggregates(tagged, by=keys)
+    return route_impact_terciles(routes, ep_representative_routes(routes, by=keys), by=keys)

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fretekit.functions.parsing import clean_text
 from fretekit.operators.microregion import with_microregion
 from fretekit.sources import fretes
 
@@ -33,11 +34,38 @@ def api_records(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(table_path(base, API))
 
 
+SILVER_KEY = "fretekit.silver.deliveries"
+
+
+def use_silver(spark: SparkSession, base: str, path: str) -> None:
+    """Let later queries on ``base`` read the clean deliveries written at ``path``.
+
+    The silver job writes the deliveries once; gold queries then scan that table
+    (with column pruning and filter pushdown) instead of re-cleaning the export.
+    The setting lives in the session's configuration.
+    """
+    spark.conf.set(f"{SILVER_KEY}.{os.path.abspath(base)}", path)
+
+
+def silver_path(spark: SparkSession, base: str) -> str | None:
+    return spark.conf.get(f"{SILVER_KEY}.{os.path.abspath(base)}", None)
+
+
 def deliveries(spark: SparkSession, base: str) -> DataFrame:
-    """Clean deliveries of the export (see ``fretes.clean_deliveries``)."""
+    """Clean deliveries of the export: the silver table when one is registered, else derived."""
+    path = silver_path(spark, base)
+    if path:
+        return spark.read.parquet(path).select(*fretes.DELIVERY_COLUMNS)
     return fretes.clean_deliveries(raw_export(spark, base))
 
 
+def plant_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Every cleaned plant text of the export (column ``texto``), read from that one column."""
+    raw = spark.read.parquet(table_path(base, EXPORT))
+    return raw.select(clean_text("nm_centro_origem_unidade").alias("texto"))
+
+
 def deliveries_with_microregion(spark: SparkSession, base: str) -> DataFrame:
     """Clean deliveries with the micro-region of their origin plant."""
-    return with_microregion(deliveries(spark, base), dictionary(spark, base))
+    return with_microregion(deliveries(spark, base), dictionary(spark, base),
+                            texts=plant_texts(spark, base))

@@ -85,12 +85,30 @@ def with_positions(df: DataFrame, name: str = "linha") -> DataFrame:
             .drop("_arquivo", "_pos", "_base"))
 
 
-def read_export(spark: SparkSession, path, required=RAW_COLUMNS) -> DataFrame:
-    """Read the raw export (a Parquet file, folder or list of them) with ``linha``."""
+def spread(df: DataFrame) -> DataFrame:
+    """Give a narrow input (fewer partitions than cores, e.g. one large row group) every core.
+
+    Large inputs already arrive in many splits and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_export(spark: SparkSession, path, required=RAW_COLUMNS, source_col: str | None = None) -> DataFrame:
+    """Read the raw export (a Parquet file, folder or list of them) with ``linha``.
+
+    ``source_col`` names a column that receives each row's file name without its
+    extension (the site of a multi-site run).
+    """
     paths = [path] if isinstance(path, str) else list(path)
     df = spark.read.parquet(*paths)
     require_columns(df, required)
-    return with_positions(df.select(*[F.col(c).cast("string") for c in RAW_COLUMNS]))
+    cols = [F.col(c).cast("string") for c in RAW_COLUMNS]
+    if source_col:
+        cols.append(F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "").alias(source_col))
+    return spread(with_positions(df.select(*cols)))
 
 
 def is_footer(date_text: Column, route_text: Column) -> Column:
@@ -98,15 +116,15 @@ def is_footer(date_text: Column, route_text: Column) -> Column:
     return clean_text(date_text).isNull() & clean_text(route_text).isNull()
 
 
-def distinct_raw(raw: DataFrame) -> DataFrame:
-    """One row per distinct raw row: ``linha`` of the first copy and ``copias``."""
-    return (raw.groupBy(*RAW_COLUMNS)
+def distinct_raw(raw: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct raw row (per ``keys``, such as a site): first ``linha`` and ``copias``."""
+    return (raw.groupBy(*keys, *RAW_COLUMNS)
             .agg(F.min("linha").alias("linha"), F.count(F.lit(1)).alias("copias")))
 
 
-def parse_rows(rows: DataFrame) -> DataFrame:
+def parse_rows(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Clean names and types next to the raw texts the quarantine reports."""
-    cols = [F.col("linha")]
+    cols = [F.col(k) for k in keys] + [F.col("linha")]
     if "copias" in rows.columns:
         cols.append(F.col("copias"))
     for raw, clean in RENAME.items():
@@ -139,16 +157,16 @@ def with_prices(df: DataFrame) -> DataFrame:
                         .otherwise(F.col("tku"))))
 
 
-def parsed_export(raw: DataFrame) -> DataFrame:
+def parsed_export(raw: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Distinct raw rows, parsed, footer removed, with ``motivo`` (null when kept)."""
-    parsed = parse_rows(distinct_raw(raw)).filter(~F.col("_rodape")).drop("_rodape")
+    parsed = parse_rows(distinct_raw(raw, keys), keys).filter(~F.col("_rodape")).drop("_rodape")
     return parsed.withColumn("motivo", reject_reason())
 
 
-def clean_deliveries(raw: DataFrame) -> DataFrame:
-    """Valid deliveries: dated, positive tons, km and freight; one per distinct raw row."""
-    kept = parsed_export(raw).filter(F.col("motivo").isNull())
-    return with_prices(kept).select(*DELIVERY_COLUMNS)
+def clean_deliveries(raw: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Valid deliveries: dated, positive tons, km and freight; one per distinct raw row (per ``keys``)."""
+    kept = parsed_export(raw, keys).filter(F.col("motivo").isNull())
+    return with_prices(kept).select(*keys, *DELIVERY_COLUMNS)
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
