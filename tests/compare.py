@@ -77,3 +77,10 @@ def assert_same(spark_df, con, sql, sort_cols=None):
     bad = [(a, b) for a, b in zip(s_sorted, d_sorted)
            if not all(_close(x, y) for x, y in zip(a, b))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
+
+
+def assert_rows_close(a_rows, b_rows):
+    """Two row lists in the same order agree, doubles to a relative 1e-9."""
+    assert len(a_rows) == len(b_rows), (len(a_rows), len(b_rows))
+    for a, b in zip(a_rows, b_rows):
+        assert all(_close(_norm(x), _norm(y), rel=1e-9) for x, y in zip(a, b)), (a, b)
