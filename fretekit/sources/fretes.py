@@ -96,19 +96,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_export(spark: SparkSession, path, required=RAW_COLUMNS, source_col: str | None = None) -> DataFrame:
-    """Read the raw export (a Parquet file, folder or list of them) with ``linha``.
-
-    ``source_col`` names a column that receives each row's file name without its
-    extension (the site of a multi-site run).
-    """
+def read_export(spark: SparkSession, path, required=RAW_COLUMNS) -> DataFrame:
+    """Read the raw export (a Parquet file, folder or list of them) with ``linha``."""
     paths = [path] if isinstance(path, str) else list(path)
     df = spark.read.parquet(*paths)
     require_columns(df, required)
-    cols = [F.col(c).cast("string") for c in RAW_COLUMNS]
-    if source_col:
-        cols.append(F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "").alias(source_col))
-    return spread(with_positions(df.select(*cols)))
+    return spread(with_positions(df.select(*[F.col(c).cast("string") for c in RAW_COLUMNS])))
 
 
 def is_footer(date_text: Column, route_text: Column) -> Column:
