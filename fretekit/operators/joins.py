@@ -48,5 +48,6 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    return (df.withColumn("_k", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_k", F.lit(1))), "_k", "left").drop("_k"))
+    key = "_attach_key"
+    return (df.withColumn(key, F.lit(1))
+            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, "left").drop(key))

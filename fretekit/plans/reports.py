@@ -79,3 +79,32 @@ def medallion_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Bronze, silver and gold written into a fresh folder; returns the gold table."""
     paths = jobs.medallion_refresh(spark, base, run_folder(spark, "medalhao"))
     return _period_first(spark.read.parquet(paths["gold"]))
+
+
+def integrated_report(spark: SparkSession, base: str) -> DataFrame:
+    """Phase-two report, one row per municipal route: metrics, model price and savings, carrier choice.
+
+    Delivery-level predictions are reduced to one row per route before any join,
+    so joining them to route metrics cannot multiply rows.
+    """
+    from fretekit.operators import carriers as C
+    from fretekit.operators import models as MD
+    from fretekit.operators import prices as P
+    from fretekit.plans import models as PM
+
+    d = tables.deliveries(spark, base)
+    metrics = P.route_metrics(d)
+    pred = MD.predict_price(PM.price_model(spark, base), d).join(
+        d.select("linha", "rota_municipio", "volume_ton", "distancia_km"), "linha")
+    saving = F.when(F.col("percentual") > 10, (F.col("tku") - F.col("preco_previsto")) * F.col("volume_ton")
+                    * F.col("distancia_km"))
+    model_side = pred.groupBy("rota_municipio").agg(
+        F.avg("preco_previsto").alias("preco_previsto_medio"),
+        F.coalesce(F.sum(saving), F.lit(0.0)).alias("economia_potencial"),
+        F.count_if(F.col("percentual") > 10).alias("entregas_acima_modelo"))
+    best = C.best_carrier_per_route(d, C.carrier_scorecard(d)).select(
+        "rota_municipio", F.col("transportadora").alias("transportadora_melhor_score"), "score_final")
+    chosen = MD.selection_by_route(PM.predict_carrier(spark, base), d).select(
+        "rota_municipio", "transportadora_prevista", "confianca")
+    out = metrics.join(model_side, "rota_municipio", "left").join(best, "rota_municipio", "left")
+    return out.join(chosen, "rota_municipio", "left")
