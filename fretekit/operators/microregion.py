@@ -16,15 +16,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fretekit.operators.joins import join_small, sized
+from fretekit.operators.joins import join_small
 
 UNKNOWN = "UNKNOWN"
 
 
-def key_lengths(dictionary: DataFrame) -> list[int]:
-    """Distinct key lengths of the dictionary (at most the longest key's length)."""
-    rows = dictionary.select(F.length("chave").alias("n")).distinct().collect()
-    return sorted(r["n"] for r in rows if r["n"] and r["n"] > 0)
+# Dictionaries up to this many rules are joined by broadcast.
+MAX_BROADCAST_RULES = 1_000_000
+
+
+def key_lengths(dictionary: DataFrame) -> tuple[list[int], int]:
+    """Distinct key lengths of the dictionary (at most the longest key's length) and its rule count."""
+    rows = dictionary.groupBy(F.length("chave").alias("n")).agg(F.count(F.lit(1)).alias("c")).collect()
+    return sorted(r["n"] for r in rows if r["n"] and r["n"] > 0), sum(r["c"] for r in rows)
 
 
 def _cut(text, n: int):
@@ -34,7 +38,7 @@ def _cut(text, n: int):
 
 def map_texts(texts: DataFrame, dictionary: DataFrame, col: str = "texto") -> DataFrame:
     """For distinct non-empty upper-case texts in ``col``: (col, microrregiao)."""
-    lengths = key_lengths(dictionary)
+    lengths, rules_count = key_lengths(dictionary)
     t = F.col(col)
     pieces = [
         F.when(F.length(t) >= n,
@@ -45,7 +49,9 @@ def map_texts(texts: DataFrame, dictionary: DataFrame, col: str = "texto") -> Da
     candidates = texts.select(t, F.explode(F.flatten(F.array(*pieces)) if pieces
                                            else F.array().cast("array<string>")).alias("chave"))
     rules = dictionary.select("chave", "prioridade", "microrregiao")
-    hits = (candidates.join(sized(rules), "chave")
+    if rules_count <= MAX_BROADCAST_RULES:
+        rules = F.broadcast(rules)
+    hits = (candidates.join(rules, "chave")
             .groupBy(col).agg(F.min_by("microrregiao", "prioridade").alias("microrregiao")))
     return (texts.join(hits, col, "left")
             .select(t, F.coalesce(F.col("microrregiao"), t).alias("microrregiao")))

@@ -152,7 +152,7 @@ def route_report_order(routes: DataFrame) -> DataFrame:
     meso = meso.select("mesoregiao", F.row_number().over(order).alias("rank_meso"),
                        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     r = routes.withColumn("centro", band_centre(F.col("faixa"))).join(meso, "mesoregiao")
-    inner = Window.partitionBy("mesoregiao").orderBy("centro", "rota_municipio")
+    inner = Window.partitionBy("mesoregiao").orderBy("centro", F.asc_nulls_last("rota_municipio"))
     pos = (F.col("_offset") + F.row_number().over(inner)).cast("bigint")
     return r.select(pos.alias("posicao"), "rota_municipio", "mesoregiao", "faixa",
                     F.col("rank_meso").cast("int").alias("rank_meso"), "centro")
@@ -175,10 +175,14 @@ def positions_in_group(d: DataFrame, group: str, day: str = "data_faturamento",
     large share of the rows is thus spread over its days.
     """
     per_day = d.groupBy(group, day).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(group).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(group, day, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    earlier = (Window.partitionBy(group).orderBy(F.asc_nulls_last(day))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_day.select(F.col(group).alias("_g"), F.col(day).alias("_d"),
+                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    # Null-safe keys: a delivery without route text or date still has a position.
+    on = d[group].eqNullSafe(F.col("_g")) & d[day].eqNullSafe(F.col("_d"))
     within = Window.partitionBy(group, day).orderBy(tie)
-    return (d.join(offsets, [group, day])
+    return (d.join(offsets, on).drop("_g", "_d")
             .withColumn(name, F.col("_off") + F.row_number().over(within) - 1).drop("_off"))
 
 

@@ -5,6 +5,6 @@ WITH r AS (
 ), m AS (
   SELECT mesoregiao, row_number() OVER (ORDER BY count(*) DESC, mesoregiao) AS rank_meso FROM routes_full GROUP BY 1
 )
-SELECT row_number() OVER (ORDER BY rank_meso, centro, rota_municipio) AS posicao, rota_municipio, r.mesoregiao, faixa,
+SELECT row_number() OVER (ORDER BY rank_meso, centro, rota_municipio NULLS LAST) AS posicao, rota_municipio, r.mesoregiao, faixa,
   CAST(rank_meso AS INTEGER) AS rank_meso, centro
 FROM r JOIN m ON r.mesoregiao = m.mesoregiao
