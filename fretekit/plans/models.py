@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fretekit.operators import carriers as C
 from fretekit.operators import models as MD
 from fretekit.plans import tables
-from fretekit.sources.sinks import shared_dir, write_json_report, write_table
+from fretekit.sources.sinks import run_folder, shared_dir, write_json_report, write_table
 
 MODEL_VERSION = "1"
 
@@ -156,3 +156,17 @@ def knn_price(spark: SparkSession, base: str) -> DataFrame:
     rows = MD.with_model_columns(MD.ml_split(tables.deliveries(spark, base)))
     train, test = standardise(rows.filter(F.col("conjunto") == MD.TRAIN), rows.filter(F.col("conjunto") == MD.TEST))
     return knn_mean(train, test)
+
+
+def baseline_model_comparison(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Seven baseline regressors of tku ranked by test r2, with 5-fold scores; the JSON report is written.
+
+    The report (scores, ranking and the grid search of the best model) goes to ``out``,
+    by default a new folder of this run in the shared working folder.
+    """
+    from fretekit.operators import baselines as BL
+
+    table, report = BL.compare_baselines(tables.deliveries(spark, base))
+    write_json_report(spark.createDataFrame([(report,)], "relatorio string"),
+                      out or run_folder(spark, "comparacao_baselines"))
+    return table
