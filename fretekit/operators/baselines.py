@@ -53,8 +53,10 @@ GRIDS = {
     "lasso": {"alpha": [0.001, 0.01, 0.1, 1.0]},
 }
 TARGET = "tku"
-# Fits submitted at once (model fits and grid-search fits).
+# Fits submitted at once: model fits and linear grid-search fits, and grid-search fits of tree
+# ensembles, whose deepest forests (200 trees of depth 30) each hold large split statistics.
 PARALLEL_FITS = 8
+PARALLEL_ENSEMBLE_FITS = 2
 
 
 def baseline_inputs(features: DataFrame) -> list[str]:
@@ -203,7 +205,7 @@ def grid_search(name: str, data: DataFrame, grid: dict) -> dict:
         labels = None
     maps = builder.build()
     cv = CrossValidator(estimator=est, estimatorParamMaps=maps, foldCol="fold", numFolds=FOLDS, seed=SEED,
-                        parallelism=PARALLEL_FITS,
+                        parallelism=PARALLEL_FITS if name in ("ridge", "lasso") else PARALLEL_ENSEMBLE_FITS,
                         evaluator=RegressionEvaluator(labelCol=TARGET, predictionCol="previsto", metricName="r2"))
     fitted = cv.fit(train)
     best = max(range(len(maps)), key=lambda i: fitted.avgMetrics[i])
