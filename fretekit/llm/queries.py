@@ -8,7 +8,9 @@ text) and ``conversations.parquet`` (conv_id, turn, role, text).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fretekit.llm import decontamination, host_rules, language, secrets
 from fretekit.llm import near_duplicates as near
 
 
@@ -16,6 +18,33 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(folds: int):
+    """Fold of a document by its id; fold 0 is held out."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether it and its host pass the rules."""
+    return host_rules.judge_documents(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model of the four folds in five that are not held out."""
+    docs = _table(spark, folder, "documents")
+    model = language.train(docs.where(_fold(5) != 0))
+    return language.identify(docs, model).withColumn("held_out", _fold(5) == 0)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document."""
+    return secrets.find_secrets(_table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain, with the place of the best match."""
+    return decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_distance=3)

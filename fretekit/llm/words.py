@@ -65,3 +65,18 @@ def inside(starts: np.ndarray, width: int) -> np.ndarray:
     begins = np.concatenate([[0], np.cumsum(first[1:], dtype=np.int64)])  # texts ended up to and with word k
     count = max(0, total - width + 1)
     return np.flatnonzero(begins[width - 1:width - 1 + count] == begins[:count])
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts in a row, and where each text starts (one entry more than texts)."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    whole = np.frombuffer(data, np.uint8) if data and data.size else np.zeros(0, np.uint8)
+    return whole[starts[0]:starts[-1]], starts - starts[0]
+
+
+def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sum of ``values`` over each span between neighbouring ``starts``; 0 for an empty span."""
+    before = np.concatenate([[0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)])
+    return before[starts[1:]] - before[starts[:-1]]
