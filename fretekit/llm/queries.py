@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fretekit.llm import decontamination, host_rules, language, secrets
+from fretekit.llm import chat, decontamination, host_rules, language, mixing, repeats, secrets, warc
 from fretekit.llm import near_duplicates as near
+from fretekit.sources.sinks import run_folder
+
+#: Shares of the training mix: kinds of text, then languages within each kind; sources share equally.
+MIX_WEIGHTS = {("prose",): 8, ("table",): 1, ("licensed",): 1} | {
+    (kind, lang): weight for kind in ("prose", "table", "licensed")
+    for lang, weight in {"en": 5, "de": 2, "fr": 2, "es": 1}.items()}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +29,36 @@ def _fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def mix_levels() -> dict:
+    """Levels of the mix's tree: kind of text, language, source."""
+    text = F.col("text")
+    kind = (F.when(text.rlike(r"(?i)\b(licen[sc]e|copyright)\b"), "licensed")
+            .when(F.regexp_count(text, F.lit(r"\|")) * 20 > F.length(text), "table").otherwise("prose"))
+    return {"domain": kind, "lang": "lang", "source": "source"}
+
+
+def training_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and epochs of a training mix as large as the corpus, with the target shares."""
+    return mixing.draw_mix(_table(spark, folder, "documents"), mix_levels(), MIX_WEIGHTS, epochs=4)
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a training text from each speaker's point of view."""
+    return chat.render_perspectives(_table(spark, folder, "conversations"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives and read them back as one ordered capture history."""
+    path = run_folder(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    return warc.capture_history(warc.read_archives(spark, path))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere too."""
+    return repeats.remove_repeats(_table(spark, folder, "documents"), length=200).drop("kept")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether it and its host pass the rules."""
     return host_rules.judge_documents(_table(spark, folder, "documents"))
