@@ -45,19 +45,24 @@ def _lanes() -> np.ndarray:
     return np.ascontiguousarray(bits).view(np.uint64)[:, 0]
 
 
-def window_prints(codes: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+def running_counts(codes: np.ndarray) -> np.ndarray:
+    """For each of the codes' bytes, running sums of its bits' counters."""
+    lanes, parts = _lanes(), codes.view(np.uint8).reshape(-1, BLOCKS)
+    out = np.zeros((BLOCKS, len(codes) + 1), np.uint64)
+    for block in range(BLOCKS):
+        np.cumsum(lanes[parts[:, block]], out=out[block, 1:])
+    return out
+
+
+def window_prints(counts: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
     """SimHash, as eight bytes a row, of the ``width`` words from each position in ``at``."""
-    ones = np.zeros((len(at), 64), np.int64)
-    lanes = _lanes()
-    parts = codes.view(np.uint8).reshape(-1, 8)
-    for first in range(0, width, 255):  # a counter holds up to 255
-        count = min(255, width - first)
-        for block in range(8):
-            # differences of running sums are right although the sums overflow
-            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lanes[parts[:, block]], dtype=np.uint64)])
-            span = total[at + first + count] - total[at + first]
+    ones = np.zeros((len(at), 64), np.uint8 if width < 256 else np.int64)
+    for first in range(0, width, 255):  # a counter holds up to 255; differences are right although the sums overflow
+        end = min(width, first + 255)
+        for block in range(BLOCKS):
+            span = counts[block, at + end] - counts[block, at + first]
             ones[:, block * 8:block * 8 + 8] += span[:, None].view(np.uint8)
-    return np.packbits(2 * ones > width, axis=1)
+    return np.packbits(ones > width // 2, axis=1)
 
 
 @dataclass
@@ -77,6 +82,7 @@ class Benchmark:
     def __init__(self, ids: list, texts: list[str | None], radius: int, similarity: float):
         self.ids, self.radius, self.similarity = ids, radius, similarity
         codes, starts = normal_words(pa.array(texts, pa.string()))
+        counts = running_counts(codes)
         by_length = defaultdict(list)
         for k, n in enumerate(np.diff(starts).tolist()):
             if n:
@@ -90,7 +96,7 @@ class Benchmark:
             for group in (own[k:k + 64] for k in range(0, len(own), 64)):
                 grams = [window_codes(codes[starts[k]:starts[k + 1]], width) for k in group]
                 seeds[width] += grams
-                prints = window_prints(codes, starts[group], n)
+                prints = window_prints(counts, starts[group], n)
                 blocks = np.zeros((BLOCKS, 256), np.uint64)
                 for bit, row in enumerate(prints):
                     for b in range(BLOCKS):
@@ -102,6 +108,7 @@ class Benchmark:
         """Best match of each item in each text: text position, item id, first word, words, similarity."""
         codes, starts = normal_words(texts)
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
+        counts = None
         for width, seeds in self.seeds.items():
             grams = window_codes(codes, width)
             rough = np.zeros(1 << 16, bool)
@@ -109,25 +116,27 @@ class Benchmark:
             hits = np.flatnonzero(rough[grams >> np.uint64(48)])
             hits = hits[np.isin(grams[hits], seeds)]
             hits = hits[np.isin(hits, inside(starts, width))] if len(hits) else hits
-            for length in self.lengths if len(hits) else ():
+            if not len(hits):
+                continue
+            counts = running_counts(codes) if counts is None else counts
+            for length in self.lengths:
                 if min(SHINGLE_WORDS, length.words) == width:
-                    self._windows(codes, starts, grams, hits, length, width, best)
+                    self._windows(counts, starts, grams, hits, length, width, best)
         return [(text, self.ids[item], at - int(starts[text]), words, score)
                 for (text, item), (score, at, words) in best.items()]
 
-    def _windows(self, codes, starts, grams, hits, length, width, best) -> None:
+    def _windows(self, counts, starts, grams, hits, length, width, best) -> None:
         n = length.words
         text = np.searchsorted(starts, hits, "right") - 1
         low, high = np.maximum(hits - n + width, starts[text]), np.minimum(hits, starts[text + 1] - n)
-        step = np.zeros(len(codes) + 2, np.int64)  # windows that hold a hit, each once
-        some = high >= low
-        np.add.at(step, low[some], 1)
-        np.add.at(step, high[some] + 1, -1)
-        at = np.flatnonzero(np.cumsum(step))
-        if not len(at):
+        low, high = low[high >= low], high[high >= low]
+        if not len(low):
             return
-        first = int(at[0])
-        prints = window_prints(codes[first:int(at[-1]) + n], at - first, n)
+        # windows that hold a hit, each once: hits ascend, and so do both ends of their windows
+        low = np.maximum(low, np.concatenate([[0], high[:-1] + 1]))
+        size = np.maximum(high - low + 1, 0)
+        at = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
+        prints = window_prints(counts, at, n)
         found = np.zeros(len(at), np.uint64)
         for b in range(BLOCKS):
             found |= length.blocks[b][prints[:, b]]
