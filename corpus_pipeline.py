@@ -1,24 +1,51 @@
 """Corpus preparation from raw documents to a training mix.
 
 ``run`` applies ``STAGES`` to the documents of a data folder; each stage's result is written
-to the session's shared folder and read back before the next one starts.
+to the session's shared folder and read back before the next one starts.  All stages but the last
+return the columns of ``documents``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fretekit.llm import near_duplicates
+from fretekit.llm import decontamination, language, mixing, near_duplicates, secrets
+from fretekit.llm.queries import MIX_WEIGHTS, mix_levels
 from fretekit.sources.sinks import run_folder
 
 
+def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents whose language a model of the labelled documents rejects."""
+    return language.drop_rejected(docs, language.train(docs))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     return near_duplicates.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
+def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that contain a passage of the folder's benchmark."""
+    return decontamination.drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Mask credentials in the texts."""
+    return secrets.mask_secrets(docs)
+
+
+def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Draw documents to the target shares: a row per drawn document and ``epoch``."""
+    drawn = mixing.draw_mix(docs, mix_levels(), MIX_WEIGHTS, epochs=4).select("doc_id", "epoch")
+    return docs.join(drawn, "doc_id").select(*docs.columns, "epoch")
+
+
 STAGES = [
-    ("drop near duplicates", drop_copies),
+    ("language identification", known_languages),
+    ("near duplicates", drop_copies),
+    ("benchmark decontamination", drop_benchmarks),
+    ("secret scan", hide_secrets),
+    ("mixing to target weights", mix),
 ]
 
 
