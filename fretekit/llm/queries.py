@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fretekit.llm import chat, decontamination, host_rules, language, mixing, repeats, secrets, warc
+from fretekit.llm import chat, decontamination, host_rules, interpolation, language, mixing, repeats, secrets, warc
 from fretekit.llm import near_duplicates as near
 from fretekit.sources.sinks import run_folder
 
@@ -81,6 +81,11 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, by a model of the nine folds in ten that are not held out."""
+    return interpolation.score_texts(_table(spark, folder, "documents"), _fold(10))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_distance=3)
