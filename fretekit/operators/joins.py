@@ -40,6 +40,14 @@ def join_small(facts: DataFrame, small: DataFrame, on, how: str = "left",
     return facts.join(sized(small, max_rows), on, how)
 
 
+def join_nulls(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Equi-join in which missing keys match each other; the keys are returned once, from ``left``."""
+    keys = [on] if isinstance(on, str) else list(on)
+    renamed = right.withColumnsRenamed({k: f"_direita_{k}" for k in keys})
+    same = [left[k].eqNullSafe(renamed[f"_direita_{k}"]) for k in keys]
+    return left.join(renamed, same, how).drop(*[f"_direita_{k}" for k in keys])
+
+
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach a one-row table of global values (totals, quantiles) to every row.
 

@@ -2,9 +2,8 @@
 
 Preprocessing (category indexes, imputation, scaling) is fitted once on training
 rows inside a ``Pipeline`` and reused unchanged when scoring.  The train/test
-split is systematic inside each group (every fifth delivery of a route, in date
-order, with a route-dependent offset), so it is reproducible whatever the
-partitioning, exact in its shares, and needs no sort of a whole route at once.
+split follows a hash of the delivery's own values, so no other delivery, order or
+partitioning changes it, and it needs no shuffle.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fretekit.operators.joins import attach_row
 from fretekit.operators.routes import positions_in_group
+from fretekit.sources.fretes import RENAME
 
 CATEGORICAL = ("modal", "tipo_rodovia", "tipo_veiculo")
 UNKNOWN = "UNKNOWN"
@@ -29,6 +29,8 @@ CARRIER_NUMERIC = ("volume_ton", "distancia_km", "tku", "frete_brl", "mes", "tri
                    "performance", "confiabilidade", "capacidade", "custo_beneficio")
 SEED = 42
 TRAIN, TEST = "treino", "teste"
+# Position of the label index in the carrier pipeline.
+LABEL_STAGE = 2
 
 
 def with_model_columns(d: DataFrame) -> DataFrame:
@@ -52,17 +54,10 @@ def ml_encode(d: DataFrame) -> DataFrame:
     return g.select("coluna", "categoria", rank.cast("int").alias("indice"), "entregas")
 
 
-def systematic_split(d: DataFrame, group: str, share_every: int = 5) -> DataFrame:
-    """``conjunto``: every ``share_every``-th delivery of each group (date, linha order) is 'teste'."""
-    x = positions_in_group(d, group, name="_pos")
-    offset = F.pmod(F.xxhash64(F.col(group)), F.lit(share_every))
-    test = F.pmod(F.col("_pos") + offset, F.lit(share_every)) == 0
-    return x.withColumn("conjunto", F.when(test, TEST).otherwise(TRAIN)).drop("_pos")
-
-
 def ml_split(d: DataFrame) -> DataFrame:
-    """80/20 train/test assignment of every delivery, stratified by municipal route."""
-    return systematic_split(d, "rota_municipio")
+    """80/20 train/test assignment (``conjunto``) of every delivery by a hash of its cleaned columns."""
+    test = F.pmod(F.xxhash64(*RENAME.values()), F.lit(5)) == 0
+    return d.withColumn("conjunto", F.when(test, TEST).otherwise(TRAIN))
 
 
 def _indexers():
@@ -119,6 +114,25 @@ def predict_price(model: PipelineModel, d: DataFrame) -> DataFrame:
                     F.try_divide(100 * diff, F.col("tku")).alias("percentual"))
 
 
+def quote_freights(model: PipelineModel, records: DataFrame, limit_pct: float = 10.0) -> DataFrame:
+    """Model price of freights landed from the API, and whether they cost over ``limit_pct`` % more.
+
+    Records need a date, tons and distance; road and vehicle are not known, and neither is a mode that the
+    model never saw.  Without a freight there is a quote but nothing to compare it with.
+    """
+    known = model.stages[0].labelsArray[CATEGORICAL.index("modal")]
+    modal = F.upper(F.trim("modal"))
+    rows = records.filter("data_faturamento is not null and volume_ton > 0 and distancia_km > 0").withColumns({
+        "modal": F.when(modal.isin(list(known)), modal), "tipo_rodovia": F.lit(None).cast("string"),
+        "tipo_veiculo": F.lit(None).cast("string"),
+        "tku": F.when(F.col("frete_brl") > 0, F.col("frete_brl") / (F.col("volume_ton") * F.col("distancia_km")))})
+    s = model.transform(with_model_columns(rows))
+    pct = 100 * (F.col("tku") - F.col("preco_previsto")) / F.col("tku")
+    return s.select("registro_id", "rota", "transportadora", "tku", "preco_previsto",
+                    (F.col("preco_previsto") * F.col("volume_ton") * F.col("distancia_km")).alias("frete_previsto"),
+                    pct.alias("percentual"), F.coalesce(pct > limit_pct, F.lit(False)).alias("acima"))
+
+
 def model_metadata(features: list[str], metrics: DataFrame, **extra) -> str:
     """JSON text describing a saved model: inputs, metrics per set, settings."""
     rows = [r.asDict() for r in metrics.collect()]
@@ -163,10 +177,14 @@ def carrier_pipeline(num_trees: int = 200, max_depth: int = 15, seed: int = SEED
     return Pipeline(stages=[imputer, _indexers(), label, assembler, forest])
 
 
-def carrier_training_rows(d: DataFrame, labels: DataFrame) -> DataFrame:
-    """Deliveries with their carrier label and its score card; deliveries without a carrier are left out."""
-    j = d.join(labels.drop("mes", "trimestre", "ano"), "linha")
-    return with_model_columns(j.filter(F.col("transportadora_recomendada").isNotNull()))
+def carrier_rows(d: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every delivery with its carrier label and score card; both are missing without a carrier."""
+    return with_model_columns(d.join(labels.drop("mes", "trimestre", "ano"), "linha"))
+
+
+def carrier_training_rows(rows: DataFrame) -> DataFrame:
+    """The deliveries a carrier model can learn from: those with a carrier."""
+    return rows.filter(F.col("transportadora_recomendada").isNotNull())
 
 
 def train_carrier_model(rows: DataFrame, num_trees: int = 200, max_depth: int = 15):
@@ -181,7 +199,7 @@ def train_carrier_model(rows: DataFrame, num_trees: int = 200, max_depth: int =
 
 
 def decode_carrier(model: PipelineModel, scored: DataFrame) -> DataFrame:
-    labels = model.stages[2].labels
+    labels = model.stages[LABEL_STAGE].labels
     back = IndexToString(inputCol="prediction", outputCol="transportadora_prevista", labels=labels)
     out = back.transform(scored)
     return out.withColumn("confianca", F.array_max(vector_to_array("probability")))
@@ -207,8 +225,12 @@ def classification_report(scored: DataFrame, label: str = "transportadora_recome
 
 
 def predict_carrier(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Recommended carrier (a class seen in training) and its probability per delivery."""
-    s = decode_carrier(model, model.transform(rows.withColumn("peso", F.lit(1.0))))
+    """Recommended carrier (a class seen in training) and its probability for every delivery.
+
+    The label index is left out, so deliveries without a carrier are scored too.
+    """
+    scoring = PipelineModel([stage for k, stage in enumerate(model.stages) if k != LABEL_STAGE])
+    s = decode_carrier(model, scoring.transform(rows))
     return s.select("linha", "transportadora_prevista", "confianca")
 
 

@@ -194,7 +194,11 @@ def latest_invoices(dm: DataFrame, n: int = 5) -> DataFrame:
     The rank filter lets Spark keep only n rows per group before the shuffle
     (window group limit), so a dominant micro-region does not reach one task whole.
     """
+    return latest_deliveries(dm, n).select("microrregiao", "posicao", "linha", "data_faturamento", "rota_microregiao",
+                                           "volume_ton", "preco_ref")
+
+
+def latest_deliveries(dm: DataFrame, n: int) -> DataFrame:
+    """All columns of the n most recent deliveries of each micro-region, with ``posicao`` from 1."""
     w = Window.partitionBy("microrregiao").orderBy(F.desc("data_faturamento"), F.asc("linha"))
-    return (dm.withColumn("posicao", F.row_number().over(w)).filter(F.col("posicao") <= n)
-            .select("microrregiao", "posicao", "linha", "data_faturamento", "rota_microregiao",
-                    "volume_ton", "preco_ref"))
+    return dm.withColumn("posicao", F.row_number().over(w)).filter(F.col("posicao") <= n)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fretekit.functions.bands import UNKNOWN, band_centre, band_integer
 from fretekit.functions.labels import LEVELS
+from fretekit.operators.joins import join_nulls
 
 
 def _count():
@@ -87,7 +88,7 @@ def ep_leave_one_out(routes: DataFrame) -> DataFrame:
             .filter(F.col("kind") == 0).select("cluster", "rota_municipio", "A", "B"))
     ep_all = (base.groupBy("cluster").agg(F.sum(_excess(F.col("p"), F.col("m_all"), F.col("w")))
                                           .alias("ep")))
-    j = base.join(sums, ["cluster", "rota_municipio"]).join(ep_all, "cluster")
+    j = join_nulls(base, sums, ["cluster", "rota_municipio"]).join(ep_all, "cluster")
     own = F.col("p") > F.col("m_r")
     a = F.col("A") - F.when(own, F.col("p") * F.col("w")).otherwise(0.0)
     b = F.col("B") - F.when(own, F.col("w")).otherwise(0.0)

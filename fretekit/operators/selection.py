@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fretekit.operators.joins import attach_row
+from fretekit.operators.joins import attach_row, join_nulls
 from fretekit.functions.labels import (LEVELS, NOT_APPLICABLE, OK, TOO_FEW_SAMPLES,
                                        TOO_LITTLE_DATA, level_label, volume_boost)
 
@@ -68,16 +68,18 @@ def leave_one_out(p: np.ndarray, w: np.ndarray) -> tuple[float, np.ndarray]:
 
 def select_routes(names: np.ndarray, p: np.ndarray, w: np.ndarray,
                   min_variation: float = MIN_VARIATION, epsilon: float = EP_EPSILON) -> np.ndarray:
-    """Boolean mask of the routes kept by greedy EP removal (ties: v to 12 places, then name)."""
-    order = np.lexsort((names, p))
-    names_s, p_s, w_s = names[order], p[order], w[order]
+    """Boolean mask of the routes kept by greedy EP removal (ties: v to 12 places, then name, a missing one last)."""
+    missing = np.array([n is None for n in names], dtype=bool)
+    rank = np.argsort(np.lexsort((np.where(missing, "", names).astype(str), missing)))
+    order = np.lexsort((rank, p))
+    rank_s, p_s, w_s = rank[order], p[order], w[order]
     alive = np.arange(len(p_s))
     while len(alive) > 1:
         ep, ep_k = leave_one_out(p_s[alive], w_s[alive])
         if abs(ep) < epsilon:
             break
         v = (ep - ep_k) / ep
-        pick = np.lexsort((names_s[alive], np.round(v, 12)))[0]
+        pick = np.lexsort((rank_s[alive], np.round(v, 12)))[0]
         if v[pick] >= min_variation:
             break
         alive = np.delete(alive, pick)
@@ -120,58 +122,9 @@ def ep_representative_routes(routes: DataFrame, by: tuple[str, ...] = ()) -> Dat
                        "media_cluster")
 
 
-def select_deliveries(linha: np.ndarray, p: np.ndarray, w: np.ndarray,
-                      min_variation: float = MIN_VARIATION) -> np.ndarray:
-    """Per-delivery selection: no small-EP guard, ties by smallest linha.
-
-    Once EP reaches 0 every remaining price equals the mean, every v is 0 and the
-    smallest linha goes first, so the loop ends with the largest linha alone; that
-    end state is taken directly.
-    """
-    n = len(p)
-    keep = np.ones(n, dtype=bool)
-    if n <= 1:
-        return keep
-    order = np.lexsort((linha, p))
-    l_s, p_s, w_s = linha[order], p[order], w[order]
-    alive = np.arange(n)
-    if excess_price(p_s, w_s) == 0:
-        return keep
-    while len(alive) > 1:
-        ep, ep_k = leave_one_out(p_s[alive], w_s[alive])
-        if ep == 0:
-            last = alive[np.argmax(l_s[alive])]
-            alive = np.array([last])
-            break
-        v = (ep - ep_k) / ep
-        pick = np.lexsort((l_s[alive], v))[0]
-        if v[pick] >= min_variation:
-            break
-        alive = np.delete(alive, pick)
-    kept = np.zeros(n, dtype=bool)
-    kept[alive] = True
-    out = np.zeros(n, dtype=bool)
-    out[order] = kept
-    return out
-
-
-def _select_delivery_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    keep = select_deliveries(pdf["linha"].to_numpy(dtype=np.int64), pdf["preco"].to_numpy(dtype=float),
-                             (pdf["distancia_km"] * pdf["volume_ton"]).to_numpy(dtype=float))
-    return pd.DataFrame({"linha": pdf["linha"], "cluster": pdf["cluster"], "preco": pdf["preco"],
-                         "selecionada": keep})
-
-
-def ep_representative_deliveries(dc: DataFrame) -> DataFrame:
-    """Per delivery (linha, cluster, preco = preco_ref): kept by the per-delivery EP selection."""
-    cols = dc.select("linha", "cluster", F.col("preco_ref").alias("preco"), "distancia_km", "volume_ton")
-    return cols.groupBy("cluster").applyInPandas(
-        _select_delivery_group, "linha bigint, cluster string, preco double, selecionada boolean")
-
-
 def _with_cluster_sizes(routes: DataFrame, selected: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    j = routes.join(selected.select(*by, "rota_municipio", "selecionada", "media_cluster"),
-                    [*by, "rota_municipio"])
+    j = join_nulls(routes, selected.select(*by, "rota_municipio", "selecionada", "media_cluster"),
+                   [*by, "rota_municipio"])
     return j.withColumn("rotas_cluster", F.count(F.lit(1)).over(Window.partitionBy(*by, "cluster")))
 
 
@@ -188,7 +141,7 @@ def route_impact_terciles(routes: DataFrame, selected: DataFrame, by: tuple[str,
     """Route cost table with selection, cluster mean and the tercile-and-volume impact label."""
     r = _with_cluster_sizes(routes, selected, by).withColumn("_diff", F.col("indice") - F.col("media_cluster"))
     above = F.when(F.col("selecionada") & (F.col("_diff") > 0), F.col("_diff"))
-    terc = F.percentile(above, F.array(F.lit(1 / 3), F.lit(2 / 3))).over(Window.partitionBy(*by, "cluster"))
+    terc = F.percentile(above, F.array(F.lit(0.33), F.lit(0.67))).over(Window.partitionBy(*by, "cluster"))
     r = _with_volume_quantiles(r.withColumn("_t", terc), routes, by)
     diff = F.col("_diff")
     nivel = F.when(diff <= F.col("_t")[0], 0).when(diff <= F.col("_t")[1], 1).otherwise(2)
@@ -230,6 +183,22 @@ def volume_temporal_label(routes: DataFrame, selected: DataFrame,
     return r.select("rota_municipio", "volume_total", "selecionada", "rotas_cluster", rot.alias("rotulo"))
 
 
+def lone_route_suggestion(d: DataFrame) -> DataFrame:
+    """Advice per period for routes that are alone in their cluster, where no cluster mean can judge them.
+
+    Routes up to the period's 75th percentile of volume get '-', larger ones the class of their whole price history.
+    """
+    from fretekit.operators.routes import route_temporal_class
+
+    cost = route_cost_by_period(d)
+    limits = cost.groupBy("periodo").agg(F.percentile("volume_total", F.lit(0.75)).alias("limite"))
+    alone = (cost.withColumn("_rotas", F.count(F.lit(1)).over(Window.partitionBy("periodo", "cluster")))
+             .filter(F.col("_rotas") == 1).join(limits, "periodo"))
+    j = join_nulls(alone, route_temporal_class(d).select("rota_municipio", "classe"), "rota_municipio", "left")
+    return j.select("periodo", "rota_municipio", "cluster", "volume_total", "limite",
+                    F.when(F.col("volume_total") <= F.col("limite"), "-").otherwise(F.col("classe")).alias("sugestao"))
+
+
 def route_cost_by_period(d: DataFrame, days=(90, 180, 365), by: tuple[str, ...] = ()) -> DataFrame:
     """Route cost table of each trailing period, each period computed on its own deliveries.
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from fretekit.operators import carriers as C
 from fretekit.operators import models as MD
 from fretekit.plans import tables
+from fretekit.sources import api
 from fretekit.sources.sinks import run_folder, shared_dir, write_json_report, write_table
 
-MODEL_VERSION = "1"
+MODEL_VERSION = "2"
 
 
 def _fingerprint(spark: SparkSession, base: str, name: str) -> str:
@@ -83,6 +84,11 @@ def predict_price(spark: SparkSession, base: str) -> DataFrame:
     return MD.predict_price(price_model(spark, base), tables.deliveries(spark, base))
 
 
+def incoming_freight_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Quotes of the saved price model for the freights landed from the API."""
+    return MD.quote_freights(price_model(spark, base), api.bronze_records(tables.api_records(spark, base)))
+
+
 def overprice_opportunities(spark: SparkSession, base: str) -> DataFrame:
     d = tables.deliveries(spark, base)
     return MD.overprice_opportunities(MD.predict_price(price_model(spark, base), d), d)
@@ -104,17 +110,17 @@ def top_savings_routes(spark: SparkSession, base: str) -> DataFrame:
 def _carrier_rows(spark: SparkSession, base: str) -> DataFrame:
     d = tables.deliveries(spark, base)
     labels = C.carrier_priority_label(d, C.carrier_scorecard(d))
-    return MD.carrier_training_rows(d, labels)
+    return MD.carrier_rows(d, labels)
 
 
 def save_carrier_model(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Train the carrier forest, save model, metadata and importances under ``out``."""
-    model, _scored, report = MD.train_carrier_model(_carrier_rows(spark, base))
+    model, _scored, report = MD.train_carrier_model(MD.carrier_training_rows(_carrier_rows(spark, base)))
     report = report.persist()
     model.write().overwrite().save(os.path.join(out, "modelo"))
     meta = MD.model_metadata(MD.carrier_features(), report, modelo="RandomForestClassifier", arvores=200,
                              profundidade=15, semente=MD.SEED, alvo="transportadora_recomendada",
-                             classes=list(model.stages[2].labels))
+                             classes=list(model.stages[MD.LABEL_STAGE].labels))
     write_json_report(spark.createDataFrame([(meta,)], "metadados string"), os.path.join(out, "metadados"))
     write_table(MD.importances(model, MD.carrier_features()), os.path.join(out, "importancias"))
     write_table(report, os.path.join(out, "relatorio"))

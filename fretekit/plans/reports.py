@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fretekit.operators import opportunity as O
 from fretekit.operators import routes as R
 from fretekit.operators import selection as S
-from fretekit.operators.joins import join_small
+from fretekit.operators.joins import join_nulls, sized
 from fretekit.plans import jobs, tables
 from fretekit.sources.sinks import run_folder, write_table
 
@@ -24,8 +24,8 @@ def opportunity_report(dm: DataFrame, d: DataFrame) -> DataFrame:
         "rota_municipio", "selecionada", F.col("impacto").alias("impacto_rota"))
     temporal = S.volume_temporal_label(routes, selected).select(
         "rota_municipio", F.col("rotulo").alias("rotulo_temporal"))
-    labels = pct.join(temporal, "rota_municipio")
-    j = join_small(opp, labels, "rota_municipio", "left")
+    labels = join_nulls(pct, temporal, "rota_municipio")
+    j = join_nulls(opp, sized(labels), "rota_municipio", "left")
     return j.select("linha", "rota_municipio", "transportadora", "microrregiao", "cluster", "volume_ton",
                     "distancia_km", "tku", "referencia", "oportunidade", "acao", "impacto", "selecionada",
                     "impacto_rota", "rotulo_temporal")
@@ -46,17 +46,19 @@ def write_opportunity_job(spark: SparkSession, base: str, out: str) -> str:
 
 
 def reduction_report(spark: SparkSession, base: str) -> DataFrame:
-    """Per delivery: cluster-first opportunity, representative flag, route temporal class, suggested price.
+    """Per delivery: cluster-first opportunity, its route's representative flag and temporal class, suggested price.
 
     Sorted for display by opportunity (largest first), then ``linha``.
     """
-    dm = tables.deliveries_with_microregion(spark, base)
+    return reduction_rows(tables.deliveries_with_microregion(spark, base))
+
+
+def reduction_rows(dm: DataFrame) -> DataFrame:
     opp = O.opportunity_cluster_first(dm)
-    reps = S.ep_representative_deliveries(O.with_integer_cluster(dm)).select("linha", "selecionada")
+    selected = S.ep_representative_routes(R.route_aggregates(dm)).select("rota_municipio", "selecionada")
     temporal = R.route_temporal_class(dm).select("rota_municipio", F.col("classe").alias("classe_temporal"))
-    j = (opp.join(dm.select("linha", "rota_municipio", "transportadora", "volume_ton"), "linha")
-         .join(reps, "linha"))
-    j = join_small(j, temporal, "rota_municipio", "left")
+    j = opp.join(dm.select("linha", "rota_municipio", "transportadora", "volume_ton"), "linha")
+    j = join_nulls(j, sized(join_nulls(selected, temporal, "rota_municipio")), "rota_municipio", "left")
     return (j.select("linha", "rota_municipio", "transportadora", "cluster", "microrregiao", "volume_ton", "preco",
                      "referencia", "oportunidade", "impacto", "acao", "preco_sugerido", "selecionada",
                      "classe_temporal")
@@ -106,5 +108,7 @@ def integrated_report(spark: SparkSession, base: str) -> DataFrame:
         "rota_municipio", F.col("transportadora").alias("transportadora_melhor_score"), "score_final")
     chosen = MD.selection_by_route(PM.predict_carrier(spark, base), d).select(
         "rota_municipio", "transportadora_prevista", "confianca")
-    out = metrics.join(model_side, "rota_municipio", "left").join(best, "rota_municipio", "left")
-    return out.join(chosen, "rota_municipio", "left")
+    out = metrics
+    for side in (model_side, best, chosen):
+        out = join_nulls(out, side, "rota_municipio", "left")
+    return out

@@ -27,7 +27,13 @@ def write_partitions(df: DataFrame, path: str, *columns: str) -> None:
 
 def write_json_report(df: DataFrame, path: str) -> None:
     """Write a report (struct and array columns kept nested) as JSON lines."""
-    df.write.mode("overwrite").json(path)
+    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+
+
+def written_by(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Write one partition per value of ``column`` and read the table back with its columns in order."""
+    write_partitions(df, path, column)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -30,25 +30,6 @@ def brute_routes(names, p, w):
     return sorted(alive)
 
 
-def brute_deliveries(linha, p, w):
-    n = len(p)
-    if n <= 1 or brute_ep(p, w) == 0:
-        return list(range(n))
-    alive = list(range(n))
-    while len(alive) > 1:
-        ep = brute_ep([p[i] for i in alive], [w[i] for i in alive])
-        cands = []
-        for i in alive:
-            rest = [j for j in alive if j != i]
-            v = 0.0 if ep == 0 else (ep - brute_ep([p[j] for j in rest], [w[j] for j in rest])) / ep
-            cands.append((v, linha[i], i))
-        cands.sort()
-        if cands[0][0] >= 0.01:
-            break
-        alive.remove(cands[0][2])
-    return sorted(alive)
-
-
 def test_leave_one_out_matches_brute_force():
     rng = np.random.default_rng(7)
     for _ in range(200):
@@ -74,17 +55,6 @@ def test_route_selection_matches_brute_force():
         assert got == brute_routes(list(names), list(p), list(w))
 
 
-def test_delivery_selection_matches_brute_force():
-    rng = np.random.default_rng(5)
-    for _ in range(150):
-        n = int(rng.integers(1, 12))
-        p = np.round(rng.choice([0.2, 0.2, 0.3, 0.7], n), 3)
-        w = rng.choice([1.0, 50.0, 900.0], n)
-        linha = rng.permutation(1000)[:n].astype(np.int64)
-        got = sorted(np.flatnonzero(S.select_deliveries(linha, p, w)).tolist())
-        assert got == brute_deliveries(list(linha), list(p), list(w))
-
-
 def test_selection_on_spark_keeps_one_route_per_cluster_at_least(spark):
     rows = [("A", "a1", 0.1, 10.0, 10.0), ("A", "a2", 0.1, 10.0, 10.0), ("A", "a3", 0.1, 10.0, 10.0),
             ("B", "b1", 0.5, 100.0, 5.0), ("C", "c1", 0.2, 50.0, 1.0), ("C", "c2", 0.9, 50.0, 1.0)]
