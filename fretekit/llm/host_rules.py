@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from fretekit.llm.words import inside, slices, split_words, sums, text_bytes, window_codes, word_codes
 
 WINDOW = 8
+#: Join keys per host.
+SPREAD = 64
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Failure of each rule as a condition on a document's measures.
@@ -114,9 +116,12 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeated rows are returned repeatedly and count repeatedly; other columns are ignored.
     """
     measured = document_measures(docs, id_col, text_col, host_col).checkpoint()
-    verdicts = host_verdicts(measured, max_rate).select("host", "host_rejected")
+    # documents of one host are spread over several keys, so that a large host is not one task
+    verdicts = host_verdicts(measured, max_rate).select(
+        "host", "host_rejected", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    measured = measured.withColumn("part", F.pmod(F.xxhash64(id_col, *MEASURES), F.lit(SPREAD)).cast("int"))
     failed = F.expr(f"({RULES['few_words']}) or ({RULES['repeats']})")
-    return (measured.join(verdicts, "host", "left")
+    return (measured.join(verdicts, ["host", "part"], "left")
             .withColumns({"base_failed": failed, "host_rejected": F.coalesce("host_rejected", F.lit(False))})
             .select(id_col, *MEASURES, "base_failed", "host_rejected",
                     (~F.col("base_failed") & ~F.col("host_rejected")).alias("kept")))

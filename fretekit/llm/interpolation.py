@@ -1,12 +1,14 @@
-"""Score texts with a language model that mixes n-gram estimates by deleted interpolation.
+"""Score texts with a bigram language model mixed by deleted interpolation.
 
-A text is its lower-cased words and one end mark.  A word's probability mixes two estimates: its share of
-the training tokens, and how it is spelled.  Spelling follows byte n-grams up to three, whose maximum-likelihood
-estimates are mixed with weights that depend on how often the two preceding bytes were seen.  All weights are
-learned by expectation-maximisation on counts of texts that the estimates were not made from.
+A text is its lower-cased words and one end mark; words that training never saw count as one unknown word.
+The probability of a word mixes three estimates: after the word before it, on its own, and all words alike.
+For the first estimate, the ``HEAD`` most frequent words stand for themselves and all others form one class, in
+which words keep their shares; so the table of pairs has a fixed size however large the corpus is.  The weights of
+the mixture depend on how often the word before was seen.  Expectation-maximisation finds them on the counts of
+texts that the estimates were not made from; those texts also tell how common unknown words are.
 
-Word counts stay distributed.  Frequent words, up to ``VOCABULARY``, are sent to every task, so only rare words
-of a text are looked up with a join.
+Word counts stay distributed.  Frequent words, up to ``VOCABULARY``, are sent to every task, so only the rare
+words of a text are looked up with a join.
 """
 
 from __future__ import annotations
@@ -15,203 +17,182 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fretekit.llm.words import slices, split_words, sums, text_bytes
+from fretekit.llm.words import slices, split_words, sums
 from fretekit.sources.sinks import run_folder
 
 VOCABULARY = 300_000
+#: Classes of words: 0 is the edge of a text, the last one holds all words that have no class of their own.
+HEAD = 512
 #: Text bytes counted at once; words that repeat within them are sent on once.
 COUNT_BYTES = 16 << 20
-EDGE = 32  # a space begins and ends every word
-
-
-def _trigrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with its two predecessors as one number, word ends included, and where each word's begin."""
-    data, starts = text_bytes(words)
-    n = len(starts) - 1
-    spaced = np.full(len(data) + n, EDGE, np.int64)
-    spaced[np.arange(len(data)) + np.repeat(np.arange(n), np.diff(starts))] = data
-    begins = starts + np.arange(n + 1)
-    first, second = np.full(len(spaced) + 2, EDGE), np.full(len(spaced) + 1, EDGE)
-    first[2:], second[1:] = spaced, spaced
-    first = first[:len(spaced)].copy()
-    if n:
-        following = begins[:-1][np.diff(begins) > 1] + 1
-        first[following] = EDGE  # not the last letter's neighbour of the word before
-        first[begins[:-1]] = EDGE
-    return first << 16 | second[:-1] << 8 | spaced, begins
 
 
-@dataclass
-class Spelling:
-    """Byte trigram model: observed trigrams with their counts, and the weights of each context."""
+def _tokens(texts: pa.Array, vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words, the place of each in ``vocabulary`` (-1: none), and for all words their number and texts' starts."""
+    words, starts = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
+    encoded = words.dictionary_encode()
+    place = pc.fill_null(pc.index_in(encoded.dictionary, vocabulary), -1).to_numpy(zero_copy_only=False)
+    return encoded.dictionary, place, encoded.indices.to_numpy(zero_copy_only=False), starts
 
-    codes: np.ndarray
-    counts: np.ndarray
-    pairs: np.ndarray  # counts by preceding and own byte
-    weights: np.ndarray  # by bucket of the context's count: shares of trigram, pair, byte and any byte
 
-    def __post_init__(self) -> None:
-        self.contexts = np.bincount(self.codes >> 8, self.counts, 1 << 16)
-        self.before, self.single = self.pairs.reshape(256, 256).sum(1), self.pairs.reshape(256, 256).sum(0)
+def _pairs(classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class before each word, and the class of each text's last word (0 where there is none)."""
+    before = np.concatenate([[0], classes[:-1]]) if len(classes) else classes
+    before[starts[:-1][np.diff(starts) > 0]] = 0
+    last = np.zeros(len(starts) - 1, np.int64)
+    full = np.diff(starts) > 0
+    last[full] = classes[starts[1:][full] - 1]
+    return before, last
 
-    def parts(self, codes: np.ndarray) -> np.ndarray:
-        """The four estimates for every trigram."""
-        at = np.minimum(np.searchsorted(self.codes, codes), max(len(self.codes) - 1, 0))
-        seen = np.where(self.codes[at] == codes, self.counts[at], 0) if len(self.codes) else np.zeros(len(codes))
-        pair, byte = codes & 0xFFFF, codes & 0xFF
-        return np.stack([seen / np.maximum(self.contexts[codes >> 8], 1), self.pairs[pair] / np.maximum(self.before[pair >> 8], 1),
-                         self.single[byte] / max(self.single.sum(), 1), np.full(len(codes), 1 / 256)])
 
-    def bucket(self, codes: np.ndarray) -> np.ndarray:
-        return np.log2(self.contexts[codes >> 8] + 1).astype(int)
+@dataclass
+class Mixture:
+    """Counts of pairs of classes, and the weights of the three estimates after each class."""
 
-    def log10(self, words: pa.Array) -> np.ndarray:
-        """Log probability of every word's spelling."""
-        codes, begins = _trigrams(words)
-        chance = (self.weights[self.bucket(codes)].T * self.parts(codes)).sum(0)
-        return sums(np.log10(chance), begins)
+    pairs: np.ndarray  # class before x class
+    weights: np.ndarray  # class before x (pair, word, any)
 
+    def after(self) -> np.ndarray:
+        """Share of each class after each class."""
+        return self.pairs / np.maximum(self.pairs.sum(1, keepdims=True), 1)
 
-def learn_spelling(codes: np.ndarray, fit: np.ndarray, aside: np.ndarray, rounds: int = 30) -> Spelling:
-    """Estimate from the counts ``fit``, mix to suit the counts ``aside``, then count both."""
 
-    def model(counts: np.ndarray, weights: np.ndarray) -> Spelling:
-        return Spelling(codes, counts, np.bincount(codes & 0xFFFF, counts, 1 << 16), weights)
+def learn_mixture(fit: np.ndarray, aside: np.ndarray, types: np.ndarray, rounds: int = 30) -> Mixture:
+    """Estimate from the pair counts ``fit`` and weigh by ``aside``; then count both.
 
-    first = model(fit, np.full((64, 4), 0.25))
-    parts, bucket = first.parts(codes), first.bucket(codes)
+    ``types`` is the number of different words in each class.
+    """
+    first = Mixture(fit, np.full((len(fit), 3), 1 / 3))
+    before, after = np.nonzero(aside)
+    own = fit.sum(0) / max(fit.sum(), 1)
+    parts = np.stack([first.after()[before, after], own[after], (types / max(types.sum(), 1))[after]])
+    bucket = np.log2(fit.sum(1) + 1).astype(int)
+    weights = np.full((64, 3), 1 / 3)
     for _ in range(rounds):
-        mixed = first.weights[bucket].T * parts
-        mixed *= aside / mixed.sum(0)
+        mixed = weights[bucket[before]].T * parts
+        mixed *= aside[before, after] / np.maximum(mixed.sum(0), 1e-300)
         # one count for each estimate keeps buckets without data even
-        found = np.stack([np.bincount(bucket, part, 64) + 1 for part in mixed], axis=1)
-        first.weights = found / found.sum(1, keepdims=True)
-    return model(fit + aside, first.weights)
+        found = np.stack([np.bincount(bucket[before], part, 64) + 1 for part in mixed], axis=1)
+        weights = found / found.sum(1, keepdims=True)
+    return Mixture(fit + aside, weights[bucket])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text", COUNT_BYTES):
-        words, starts = split_words(pc.ascii_lower(pc.fill_null(part.column("text"), "")))
-        encoded = words.dictionary_encode()
-        code, fold = encoded.indices.to_numpy(zero_copy_only=False), np.repeat(part.column("fold").to_numpy(), np.diff(starts))
-        size = len(encoded.dictionary)
+        own, _, code, starts = _tokens(part.column("text"), pa.array([], pa.string()))
+        fold = np.repeat(part.column("fold").to_numpy(), np.diff(starts))
         yield pa.RecordBatch.from_arrays(
-            [encoded.dictionary, *[pa.array(np.bincount(code[keep], minlength=size)) for keep in (fold != 1, fold == 1)]],
+            [own, *[pa.array(np.bincount(code[keep], minlength=len(own))) for keep in (fold != 1, fold == 1)]],
             ["word", "fit", "aside"])
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "word"):
-        codes, begins = _trigrams(part.column("word"))
-        found, at = np.unique(codes, return_inverse=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), *[
-            pa.array(np.bincount(at, np.repeat(part.column(c).to_numpy(), np.diff(begins)), len(found))) for c in ("fit", "aside")]],
-            ["code", "fit", "aside"])
-
+def _count_pairs(head: pa.Array):
+    """Task that counts pairs of neighbouring classes."""
 
-def _token_log10(count: Column, spelled: Column, share: float, tokens: int) -> Column:
-    """Log probability of a word from its training count and the log probability of its spelling."""
-    return F.when(count > 0, F.log10(share * count / max(tokens, 1) + (1 - share) * F.pow(F.lit(10.0), spelled))).otherwise(
-        spelled + float(np.log10(1 - share)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((2, HEAD * HEAD), np.int64)
+        for part in slices(batches, "text", COUNT_BYTES):
+            _, place, code, starts = _tokens(part.column("text"), head)
+            classes = np.where(place < 0, HEAD - 1, place + 1)[code]
+            before, last = _pairs(classes, starts)
+            fold = part.column("fold").to_numpy()
+            for k, keep in enumerate((fold != 1, fold == 1)):
+                inner = np.repeat(keep, np.diff(starts))
+                found[k] += np.bincount((before * HEAD + classes)[inner], minlength=HEAD * HEAD)
+                found[k] += np.bincount(last[keep] * HEAD, minlength=HEAD * HEAD)
+        full = np.flatnonzero(found.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(full), *[pa.array(f[full]) for f in found]], ["pair", "fit", "aside"])
+
+    return run
+
+
+def _frequent(words: DataFrame) -> pd.DataFrame:
+    """The most frequent words, ``VOCABULARY`` at most: all words above some count, most frequent first."""
+    sizes = words.where("count > 0").groupBy("count").agg(F.count("*").alias("n")).toPandas().sort_values("count", ascending=False)
+    fits = sizes[sizes["n"].cumsum() <= VOCABULARY]
+    least = int(fits["count"].min()) if len(fits) else 1 << 62
+    return words.where(F.col("count") >= least).select("word", "count").toPandas().sort_values(["count", "word"], ascending=[False, True])
 
 
-def score_texts(docs: DataFrame, fold: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, fold, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log probabilities of every text under a model of the texts with a ``fold`` other than 0.
 
-    ``fold`` is a whole number; texts of fold 1 set the mixing weights, a missing fold counts as 0.  Returns
-    ``id_col``, ``held_out`` (fold 0), ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
+    ``fold`` is a column of whole numbers; texts of fold 1 set the mixing weights, a missing fold counts as 0.
+    Returns ``id_col``, ``held_out`` (fold 0), ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (add-0.1 estimate of single words) and ``score``.  A missing text is an end mark only.  Repeated
-    rows are returned and counted repeatedly; without training texts every byte is as likely as any other.
+    rows are returned and counted repeatedly.  Without training texts every word is as likely as any other.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "language-model")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(fold, F.lit(0)).cast("int").alias("fold"))
-    training = rows.where("fold <> 0")
-    ends = training.count()
-    (training.select("text", "fold").mapInArrow(_count_words, "word string, fit long, aside long")
-     .groupBy("word").agg(F.sum("fit").alias("fit"), F.sum("aside").alias("aside")).write.parquet(f"{folder}/counts"))
-    counts = spark.read.parquet(f"{folder}/counts")
-    grams = (counts.mapInArrow(_count_trigrams, "code long, fit double, aside double")
-             .groupBy("code").agg(F.sum("fit").alias("fit"), F.sum("aside").alias("aside")).toPandas().sort_values("code"))
-    spelling = learn_spelling(*[grams[c].to_numpy() for c in ("code", "fit", "aside")])
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "word"):
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(spelling.log10(part.column("word")))],
-                                             [*part.schema.names, "spelled"])
-
-    counts.mapInArrow(spell, "word string, fit long, aside long, spelled double").write.parquet(f"{folder}/words")
+    training = rows.where("fold <> 0").select("text", "fold")
+    (training.mapInArrow(_count_words, "word string, fit long, aside long")
+     .groupBy("word").agg(F.sum("fit").alias("fit"), F.sum("aside").alias("aside")).write.parquet(f"{folder}/words"))
     words = spark.read.parquet(f"{folder}/words").withColumn("count", F.col("fit") + F.col("aside"))
-    size = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.coalesce(F.sum("fit"), F.lit(0)).alias("fit")).first()
-    tokens, distinct = size.n + ends, size.v + (ends > 0)
-    share = _learn_share(words, size.fit)
-
+    size = words.agg(*[F.coalesce(x, F.lit(0)).alias(n) for n, x in {
+        "all": F.sum("count"), "aside": F.sum("aside"), "new": F.sum(F.when(F.col("fit") == 0, F.col("aside"))),
+        "types": F.count("*")}.items()]).first()
     known = _frequent(words)
-    vocabulary = pa.array(known["word"], pa.string())
-    known_count, known_spelled = known["count"].to_numpy(np.int64), known["spelled"].to_numpy(np.float64)
-    base = 0.1 * (distinct + 1) + tokens
-    end = np.log10((ends + 0.1) / base), np.log10(share * ends / max(tokens, 1) + (1 - share) / (tokens + 1))
+    vocabulary, known_count = pa.array(known["word"], pa.string()), known["count"].to_numpy(np.int64)
+
+    head = vocabulary.slice(0, HEAD - 2)
+    found = training.mapInArrow(_count_pairs(head), "pair long, fit long, aside long").groupBy("pair").agg(
+        F.sum("fit").alias("fit"), F.sum("aside").alias("aside")).toPandas()
+    fit, aside = (np.bincount(found["pair"].to_numpy(np.int64), found[c].to_numpy(np.float64), HEAD * HEAD).reshape(HEAD, HEAD)
+                  for c in ("fit", "aside"))
+    types = np.concatenate([np.ones(len(head) + 1), np.zeros(HEAD - 1 - len(head))])
+    types[-1] = size.types + 1 - len(head)  # with the unknown word
+    mixture = learn_mixture(fit, aside, types)
+
+    ends = int(fit[:, 0].sum() + aside[:, 0].sum())
+    tokens, distinct = int(size["all"]) + ends, size.types + (ends > 0)
+    # the unknown word is as common as new words were in the texts set aside
+    unknown = max(0.5, size["all"] * (size.new + 0.5) / (size.aside + 1))
+    whole, base = tokens + unknown, tokens + 0.1 * (distinct + 1)
+    rest = mixture.pairs[:, -1].sum() + unknown
+    # probability after class b: of a word of class k with count c, slope[b, k] * c + floor[b]
+    share = np.concatenate([[max(ends, 1)], np.maximum(known_count[:len(head)], 1), np.ones(HEAD - 1 - len(head))])
+    share[-1] = rest
+    slope = mixture.weights[:, :1] * mixture.after() / share + mixture.weights[:, 1:2] / whole
+    floor = mixture.weights[:, 2] / (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", COUNT_BYTES):
-            found, starts = split_words(pc.ascii_lower(pc.fill_null(part.column("text"), "")))
-            encoded = found.dictionary_encode()
-            code, own = encoded.indices.to_numpy(zero_copy_only=False), encoded.dictionary
-            at = pc.fill_null(pc.index_in(own, vocabulary), -1).to_numpy(zero_copy_only=False)
-            frequent = at >= 0
-            count, spelled = np.zeros(len(own), np.int64), np.zeros(len(own))
-            count[frequent], spelled[frequent] = known_count[at[frequent]], known_spelled[at[frequent]]
-            rare = np.flatnonzero(~frequent)
-            spelled[rare] = spelling.log10(own.take(pa.array(rare)))
+            own, place, code, starts = _tokens(part.column("text"), vocabulary)
+            frequent = place >= 0
+            count = np.where(frequent, known_count[place] if len(known_count) else 0, 0)
+            classes = np.where(frequent & (place < len(head)), place + 1, HEAD - 1)[code]
+            before, last = _pairs(classes, starts)
+            up, low = slope[before, classes], floor[before]
+            here = frequent[code]
+            mixed = np.where(here, np.log10(up * count[code] + low), 0)
             plain = np.where(frequent, np.log10((count + 0.1) / base), 0)
-            mixed = np.where(frequent, np.log10(share * count / max(tokens, 1) + (1 - share) * 10.0**spelled + 1e-300), 0)
-            text = np.repeat(np.arange(part.num_rows), np.diff(starts))
-            left = ~frequent[code] if len(code) else np.zeros(0, bool)
-            pairs, times = np.unique(text[left] * max(len(own), 1) + code[left], return_counts=True)
-            word = pairs % max(len(own), 1)
-            offsets = np.searchsorted(pairs // max(len(own), 1), np.arange(part.num_rows + 1)).astype(np.int32)
-            listed = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(
-                [own.take(pa.array(word)), pa.array(times), pa.array(spelled[word])], ["word", "times", "spelled"]))
+            text, left = np.repeat(np.arange(part.num_rows), np.diff(starts)), np.flatnonzero(~here)
+            offsets = np.searchsorted(text[left], np.arange(part.num_rows + 1)).astype(np.int32)
+            rare = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(
+                [own.take(pa.array(code[left])), pa.array(up[left]), pa.array(low[left])], ["word", "up", "low"]))
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(part.column("fold").to_numpy() == 0), pa.array(np.diff(starts) + 1),
-                 pa.array(sums(frequent[code], starts) + int(ends > 0)), pa.array(sums(plain[code], starts) + end[0]),
-                 pa.array(sums(mixed[code], starts) + end[1]), listed],
+                 pa.array(sums(here, starts) + int(ends > 0)), pa.array(sums(plain[code], starts) + np.log10((ends + 0.1) / base)),
+                 pa.array(sums(mixed, starts) + np.log10(slope[last, 0] * ends + floor[last])), rare],
                 ["id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     kind = rows.schema["id"].dataType.simpleString()
     (rows.mapInArrow(score, f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
-                            "rare array<struct<word:string,times:long,spelled:double>>")
+                            "rare array<struct<word:string,up:double,low:double>>")
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/scores"))
     scored = spark.read.parquet(f"{folder}/scores")
     count = F.coalesce("count", F.lit(0))
     more = (scored.select("row", F.inline("rare")).join(words.select("word", "count"), "word", "left").groupBy("row").agg(
-        F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10((count + 0.1) / float(base))).alias("more_base"),
-        F.sum(F.col("times") * _token_log10(count, F.col("spelled"), share, tokens)).alias("more_score")))
-    whole = scored.join(more, "row", "left").fillna(0, ["more_known", "more_base", "more_score"])
-    return whole.select(F.col("id").alias(id_col), "held_out", "n_tokens", F.expr("n_known + more_known").alias("n_known"),
-                        F.lit(tokens).cast("long").alias("train_tokens"), F.expr("base_score + more_base").alias("base_score"),
-                        F.expr("score + more_score").alias("score"))
-
-
-def _learn_share(words: DataFrame, tokens: int, rounds: int = 6) -> float:
-    """Weight of the word counts against spelling, by expectation-maximisation over the words set aside."""
-    share = 0.5
-    for _ in range(rounds):
-        counted = share * F.col("fit") / max(tokens, 1)
-        both = counted + (1 - share) * F.pow(F.lit(10.0), "spelled")
-        found = words.where("aside > 0").agg(F.sum(F.when(both > 0, F.col("aside") * counted / both).otherwise(0)) / F.sum("aside")).first()[0]
-        share = min(max(found if found is not None else 0.5, 0.01), 0.99)
-    return share
-
-
-def _frequent(words: DataFrame):
-    """The most frequent words, ``VOCABULARY`` at most: all words above some count."""
-    sizes = words.where("count > 1").groupBy("count").agg(F.count("*").alias("n")).toPandas().sort_values("count", ascending=False)
-    fits = sizes[sizes["n"].cumsum() <= VOCABULARY]
-    least = int(fits["count"].min()) if len(fits) else 1 << 62
-    return words.where(F.col("count") >= least).select("word", "count", "spelled").toPandas()
+        F.count_if(count > 0).alias("more_known"), F.sum(F.log10((count + 0.1) / float(base))).alias("more_base"),
+        F.sum(F.log10(F.col("up") * F.when(count > 0, count).otherwise(float(unknown)) + F.col("low"))).alias("more_score")))
+    whole_rows = scored.join(more, "row", "left").fillna(0, ["more_known", "more_base", "more_score"])
+    return whole_rows.select(
+        F.col("id").alias(id_col), "held_out", "n_tokens", F.expr("n_known + more_known").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), F.expr("base_score + more_base").alias("base_score"),
+        F.expr("score + more_score").alias("score"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,10 @@ from fretekit.llm.words import slices, sums
 
 BUCKETS = 1 << 13
 #: Labelled texts that the model is fitted on, over all languages.
-SAMPLE_ROWS = 6000
+SAMPLE_ROWS = 4000
+#: Text bytes handled at once; each takes some fifty bytes of arrays.
+SLICE_BYTES = 1 << 20
+TABLES: list[np.ndarray] = []
 
 
 @dataclass(frozen=True)
@@ -37,10 +39,11 @@ class LanguageModel:
     least_score: float
 
 
-@cache
 def _letters() -> np.ndarray:
-    """Whether each code point is a letter."""
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+    """Whether each code point is a letter; the table is made once in a task."""
+    if not TABLES:
+        TABLES.append(np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000))
+    return TABLES[0]
 
 
 def subwords(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +75,7 @@ def _sample(docs: DataFrame, text_col: str, lang_col: str, rows: int) -> tuple[l
     drawn = F.pmod("draw", F.lit(1 << 20)) / float(1 << 20)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             found, starts = subwords(part.column("text").to_pylist())
             each = [np.unique(found[a:b], return_counts=True) for a, b in zip(starts[:-1], starts[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -173,7 +176,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             language, score, rejected = predict(model, part.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(language, pa.string()), pa.array(score), pa.array(rejected)],
@@ -189,7 +192,7 @@ def drop_rejected(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     """Rows of ``docs`` whose language the model accepts, unchanged and without a shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text_col):
+        for part in slices(batches, text_col, SLICE_BYTES):
             yield part.filter(pa.array(~predict(model, part.column(text_col).to_pylist())[2]))
 
     return docs.mapInArrow(run, docs.schema)

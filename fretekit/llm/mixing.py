@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: A leaf's last pass is cut into so many pieces of its random order; only one of them is sorted.
 PIECES_BITS = 12
+#: Join keys per leaf.
+SPREAD = 64
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -88,7 +90,9 @@ def draw_mix(docs: DataFrame, levels: Mapping[str, Column | str], weights: Mappi
     plan = leaf_budgets(leaves, names, weights, epochs, budget).select(
         "leaf", F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int").alias("passes"),
         (F.col("budget") % F.col("tokens")).alias("rest")).where("passes > 0 or rest > 0")
-    joined = rows.join(plan, "leaf")
+    # rows of one leaf are spread over several keys, so that a large leaf is not one task
+    plan = plan.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    joined = rows.withColumn("part", F.pmod("draw", F.lit(SPREAD)).cast("int")).join(plan, ["leaf", "part"])
     whole = joined.where("passes > 0").select(
         "id", *names, "tokens", F.explode(F.sequence(F.lit(0), F.col("passes") - 1)).alias("epoch"))
 

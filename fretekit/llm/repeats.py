@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ from fretekit.llm.words import slices, text_bytes
 ANCHOR_SHARE = 0.5
 #: Suffixes handled at once, so that the arrays stay in the processor's cache.
 PIECE = 1 << 17
+TABLES: dict[int, tuple] = {}
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -38,13 +38,15 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-@cache
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A number for each byte, and the powers of the hash's factor and of its inverse."""
+    """A number for each byte, and the powers of the hash's factor and of its inverse; made once in a task."""
+    if count in TABLES:
+        return TABLES[count]
     numbers = _mix(_mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(FACTOR)))
     up, down = (np.full(count + 1, f, np.uint64) for f in (FACTOR, pow(FACTOR, -1, 2**64)))
     up[0] = down[0] = 1
-    return numbers, np.cumprod(up), np.cumprod(down)
+    TABLES[count] = numbers, np.cumprod(up), np.cumprod(down)
+    return TABLES[count]
 
 
 class Hashes:

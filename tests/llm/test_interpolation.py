@@ -4,12 +4,11 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fretekit.llm import interpolation
-from fretekit.llm.interpolation import _trigrams, learn_spelling, score_texts
+from fretekit.llm.interpolation import _pairs, learn_mixture, score_texts
 
 
 def tokens(text):
@@ -18,7 +17,7 @@ def tokens(text):
 
 
 @pytest.mark.parametrize("vocabulary", [300_000, 20])
-def test_base_equals_definition_and_score_follows_it_on_known_words(spark, monkeypatch, vocabulary):
+def test_base_equals_definition_and_mixture_fits_better(spark, monkeypatch, vocabulary):
     monkeypatch.setattr(interpolation, "VOCABULARY", vocabulary)
     rng = random.Random(4)
     sounds = ["Th", "er", "on", "an", "ré", "in"]
@@ -35,10 +34,8 @@ def test_base_equals_definition_and_score_follows_it_on_known_words(spark, monke
         want.append((i or 0, i is None or i % 10 == 0, len(own), sum(seen[t] > 0 for t in own), total, pytest.approx(base)))
     assert sorted((r.doc_id or 0, r.held_out, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in got) == sorted(want, key=lambda w: w[:3])
     assert all(-1e7 < r.score < 0 for r in got)
-    # known words cost about what their share of the training tokens says
-    for r in got:
-        if r.held_out and r.n_known == r.n_tokens:
-            assert abs(r.score - r.base_score) < 0.3 * r.n_tokens
+    held = [r for r in got if r.held_out and r.doc_id is not None and r.doc_id < 1000]
+    assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
 def test_without_training_texts(spark):
@@ -48,26 +45,31 @@ def test_without_training_texts(spark):
     assert score_texts(docs.limit(0), F.lit(1)).count() == 0
 
 
-def test_learned_weights_suit_unseen_spellings():
-    rng = random.Random(7)
-    sounds = ["th", "er", "on", "an", "ré", "in"]
-    words = [Counter("".join(rng.choices(sounds, k=rng.choice([1, 2, 5]))) for _ in range(n)) for n in (5000, 800, 800)]
-    every = sorted(set().union(*words))
-    codes, begins = _trigrams(pa.array(every))
-    found, at = np.unique(codes, return_inverse=True)
-    fit, aside = (np.bincount(at, np.repeat([w[x] for x in every], np.diff(begins)), len(found)) for w in words[:2])
+def test_scores_follow_counts_when_most_words_share_a_class(spark, monkeypatch):
+    monkeypatch.setattr(interpolation, "HEAD", 4)
+    monkeypatch.setattr(interpolation, "VOCABULARY", 3)
+    rows = [(k + 1, t) for k, t in enumerate(["a b a c", "a b b d e", "c a b", "b a f g", "a b a b", "d a"])]
+    words = ["b", "c", "g", "unseen"]
+    rows += [(100 + 10 * k, f"a {w}") for k, w in enumerate(words)] + [(200, "a unseen2"), (210, "A  B")]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 10).collect()}
+    assert got[100] > got[110] > got[120] and got[130] == got[200] and got[100] == got[210]
+
+
+def test_weights_follow_the_texts_set_aside():
+    rng = np.random.default_rng(1)
+    chance = rng.dirichlet(np.ones(6) * 0.3, 6)  # what follows depends on the word before
+    fit, aside, new = (np.stack([rng.multinomial(n, p) for p in chance]).astype(float) for n in (400, 60, 60))
 
     def held_out(model):
-        return model.log10(pa.array(list(words[2]))) @ np.array(list(words[2].values()))
+        own = model.pairs.sum(0) / model.pairs.sum()
+        mixed = model.weights[:, :1] * model.after() + model.weights[:, 1:2] * own + model.weights[:, 2:] / 6
+        assert mixed.sum(1) == pytest.approx(np.ones(6))
+        return (new * np.log(mixed)).sum()
 
-    assert held_out(learn_spelling(found, fit, aside)) > held_out(learn_spelling(found, fit, aside, rounds=0)) + 50
-    # chances of all continuations of a context add up to one
-    model = learn_spelling(found, fit, aside)
-    after = (ord("t") << 16 | ord("h") << 8) + np.arange(256)
-    assert (model.weights[model.bucket(after)].T * model.parts(after)).sum() == pytest.approx(1)
+    learned, even = (learn_mixture(fit, aside, np.ones(6), rounds=n) for n in (30, 0))
+    assert held_out(learned) > held_out(even) and (learned.weights[:, 0] > 0.8).all()
 
 
-def test_trigrams_stay_inside_words():
-    codes, begins = _trigrams(pa.array(["ab", "é", "x"]))
-    text = [bytes([c >> 16, c >> 8 & 255, c & 255]) for c in codes.tolist()]
-    assert text == [b"  a", b" ab", b"ab ", b"  \xc3", b" \xc3\xa9", b"\xc3\xa9 ", b"  x", b" x "] and begins.tolist() == [0, 3, 6, 8]
+def test_classes_before_words_stop_at_text_edges():
+    before, last = _pairs(np.array([3, 4, 5, 6]), np.array([0, 2, 2, 3, 4]))
+    assert before.tolist() == [0, 3, 0, 0] and last.tolist() == [4, 0, 5, 6]
