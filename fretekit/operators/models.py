@@ -106,12 +106,16 @@ def train_price_model(d: DataFrame, num_trees: int = 100, max_depth: int = 10):
     return model, scored, regression_metrics(scored)
 
 
-def predict_price(model: PipelineModel, d: DataFrame) -> DataFrame:
-    """Score every delivery: predicted tku, difference and percentage over the prediction."""
+# Delivery columns that the reports on predictions need.
+REPORT_COLUMNS = ("rota_municipio", "transportadora", "volume_ton", "distancia_km")
+
+
+def predict_price(model: PipelineModel, d: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score every delivery: predicted tku, difference and percentage over the prediction, and the ``keep`` columns."""
     s = model.transform(with_model_columns(d))
     diff = F.col("tku") - F.col("preco_previsto")
     return s.select("linha", "tku", "preco_previsto", diff.alias("diferenca"),
-                    F.try_divide(100 * diff, F.col("tku")).alias("percentual"))
+                    F.try_divide(100 * diff, F.col("tku")).alias("percentual"), *keep)
 
 
 def quote_freights(model: PipelineModel, records: DataFrame, limit_pct: float = 10.0) -> DataFrame:
@@ -224,27 +228,27 @@ def classification_report(scored: DataFrame, label: str = "transportadora_recome
     return per_class.unionByName(total)
 
 
-def predict_carrier(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict_carrier(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Recommended carrier (a class seen in training) and its probability for every delivery.
 
     The label index is left out, so deliveries without a carrier are scored too.
     """
     scoring = PipelineModel([stage for k, stage in enumerate(model.stages) if k != LABEL_STAGE])
     s = decode_carrier(model, scoring.transform(rows))
-    return s.select("linha", "transportadora_prevista", "confianca")
+    return s.select("linha", "transportadora_prevista", "confianca", *keep)
 
 
-def selection_by_carrier(pred: DataFrame, d: DataFrame) -> DataFrame:
-    j = pred.join(d.select("linha", "volume_ton", "tku"), "linha")
-    return j.groupBy("transportadora_prevista").agg(
+def selection_by_carrier(pred: DataFrame) -> DataFrame:
+    """Per recommended carrier: deliveries, mean confidence, volume and mean price."""
+    return pred.groupBy("transportadora_prevista").agg(
         F.count(F.lit(1)).alias("entregas"), F.avg("confianca").alias("confianca_media"),
         F.sum("volume_ton").alias("volume_total"), F.avg("tku").alias("tku_medio"))
 
 
-def selection_by_route(pred: DataFrame, d: DataFrame) -> DataFrame:
-    j = pred.join(d.select("linha", "rota_municipio", "volume_ton", "tku"), "linha")
+def selection_by_route(pred: DataFrame) -> DataFrame:
+    """Per municipal route: the recommendation for its first delivery, volume and mean price."""
     first = F.min_by(F.struct("transportadora_prevista", "confianca"), F.col("linha"))
-    g = j.groupBy("rota_municipio").agg(first.alias("_f"), F.sum("volume_ton").alias("volume_total"),
+    g = pred.groupBy("rota_municipio").agg(first.alias("_f"), F.sum("volume_ton").alias("volume_total"),
                                         F.avg("tku").alias("tku_medio"))
     return g.select("rota_municipio", F.col("_f.transportadora_prevista").alias("transportadora_prevista"),
                     F.col("_f.confianca").alias("confianca"), "volume_total", "tku_medio")
@@ -275,26 +279,28 @@ def ranked_all(df: DataFrame, order, name: str = "posicao") -> DataFrame:
     return j.select((F.col("_off") + low + 1).alias(name), *cols)
 
 
-def overprice_opportunities(pred: DataFrame, d: DataFrame, limit_pct: float = 10.0) -> DataFrame:
-    """Deliveries more than ``limit_pct`` % above the model's price, ranked by that percentage."""
-    j = pred.filter(F.col("percentual") > limit_pct).join(
-        d.select("linha", "rota_municipio", "transportadora"), "linha")
-    j = j.select("linha", "rota_municipio", "transportadora", "tku", "preco_previsto", "percentual")
+def overpriced(pred: DataFrame, limit_pct: float = 10.0) -> DataFrame:
+    """Deliveries more than ``limit_pct`` % above the model's price."""
+    return pred.filter(F.col("percentual") > limit_pct)
+
+
+def overprice_opportunities(over: DataFrame) -> DataFrame:
+    """Over-priced deliveries, ranked by percentage."""
+    j = over.select("linha", "rota_municipio", "transportadora", "tku", "preco_previsto", "percentual")
     return ranked_all(j, [F.desc("percentual"), F.asc("linha")])
 
 
-def prediction_savings(over: DataFrame, d: DataFrame) -> DataFrame:
-    j = over.select("linha", "tku", "preco_previsto").join(d.select("linha", "volume_ton", "distancia_km"), "linha")
-    return j.agg(F.count(F.lit(1)).alias("entregas"),
+def prediction_savings(over: DataFrame) -> DataFrame:
+    """What the over-priced deliveries would save at the predicted price."""
+    return over.agg(F.count(F.lit(1)).alias("entregas"),
                  F.coalesce(F.sum((F.col("tku") - F.col("preco_previsto")) * F.col("volume_ton")
                                   * F.col("distancia_km")), F.lit(0.0)).alias("economia_brl"),
                  F.sum("volume_ton").alias("volume_total"))
 
 
-def top_overpriced(over: DataFrame, d: DataFrame, n: int = 10) -> DataFrame:
-    j = over.select("linha", "percentual", "rota_municipio", "transportadora").join(
-        d.select("linha", "volume_ton"), "linha")
-    g = (j.groupingSets([["rota_municipio"], ["transportadora"]], "rota_municipio", "transportadora")
+def top_overpriced(over: DataFrame, n: int = 10) -> DataFrame:
+    """The routes and carriers with the highest mean over-price."""
+    g = (over.groupingSets([["rota_municipio"], ["transportadora"]], "rota_municipio", "transportadora")
          .agg(F.avg("percentual").alias("percentual_medio"), F.sum("volume_ton").alias("volume_total"),
               F.count(F.lit(1)).alias("entregas"), F.grouping_id().alias("_g")))
     g = g.select(F.when(F.col("_g") == 1, "rota").otherwise("transportadora").alias("dimensao"),
@@ -305,10 +311,9 @@ def top_overpriced(over: DataFrame, d: DataFrame, n: int = 10) -> DataFrame:
             .select("dimensao", "posicao", "valor", "percentual_medio", "volume_total", "entregas"))
 
 
-def top_savings_routes(over: DataFrame, d: DataFrame, n: int = 10) -> DataFrame:
-    j = over.select("linha", "tku", "preco_previsto", "rota_municipio", "transportadora").join(
-        d.select("linha", "volume_ton", "distancia_km"), "linha")
-    j = j.withColumn("economia", (F.col("tku") - F.col("preco_previsto")) * F.col("volume_ton") * F.col("distancia_km"))
+def top_savings_routes(over: DataFrame, n: int = 10) -> DataFrame:
+    """The routes that would save most, with the carrier that accounts for most of it."""
+    j = over.withColumn("economia", (F.col("tku") - F.col("preco_previsto")) * F.col("volume_ton") * F.col("distancia_km"))
     per_carrier = j.groupBy("rota_municipio", "transportadora").agg(
         F.sum("economia").alias("_e"), F.sum("volume_ton").alias("_v"))
     best = F.min_by("transportadora", F.struct((-F.col("_e")).alias("e"), F.col("transportadora").alias("t")))

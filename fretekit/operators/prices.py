@@ -2,8 +2,8 @@
 
 All of these are grouped aggregates: Spark aggregates partially on the map side,
 so a key holding a large share of the rows costs no more than any other key.
-Exact percentiles use Spark's ``percentile``/``median``, whose buffer grows with
-the number of distinct values in a group, not with its number of rows.
+Medians per group count values by range first, so no task holds a group's values;
+other exact percentiles use Spark's ``percentile`` over tables of routes, or once.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fretekit.functions.bands import UNKNOWN, band_continuous
+from fretekit.operators.joins import join_nulls
 
 
 def _count():
@@ -99,13 +100,46 @@ def month_label(date_col: str = "data_faturamento"):
     return F.date_format(F.col(date_col), "yyyy-MM")
 
 
+def group_medians(df: DataFrame, keys: list[str], value: str, name: str, width: float = 0.001) -> DataFrame:
+    """Exact median of ``value`` per group, in memory that does not grow with the rows.
+
+    Values are counted in ranges of ``width``.  Only the values of the ranges that hold a group's middle are
+    looked at one by one.
+    """
+    known = df.select(*keys, F.col(value).alias("_v"), F.floor(F.col(value) / width).alias("_faixa")).filter("_v is not null")
+
+    def placed(counted: DataFrame, order: str, first: str) -> DataFrame:
+        """``_antes``: values of the group before each row; ``first``: where counting starts."""
+        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return counted.withColumn("_antes", F.expr(first) + F.coalesce(F.sum("_n").over(w), F.lit(0)))
+
+    ranges = placed(known.groupBy(*keys, "_faixa").agg(F.count(F.lit(1)).alias("_n")), "_faixa", "0L")
+    ranges = ranges.withColumn("_todas", F.sum("_n").over(Window.partitionBy(*keys)))
+    holds_middle = "_antes <= floor(_todas / 2) and _antes + _n > floor((_todas - 1) / 2)"
+    middle = ranges.filter(holds_middle).groupBy(*keys).agg(
+        F.min("_faixa").alias("_de"), F.max("_faixa").alias("_ate"), F.min("_antes").alias("_inicio"), F.first("_todas").alias("_todas"))
+    # two neighbouring ranges at most, but for empty ones between them
+    near = join_nulls(known, middle, keys).filter("_faixa = _de or _faixa = _ate")
+    values = placed(near.groupBy(*keys, "_v", "_inicio", "_todas").agg(F.count(F.lit(1)).alias("_n")), "_v", "_inicio")
+    both = values.filter(holds_middle).groupBy(*keys).agg(((F.min("_v") + F.max("_v")) / 2).alias(name))
+    return both
+
+
 def monthly_microregion(dm: DataFrame) -> DataFrame:
     """Monthly statistics of preco_ref per micro-region, rounded half-up to 4 places."""
+    keys = ["microrregiao", "mes"]
+    medians = group_medians(dm.withColumn("mes", month_label()), keys, "preco_ref", "preco_mediana")
+    g = join_nulls(monthly_means(dm), medians.withColumn("preco_mediana", round_half_up(F.col("preco_mediana"), 4)), keys, "left")
+    return g.select(*keys, "preco_medio", "preco_mediana", "desvio", "entregas", "volume_total", "distancia_media")
+
+
+def monthly_means(dm: DataFrame) -> DataFrame:
+    """The monthly statistics that one aggregation gives, all but the median."""
     g = dm.groupBy("microrregiao", month_label().alias("mes")).agg(
-        F.avg("preco_ref").alias("preco_medio"), F.median("preco_ref").alias("preco_mediana"),
+        F.avg("preco_ref").alias("preco_medio"),
         F.stddev_samp("preco_ref").alias("desvio"), _count().alias("entregas"),
         F.sum("volume_ton").alias("volume_total"), F.avg("distancia_km").alias("distancia_media"))
-    for c in ("preco_medio", "preco_mediana", "desvio", "volume_total", "distancia_media"):
+    for c in ("preco_medio", "desvio", "volume_total", "distancia_media"):
         g = g.withColumn(c, round_half_up(F.col(c), 4))
     return g
 
@@ -121,11 +155,14 @@ def round_half_up(c, places: int):
 
 def microregion_summary(dm: DataFrame) -> DataFrame:
     """Whole-history statistics of preco_ref per micro-region."""
-    return dm.groupBy("microrregiao").agg(
+    g = dm.groupBy("microrregiao").agg(
         _count().alias("entregas"), F.min(month_label()).alias("primeiro_mes"),
         F.max(month_label()).alias("ultimo_mes"), F.avg("preco_ref").alias("preco_medio"),
-        F.median("preco_ref").alias("preco_mediana"), F.stddev_samp("preco_ref").alias("desvio"),
+        F.stddev_samp("preco_ref").alias("desvio"),
         F.sum("volume_ton").alias("volume_total"), F.avg("distancia_km").alias("distancia_media"))
+    g = join_nulls(g, group_medians(dm, ["microrregiao"], "preco_ref", "preco_mediana"), "microrregiao", "left")
+    return g.select("microrregiao", "entregas", "primeiro_mes", "ultimo_mes", "preco_medio", "preco_mediana", "desvio",
+                    "volume_total", "distancia_media")
 
 
 def route_cost_stats(d: DataFrame) -> DataFrame:

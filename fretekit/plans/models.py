@@ -1,7 +1,7 @@
 """Queries that train, save, load and apply the MLlib models.
 
 A fitted model is saved under the session's shared folder, keyed by the input
-folder, the export file's size and modification time, and the model settings;
+folder, the sizes and modification times of the export's files, and the model settings;
 later queries on the same input load it instead of training again.
 """
 
@@ -24,12 +24,15 @@ MODEL_VERSION = "2"
 
 
 def _fingerprint(spark: SparkSession, base: str, name: str) -> str:
+    """Changes with the sizes and times of the export's files."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(tables.table_path(base, tables.EXPORT))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(path)
-    key = f"{os.path.abspath(base)}|{status.getLen()}|{status.getModificationTime()}|{name}|{MODEL_VERSION}"
-    return hashlib.sha1(key.encode()).hexdigest()[:16]
+    files, listed = fs.listFiles(path, True), []
+    while files.hasNext():
+        file = files.next()
+        listed.append(f"{file.getPath()}|{file.getLen()}|{file.getModificationTime()}")
+    return hashlib.sha1("\n".join([name, MODEL_VERSION, *sorted(listed)]).encode()).hexdigest()[:16]
 
 
 def model_dir(spark: SparkSession, base: str, name: str) -> str:
@@ -89,22 +92,25 @@ def incoming_freight_quotes(spark: SparkSession, base: str) -> DataFrame:
     return MD.quote_freights(price_model(spark, base), api.bronze_records(tables.api_records(spark, base)))
 
 
+def _overpriced(spark: SparkSession, base: str) -> DataFrame:
+    """Deliveries well above their predicted price, with the columns that the reports need."""
+    return MD.overpriced(MD.predict_price(price_model(spark, base), tables.deliveries(spark, base), MD.REPORT_COLUMNS))
+
+
 def overprice_opportunities(spark: SparkSession, base: str) -> DataFrame:
-    d = tables.deliveries(spark, base)
-    return MD.overprice_opportunities(MD.predict_price(price_model(spark, base), d), d)
+    return MD.overprice_opportunities(_overpriced(spark, base))
 
 
 def prediction_savings(spark: SparkSession, base: str) -> DataFrame:
-    d = tables.deliveries(spark, base)
-    return MD.prediction_savings(overprice_opportunities(spark, base), d)
+    return MD.prediction_savings(_overpriced(spark, base))
 
 
 def top_overpriced_routes(spark: SparkSession, base: str) -> DataFrame:
-    return MD.top_overpriced(overprice_opportunities(spark, base), tables.deliveries(spark, base))
+    return MD.top_overpriced(_overpriced(spark, base))
 
 
 def top_savings_routes(spark: SparkSession, base: str) -> DataFrame:
-    return MD.top_savings_routes(overprice_opportunities(spark, base), tables.deliveries(spark, base))
+    return MD.top_savings_routes(_overpriced(spark, base))
 
 
 def _carrier_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -143,16 +149,17 @@ def train_carrier_model(spark: SparkSession, base: str) -> DataFrame:
                                                                      "suporte")
 
 
-def predict_carrier(spark: SparkSession, base: str) -> DataFrame:
-    return MD.predict_carrier(carrier_model(spark, base), _carrier_rows(spark, base))
+def predict_carrier(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Recommended carrier and confidence of every delivery, with the ``keep`` columns."""
+    return MD.predict_carrier(carrier_model(spark, base), _carrier_rows(spark, base), keep)
 
 
 def selection_by_carrier(spark: SparkSession, base: str) -> DataFrame:
-    return MD.selection_by_carrier(predict_carrier(spark, base), tables.deliveries(spark, base))
+    return MD.selection_by_carrier(predict_carrier(spark, base, ("volume_ton", "tku")))
 
 
 def selection_by_route(spark: SparkSession, base: str) -> DataFrame:
-    return MD.selection_by_route(predict_carrier(spark, base), tables.deliveries(spark, base))
+    return MD.selection_by_route(predict_carrier(spark, base, ("rota_municipio", "volume_ton", "tku")))
 
 
 def knn_price(spark: SparkSession, base: str) -> DataFrame:

@@ -96,8 +96,7 @@ def integrated_report(spark: SparkSession, base: str) -> DataFrame:
 
     d = tables.deliveries(spark, base)
     metrics = P.route_metrics(d)
-    pred = MD.predict_price(PM.price_model(spark, base), d).join(
-        d.select("linha", "rota_municipio", "volume_ton", "distancia_km"), "linha")
+    pred = MD.predict_price(PM.price_model(spark, base), d, MD.REPORT_COLUMNS)
     saving = F.when(F.col("percentual") > 10, (F.col("tku") - F.col("preco_previsto")) * F.col("volume_ton")
                     * F.col("distancia_km"))
     model_side = pred.groupBy("rota_municipio").agg(
@@ -106,7 +105,7 @@ def integrated_report(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(F.col("percentual") > 10).alias("entregas_acima_modelo"))
     best = C.best_carrier_per_route(d, C.carrier_scorecard(d)).select(
         "rota_municipio", F.col("transportadora").alias("transportadora_melhor_score"), "score_final")
-    chosen = MD.selection_by_route(PM.predict_carrier(spark, base), d).select(
+    chosen = PM.selection_by_route(spark, base).select(
         "rota_municipio", "transportadora_prevista", "confianca")
     out = metrics
     for side in (model_side, best, chosen):

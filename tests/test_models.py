@@ -54,14 +54,15 @@ def test_price_model_and_its_reports(spark, sample):
 def test_overprice_reports_on_given_predictions(spark):
     d = deliveries(spark, [{"rota_municipio": r, "transportadora": t, "volume_ton": v, "distancia_km": 10.0, "frete_brl": 10 * v * p}
                            for r, t, v, p in [("A", "x", 1.0, 2.0), ("A", "y", 3.0, 2.0), ("B", "x", 1.0, 4.0), ("B", "x", 1.0, 1.05)]])
-    pred = d.select("linha", "tku", F.lit(1.0).alias("preco_previsto"), (F.col("tku") - 1).alias("diferenca"), (100 * (F.col("tku") - 1) / F.col("tku")).alias("percentual"))
-    over = M.overprice_opportunities(pred, d)
-    assert [(r.posicao, r.linha) for r in over.orderBy("posicao").collect()] == [(1, 2), (2, 0), (3, 1)]
-    saved = M.prediction_savings(over, d).first()
+    pred = d.select("linha", "tku", F.lit(1.0).alias("preco_previsto"), (F.col("tku") - 1).alias("diferenca"), (100 * (F.col("tku") - 1) / F.col("tku")).alias("percentual"),
+                    *M.REPORT_COLUMNS)
+    over = M.overpriced(pred)
+    assert [(r.posicao, r.linha) for r in M.overprice_opportunities(over).orderBy("posicao").collect()] == [(1, 2), (2, 0), (3, 1)]
+    saved = M.prediction_savings(over).first()
     assert (saved.entregas, saved.economia_brl, saved.volume_total) == (3, pytest.approx(10 + 30 + 30), 5.0)
-    top = [(r.dimensao, r.posicao, r.valor, r.entregas) for r in M.top_overpriced(over, d).orderBy("dimensao", "posicao").collect()]
+    top = [(r.dimensao, r.posicao, r.valor, r.entregas) for r in M.top_overpriced(over).orderBy("dimensao", "posicao").collect()]
     assert top == [("rota", 1, "B", 1), ("rota", 2, "A", 2), ("transportadora", 1, "x", 2), ("transportadora", 2, "y", 1)]
-    best = [(r.posicao, r.rota_municipio, round(r.economia_total, 6), r.transportadora) for r in M.top_savings_routes(over, d).collect()]
+    best = [(r.posicao, r.rota_municipio, round(r.economia_total, 6), r.transportadora) for r in M.top_savings_routes(over).collect()]
     assert best == [(1, "A", 40.0, "y"), (2, "B", 30.0, "x")]
 
 
@@ -70,10 +71,10 @@ def test_every_delivery_gets_a_carrier(spark, sample):
     model, _, report = M.train_carrier_model(M.carrier_training_rows(rows), num_trees=5, max_depth=4)
     total = {r.classe: r for r in report.collect()}
     assert set(total) == {"T0", "T1", "T2", "TOTAL"} and total["TOTAL"].f1 > 0.9
-    pred = M.predict_carrier(model, rows).cache()
+    pred = M.predict_carrier(model, rows, ("rota_municipio", "volume_ton", "tku")).cache()
     assert pred.count() == 400 and pred.select("linha").distinct().count() == 400
     assert pred.where("transportadora_prevista not in ('T0', 'T1', 'T2') or confianca <= 0 or confianca > 1").count() == 0
-    by_carrier, by_route = M.selection_by_carrier(pred, sample), M.selection_by_route(pred, sample)
+    by_carrier, by_route = M.selection_by_carrier(pred), M.selection_by_route(pred)
     volume = sample.agg(F.sum("volume_ton")).first()[0]
     assert by_carrier.agg(F.sum("volume_total")).first()[0] == pytest.approx(volume)
     assert by_route.agg(F.sum("volume_total")).first()[0] == pytest.approx(volume)

@@ -96,3 +96,17 @@ def test_sites_are_merged_from_csv(spark, tmp_path):
     spark.createDataFrame([("1",)], "registro string").write.options(header=True).csv(str(tmp_path / "bad"))
     with pytest.raises(ValueError, match="export of bad: missing required columns: id_fatura"):
         read_site_exports(spark, {"bad": str(tmp_path / "bad")})
+
+
+def test_group_medians_equal_sorted_middle(spark):
+    import random
+    import statistics
+
+    from fretekit.operators.prices import group_medians
+
+    rng = random.Random(3)
+    rows = [(g, rng.choice([0.1, 0.25, rng.uniform(-2, 2)])) for g in ["a", "b", None] for _ in range(rng.randrange(50, 90))]
+    rows += [("one", 3.5), ("two", 1.0), ("two", 900.0), ("none", None), ("same", 2.0), ("same", 2.0), ("same", 2.0)]
+    got = {r.g: r.m for r in group_medians(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", "m").collect()}
+    want = {g: statistics.median([v for h, v in rows if h == g and v is not None]) for g, v in rows if v is not None}
+    assert got == pytest.approx(want)
