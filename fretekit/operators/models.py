@@ -194,14 +194,42 @@ def carrier_training_rows(rows: DataFrame) -> DataFrame:
 def train_carrier_model(rows: DataFrame, num_trees: int = 200, max_depth: int = 15):
     """Fit the balanced carrier forest; returns (model, scored split rows, per-class report)."""
     split = stratified_split(rows, "transportadora_recomendada")
-    train = split.filter(F.col("conjunto") == TRAIN)
-    train = train.join(F.broadcast(class_weights(train, "transportadora_recomendada")), "transportadora_recomendada")
-    model = carrier_pipeline(num_trees, max_depth).fit(train)
+    model = fit_carrier(split.filter(F.col("conjunto") == TRAIN), num_trees, max_depth)
     test = split.filter(F.col("conjunto") == TEST).withColumn("peso", F.lit(1.0))
     scored = decode_carrier(model, model.transform(test))
     return model, scored, classification_report(scored)
 
 
+def fit_carrier(train: DataFrame, num_trees: int, max_depth: int) -> PipelineModel:
+    """Carrier forest in which every carrier weighs the same; weights are one row per carrier."""
+    weights = class_weights(train, "transportadora_recomendada")
+    return carrier_pipeline(num_trees, max_depth).fit(train.join(F.broadcast(weights), "transportadora_recomendada"))
+
+
+def validate_carrier_model(rows: DataFrame, num_trees: int = 200, max_depth: int = 15, folds: int = 5) -> DataFrame:
+    """Accuracy of the carrier model on each fold of its training deliveries, by models that did not see the fold.
+
+    Folds take turns within each carrier.  With less than two rows or carriers, one model judges its own rows.
+    """
+    label = "transportadora_recomendada"
+    train = stratified_split(rows, label).filter(F.col("conjunto") == TRAIN)
+    size = train.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    k = min(folds, size, rows.select(label).distinct().count())
+    turn = F.pmod(F.col("_pos") + F.xxhash64(label), F.lit(max(k, 1))) + 1
+    train = positions_in_group(train, label, name="_pos").withColumn("dobra", turn.cast("int")).drop("_pos").persist()
+    try:
+        found = []
+        for fold in range(1, max(k, 1) + 1):
+            own = train.filter(F.col("dobra") == fold)
+            model = fit_carrier(train.filter(F.col("dobra") != fold) if k > 1 else train, num_trees, max_depth)
+            hit = F.avg((F.col(label) == F.col("transportadora_prevista")).cast("double"))
+            found.append((fold, *predict_carrier(model, own, (label,)).agg(F.count(F.lit(1)), hit).first()))
+    finally:
+        train.unpersist()
+    table = rows.sparkSession.createDataFrame(found, "dobra int, linhas bigint, acuracia double")
+    return attach_row(table, table.agg(F.avg("acuracia").alias("acuracia_media"), F.stddev_pop("acuracia").alias("acuracia_desvio")))
+
+
 def decode_carrier(model: PipelineModel, scored: DataFrame) -> DataFrame:
     labels = model.stages[LABEL_STAGE].labels
     back = IndexToString(inputCol="prediction", outputCol="transportadora_prevista", labels=labels)

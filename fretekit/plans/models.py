@@ -149,6 +149,10 @@ def train_carrier_model(spark: SparkSession, base: str) -> DataFrame:
                                                                      "suporte")
 
 
+def carrier_model_validation(spark: SparkSession, base: str) -> DataFrame:
+    return MD.validate_carrier_model(MD.carrier_training_rows(_carrier_rows(spark, base)))
+
+
 def predict_carrier(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Recommended carrier and confidence of every delivery, with the ``keep`` columns."""
     return MD.predict_carrier(carrier_model(spark, base), _carrier_rows(spark, base), keep)

@@ -81,6 +81,15 @@ def test_every_delivery_gets_a_carrier(spark, sample):
     assert by_carrier.agg(F.sum("entregas")).first()[0] == 400 and by_route.count() == 7
 
 
+def test_folds_of_the_carrier_model(spark, sample):
+    rows = M.carrier_training_rows(M.carrier_rows(sample, C.carrier_priority_label(sample, C.carrier_scorecard(sample))))
+    found = M.validate_carrier_model(rows, num_trees=3, max_depth=4).orderBy("dobra").collect()
+    size = M.stratified_split(rows, "transportadora_recomendada").where("conjunto = 'treino'").count()
+    assert [r.dobra for r in found] == [1, 2, 3] and sum(r.linhas for r in found) == size
+    mean = sum(r.acuracia for r in found) / 3
+    assert mean > 0.9 and all(r.acuracia_media == pytest.approx(mean) for r in found)
+
+
 def test_quotes_for_landed_freights(spark, sample):
     model = M.train_price_model(sample, num_trees=10, max_depth=6)[0]
     day = datetime.date(2024, 5, 5)
