@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fretekit.sources.sinks import shared_dir
+
 
 def components(edges: DataFrame) -> DataFrame:
     """Smallest node reachable from every node that has an edge: columns ``node``, ``root``.
@@ -14,6 +16,7 @@ def components(edges: DataFrame) -> DataFrame:
     around its smallest node; the number of rounds grows with the logarithm of the graph.
     Each round is checkpointed, so a lost executor repeats one round at most.
     """
+    shared_dir(edges.sparkSession)
     left, right = edges.columns
     edges = (edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
              .where("u <> v").distinct().checkpoint())

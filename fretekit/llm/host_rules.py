@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fretekit.llm.words import inside, slices, split_words, sums, text_bytes, window_codes, word_codes
+from fretekit.sources.sinks import shared_dir
 
 WINDOW = 8
 #: Join keys per host.
@@ -115,6 +116,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``kept``.  A missing or empty text has no words and fails.  Documents without a host are judged by themselves;
     repeated rows are returned repeatedly and count repeatedly; other columns are ignored.
     """
+    shared_dir(docs.sparkSession)
     measured = document_measures(docs, id_col, text_col, host_col).checkpoint()
     # documents of one host are spread over several keys, so that a large host is not one task
     verdicts = host_verdicts(measured, max_rate).select(

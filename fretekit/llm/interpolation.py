@@ -30,7 +30,7 @@ VOCABULARY = 300_000
 #: Classes of words: 0 is the edge of a text, the last one holds all words that have no class of their own.
 HEAD = 512
 #: Text bytes counted at once; words that repeat within them are sent on once.
-COUNT_BYTES = 4 << 20
+COUNT_BYTES = 2 << 20
 
 
 def _tokens(texts: pa.Array, vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fretekit.sources.sinks import shared_dir
+
 #: A leaf's last pass is cut into so many pieces of its random order; only one of them is sorted.
 PIECES_BITS = 12
 #: Join keys per leaf.
@@ -81,6 +83,7 @@ def draw_mix(docs: DataFrame, levels: Mapping[str, Column | str], weights: Mappi
     values form groups of their own.  Documents without words are never drawn.  Repeated rows are drawn or left
     out together.  A leaf's last pass ends before the document that would exceed its budget.
     """
+    shared_dir(docs.sparkSession)
     names = list(levels)
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("draw"),
                        F.regexp_count(F.col(text_col), F.lit(WORDS)).cast("long").alias("tokens"),

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from fretekit.llm.graph import components
 from fretekit.llm.words import slices
+from fretekit.sources.sinks import shared_dir
 
 SEGMENTS, SEGMENT_BITS = 16, 4
 #: Fingerprints of one key that are compared with each other in one piece.
@@ -147,6 +148,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     a row without an id takes part and gets its component's id, null if no member has one.
     Other columns are ignored.  An empty table gives an empty result.
     """
+    shared_dir(docs.sparkSession)
     marked = simhash(docs, id_col, text_col, shingle_words).checkpoint()
     prints = marked.groupBy("bits").agg(F.min(id_col).alias("least")).checkpoint()
     roots = components(fingerprint_links(prints.select("bits"), max_distance))
