@@ -44,9 +44,11 @@ def shared_dir(spark: SparkSession) -> str:
     as the checkpoint folder.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if conf:
+        if not jdir.isDefined():  # set on the session after the context had started
+            spark.sparkContext.setCheckpointDir(conf)
         return conf
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get()
     base = spark.conf.get("spark.sql.warehouse.dir")
