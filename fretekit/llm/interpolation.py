@@ -2,122 +2,151 @@
 
 A text is its lower-cased words and one end mark; words that training never saw count as one unknown word.
 The probability of a word mixes three estimates: after the word before it, on its own, and all words alike.
-For the first estimate, the ``HEAD`` most frequent words stand for themselves and all others form one class, in
-which words keep their shares; so the table of pairs has a fixed size however large the corpus is.  The weights of
-the mixture depend on how often the word before was seen.  Expectation-maximisation finds them on the counts of
+Every pair of neighbouring words has a count of its own, so the table of pairs grows with the corpus.  The weights
+of the mixture depend on how often the word before was seen.  Expectation-maximisation finds them on the counts of
 texts that the estimates were not made from; those texts also tell how common unknown words are.
 
-Word counts stay distributed.  Frequent words, up to ``VOCABULARY``, are sent to every task, so only the rare
-words of a text are looked up with a join.
+Counts of words and pairs stay distributed.  The most frequent ones, up to ``VOCABULARY`` and ``PAIRS``, are sent to
+every task, so only the rarer pairs of a text are looked up with a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fretekit.llm.words import slices, split_words, sums
+from fretekit.llm.words import slices, split_words, sums, word_codes
 from fretekit.sources.sinks import run_folder
 
 VOCABULARY = 300_000
-#: Classes of words: 0 is the edge of a text, the last one holds all words that have no class of their own.
-HEAD = 512
-#: Text bytes counted at once; words that repeat within them are sent on once.
+PAIRS = 250_000
+#: Text bytes counted at once; words and pairs that repeat within them are sent on once.
 COUNT_BYTES = 2 << 20
+#: Stands for the word after in rows that carry a text's own columns; no word has this number.
+NO_WORD = 1 << 62
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def _tokens(texts: pa.Array, vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words, the place of each in ``vocabulary`` (-1: none), and for all words their number and texts' starts."""
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words, and for all words their place among these and texts' starts."""
     words, starts = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
     encoded = words.dictionary_encode()
-    place = pc.fill_null(pc.index_in(encoded.dictionary, vocabulary), -1).to_numpy(zero_copy_only=False)
-    return encoded.dictionary, place, encoded.indices.to_numpy(zero_copy_only=False), starts
+    return encoded.dictionary, encoded.indices.to_numpy(zero_copy_only=False), starts
 
 
-def _pairs(classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class before each word, and the class of each text's last word (0 where there is none)."""
-    before = np.concatenate([[0], classes[:-1]]) if len(classes) else classes
-    before[starts[:-1][np.diff(starts) > 0]] = 0
-    last = np.zeros(len(starts) - 1, np.int64)
-    full = np.diff(starts) > 0
-    last[full] = classes[starts[1:][full] - 1]
-    return before, last
+def _rare_numbers(words: pa.Array) -> np.ndarray:
+    """Negative numbers that stand for words outside the vocabulary."""
+    return -(word_codes(words) >> np.uint64(2)).astype(np.int64) - 1
 
 
-@dataclass
-class Mixture:
-    """Counts of pairs of classes, and the weights of the three estimates after each class."""
+def _numbers(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Number of each word: its place in the vocabulary from 1, or a negative one; 0 is the edge of a text."""
+    place = pc.fill_null(pc.index_in(words, vocabulary), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.where(place >= 0, place + 1, _rare_numbers(words))
 
-    pairs: np.ndarray  # class before x class
-    weights: np.ndarray  # class before x (pair, word, any)
 
-    def after(self) -> np.ndarray:
-        """Share of each class after each class."""
-        return self.pairs / np.maximum(self.pairs.sum(1, keepdims=True), 1)
+def _pairs(numbers: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word and end mark (0) of all texts, and what is before it (0 at a text's start): before, after."""
+    after = np.zeros(len(numbers) + len(starts) - 1, np.int64)
+    after[np.arange(len(numbers)) + np.repeat(np.arange(len(starts) - 1), np.diff(starts))] = numbers
+    return np.concatenate([[0], after[:-1]]).astype(np.int64)[:len(after)], after
 
 
-def learn_mixture(fit: np.ndarray, aside: np.ndarray, types: np.ndarray, rounds: int = 30) -> Mixture:
-    """Estimate from the pair counts ``fit`` and weigh by ``aside``; then count both.
+def _pair_codes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return before.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + after.astype(np.uint64)
 
-    ``types`` is the number of different words in each class.
+
+def learn_weights(bucket: np.ndarray, parts: np.ndarray, counts: np.ndarray, rounds: int = 30) -> np.ndarray:
+    """Weights of the three estimates in each bucket that make the counted words most likely.
+
+    ``parts`` has the three estimates of each word (a row per estimate), ``bucket`` tells how often the word before was
+    seen.  Bucket 0 is for words before that were never seen: nothing is known to follow them.
     """
-    first = Mixture(fit, np.full((len(fit), 3), 1 / 3))
-    before, after = np.nonzero(aside)
-    own = fit.sum(0) / max(fit.sum(), 1)
-    parts = np.stack([first.after()[before, after], own[after], (types / max(types.sum(), 1))[after]])
-    bucket = np.log2(fit.sum(1) + 1).astype(int)
     weights = np.full((64, 3), 1 / 3)
     for _ in range(rounds):
-        mixed = weights[bucket[before]].T * parts
-        mixed *= aside[before, after] / np.maximum(mixed.sum(0), 1e-300)
+        mixed = weights[bucket].T * parts
+        mixed *= counts / np.maximum(mixed.sum(0), 1e-300)
         # one count for each estimate keeps buckets without data even
-        found = np.stack([np.bincount(bucket[before], part, 64) + 1 for part in mixed], axis=1)
+        found = np.stack([np.bincount(bucket, part, 64) + 1 for part in mixed], axis=1)
         weights = found / found.sum(1, keepdims=True)
-    return Mixture(fit + aside, weights[bucket])
+    weights[0, 0] = 0
+    return weights / weights.sum(1, keepdims=True)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text", COUNT_BYTES):
-        own, _, code, starts = _tokens(part.column("text"), pa.array([], pa.string()))
+        own, code, starts = _tokens(part.column("text"))
         fold = np.repeat(part.column("fold").to_numpy(), np.diff(starts))
         yield pa.RecordBatch.from_arrays(
             [own, *[pa.array(np.bincount(code[keep], minlength=len(own))) for keep in (fold != 1, fold == 1)]],
             ["word", "fit", "aside"])
 
 
-def _count_pairs(head: pa.Array):
-    """Task that counts pairs of neighbouring classes."""
+def _count_pairs(vocabulary: pa.Array) -> Task:
+    """Task that counts pairs of neighbouring words in the texts to fit, set aside and held out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((2, HEAD * HEAD), np.int64)
         for part in slices(batches, "text", COUNT_BYTES):
-            _, place, code, starts = _tokens(part.column("text"), head)
-            classes = np.where(place < 0, HEAD - 1, place + 1)[code]
-            before, last = _pairs(classes, starts)
-            fold = part.column("fold").to_numpy()
-            for k, keep in enumerate((fold != 1, fold == 1)):
-                inner = np.repeat(keep, np.diff(starts))
-                found[k] += np.bincount((before * HEAD + classes)[inner], minlength=HEAD * HEAD)
-                found[k] += np.bincount(last[keep] * HEAD, minlength=HEAD * HEAD)
-        full = np.flatnonzero(found.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(full), *[pa.array(f[full]) for f in found]], ["pair", "fit", "aside"])
+            own, code, starts = _tokens(part.column("text"))
+            before, after = _pairs(_numbers(own, vocabulary)[code], starts)
+            fold = np.repeat(part.column("fold").to_numpy(), np.diff(starts) + 1)
+            _, first, pair = np.unique(_pair_codes(before, after), return_index=True, return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(before[first]), pa.array(after[first]),
+                 *[pa.array(np.bincount(pair[keep], minlength=len(first))) for keep in ((fold != 0) & (fold != 1), fold == 1, fold == 0)]],
+                ["before", "after", "fit", "aside", "held"])
 
     return run
 
 
-def _frequent(words: DataFrame) -> pd.DataFrame:
-    """The most frequent words, ``VOCABULARY`` at most: all words above some count, most frequent first."""
-    sizes = words.where("count > 0").groupBy("count").agg(F.count("*").alias("n")).toPandas().sort_values("count", ascending=False)
-    fits = sizes[sizes["n"].cumsum() <= VOCABULARY]
-    least = int(fits["count"].min()) if len(fits) else 1 << 62
-    return words.where(F.col("count") >= least).select("word", "count").toPandas().sort_values(["count", "word"], ascending=[False, True])
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(_rare_numbers(batch.column("word"))), batch.column("fit"), batch.column("count")], ["key", "fit", "count"])
+
+
+def _least_count(rows: DataFrame, column: str, most: int) -> int:
+    """The lowest count that ``most`` rows at most reach."""
+    sizes = rows.where(F.col(column) > 0).groupBy(column).agg(F.count("*").alias("n")).toPandas().sort_values(column, ascending=False)
+    fits = sizes[sizes["n"].cumsum() <= most]
+    return int(fits[column].min()) if len(fits) else 1 << 62
+
+
+def _with_word_counts(pairs: DataFrame, rare: DataFrame, fit: np.ndarray, count: np.ndarray) -> DataFrame:
+    """Add how often both words of each pair were seen: ``before_fit``, ``before_count``, ``after_fit``, ``after_count``.
+
+    ``fit`` and ``count`` have the counts of frequent words by number, ``rare`` those of all others.
+    """
+    added = [f"{side}_{kind}" for side in ("before", "after") for kind in ("fit", "count")]
+    frequent = (F.col("before") >= 0) & (F.col("after") >= 0)
+    looked_up = pairs.where(~frequent)
+    for side, other in (("before", "after"), ("after", "before")):
+        # where this side's word is frequent, the other one is rare and spreads the rows
+        looked_up = looked_up.withColumn("key", F.when(F.col(side) < 0, F.col(side)).otherwise(F.col(other))).join(
+            rare.select("key", F.col("fit").alias(f"{side}_fit"), F.col("count").alias(f"{side}_count")), "key", "left").drop("key")
+    every = pairs.where(frequent).select("*", *[F.lit(None).cast("long").alias(c) for c in added]).unionByName(looked_up)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in added:
+                number = batch.column(name.split("_")[0]).to_numpy()
+                own = pc.fill_null(batch.column(name), 0).to_numpy(zero_copy_only=False)
+                table = fit if name.endswith("fit") else count
+                batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(
+                    np.where(number >= 0, table[np.maximum(number, 0)], own)))
+            yield batch
+
+    return every.mapInArrow(fill, every.schema)
+
+
+def _bucket(count: Column) -> Column:
+    return F.floor(F.log2(count + 1)).cast("int")
 
 
 def score_texts(docs: DataFrame, fold, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -130,69 +159,95 @@ def score_texts(docs: DataFrame, fold, id_col: str = "doc_id", text_col: str = "
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "language-model")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(fold, F.lit(0)).cast("int").alias("fold"))
-    training = rows.where("fold <> 0").select("text", "fold")
-    (training.mapInArrow(_count_words, "word string, fit long, aside long")
+    (rows.where("fold <> 0").select("text", "fold").mapInArrow(_count_words, "word string, fit long, aside long")
      .groupBy("word").agg(F.sum("fit").alias("fit"), F.sum("aside").alias("aside")).write.parquet(f"{folder}/words"))
     words = spark.read.parquet(f"{folder}/words").withColumn("count", F.col("fit") + F.col("aside"))
     size = words.agg(*[F.coalesce(x, F.lit(0)).alias(n) for n, x in {
         "all": F.sum("count"), "aside": F.sum("aside"), "new": F.sum(F.when(F.col("fit") == 0, F.col("aside"))),
         "types": F.count("*")}.items()]).first()
-    known = _frequent(words)
-    vocabulary, known_count = pa.array(known["word"], pa.string()), known["count"].to_numpy(np.int64)
-
-    head = vocabulary.slice(0, HEAD - 2)
-    found = training.mapInArrow(_count_pairs(head), "pair long, fit long, aside long").groupBy("pair").agg(
-        F.sum("fit").alias("fit"), F.sum("aside").alias("aside")).toPandas()
-    fit, aside = (np.bincount(found["pair"].to_numpy(np.int64), found[c].to_numpy(np.float64), HEAD * HEAD).reshape(HEAD, HEAD)
-                  for c in ("fit", "aside"))
-    types = np.concatenate([np.ones(len(head) + 1), np.zeros(HEAD - 1 - len(head))])
-    types[-1] = size.types + 1 - len(head)  # with the unknown word
-    mixture = learn_mixture(fit, aside, types)
-
-    ends = int(fit[:, 0].sum() + aside[:, 0].sum())
-    tokens, distinct = int(size["all"]) + ends, size.types + (ends > 0)
+    texts = rows.agg(F.count_if(~F.col("fold").isin(0, 1)).alias("fit"), F.count_if(F.col("fold") == 1).alias("aside")).first()
+    ends = texts.fit + texts.aside
+    least = _least_count(words, "count", VOCABULARY)
+    known = words.where(F.col("count") >= least).select("word", "fit", "count").toPandas().sort_values(["count", "word"], ascending=[False, True])
+    vocabulary = pa.array(known["word"], pa.string())
+    counts = [np.concatenate([[end], known[c].to_numpy(np.int64)]).astype(np.int64) for c, end in (("fit", texts.fit), ("count", ends))]
+    rare = words.where(F.col("count") < least).mapInArrow(_number_words, "key long, fit long, count long")
+
+    (rows.select("text", "fold").mapInArrow(_count_pairs(vocabulary), "before long, after long, fit long, aside long, held long")
+     .groupBy("before", "after").agg(*[F.sum(c).alias(c) for c in ("fit", "aside", "held")]).write.parquet(f"{folder}/pairs"))
+    pairs = spark.read.parquet(f"{folder}/pairs").withColumns({"count": F.expr("fit + aside"), "seen": F.expr("fit + aside + held")})
+
     # the unknown word is as common as new words were in the texts set aside
-    unknown = max(0.5, size["all"] * (size.new + 0.5) / (size.aside + 1))
-    whole, base = tokens + unknown, tokens + 0.1 * (distinct + 1)
-    rest = mixture.pairs[:, -1].sum() + unknown
-    # probability after class b: of a word of class k with count c, slope[b, k] * c + floor[b]
-    share = np.concatenate([[max(ends, 1)], np.maximum(known_count[:len(head)], 1), np.ones(HEAD - 1 - len(head))])
-    share[-1] = rest
-    slope = mixture.weights[:, :1] * mixture.after() / share + mixture.weights[:, 1:2] / whole
-    floor = mixture.weights[:, 2] / (distinct + 1)
+    new = (size.new + 0.5) / (size.aside + 1)
+    outcomes = float(size.types + 2)  # with the end mark and the unknown word
+
+    def estimates(pair: Column, before: Column, after: Column, tokens: int) -> tuple[Column, Column]:
+        """Probability of a word after the one before it, and on its own."""
+        unknown = max(0.5, tokens * new)
+        own = F.when((after > 0) | (F.col("after") == 0), after).otherwise(F.lit(unknown))
+        return pair / F.greatest(before, F.lit(1)), own / F.lit(tokens + unknown)
+
+    after_pair, alone = estimates(F.col("fit"), F.col("before_fit"), F.col("after_fit"), int(size["all"] - size.aside) + texts.fit)
+    # words with nearly the same estimates are weighed together, by their mean
+    steps = [F.round(4 * F.log2(x + 1e-15)).alias(n) for n, x in (("step", after_pair), ("own_step", alone))]
+    cells = (_with_word_counts(pairs.where("aside > 0"), rare, *counts)
+             .groupBy(_bucket(F.col("before_fit")).alias("bucket"), *steps)
+             .agg(F.sum("aside").alias("n"), F.sum(F.col("aside") * after_pair).alias("after_pair"), F.sum(F.col("aside") * alone).alias("alone"))
+             .toPandas())
+    n = cells["n"].to_numpy(np.float64)
+    weights = learn_weights(cells["bucket"].to_numpy(np.int64), np.stack(
+        [cells["after_pair"].to_numpy(np.float64) / n, cells["alone"].to_numpy(np.float64) / n, np.full(len(n), 1 / outcomes)]), n)
+
+    tokens = int(size["all"]) + ends
+    base = tokens + 0.1 * (size.types + (ends > 0) + 1)
+    by_pair, alone = estimates(F.col("count"), F.col("before_count"), F.col("after_count"), tokens)
+    pair_weight, own_weight, any_weight = (
+        F.element_at(F.array(*[F.lit(float(w)) for w in column]), _bucket(F.col("before_count")) + 1) for column in weights.T)
+    measures = {"n_known": (F.col("after_count") > 0).cast("long"), "base_score": F.log10((F.col("after_count") + 0.1) / float(base)),
+                "score": F.log10(pair_weight * by_pair + own_weight * alone + any_weight / outcomes)}
+    least = _least_count(pairs, "seen", PAIRS)
+    common = _with_word_counts(pairs.where(F.col("seen") >= least), rare, *counts).select(
+        "before", "after", *[x.alias(c) for c, x in measures.items()]).toPandas()
+    codes = _pair_codes(common["before"].to_numpy(np.int64), common["after"].to_numpy(np.int64))
+    order = np.argsort(codes)
+    # one more entry, for pairs that are not among the frequent ones
+    codes = np.append(codes[order], np.uint64(0))
+    values = {c: np.append(common[c].to_numpy()[order], 0) for c in measures}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33
         for part in slices(batches, "text", COUNT_BYTES):
-            own, place, code, starts = _tokens(part.column("text"), vocabulary)
-            frequent = place >= 0
-            count = np.where(frequent, known_count[place] if len(known_count) else 0, 0)
-            classes = np.where(frequent & (place < len(head)), place + 1, HEAD - 1)[code]
-            before, last = _pairs(classes, starts)
-            up, low = slope[before, classes], floor[before]
-            here = frequent[code]
-            mixed = np.where(here, np.log10(up * count[code] + low), 0)
-            plain = np.where(frequent, np.log10((count + 0.1) / base), 0)
-            text, left = np.repeat(np.arange(part.num_rows), np.diff(starts)), np.flatnonzero(~here)
-            offsets = np.searchsorted(text[left], np.arange(part.num_rows + 1)).astype(np.int32)
-            rare = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(
-                [own.take(pa.array(code[left])), pa.array(up[left]), pa.array(low[left])], ["word", "up", "low"]))
+            own, code, starts = _tokens(part.column("text"))
+            before, after = _pairs(_numbers(own, vocabulary)[code], starts)
+            pair = _pair_codes(before, after)
+            place = np.searchsorted(codes[:-1], pair)
+            found = (codes[place] == pair) & (place < len(codes) - 1)
+            place[~found] = len(codes) - 1
+            starts = starts + np.arange(len(starts))
+            text = np.repeat(np.arange(part.num_rows), np.diff(starts))[~found]
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(part.column("fold").to_numpy() == 0), pa.array(np.diff(starts) + 1),
-                 pa.array(sums(here, starts) + int(ends > 0)), pa.array(sums(plain[code], starts) + np.log10((ends + 0.1) / base)),
-                 pa.array(sums(mixed, starts) + np.log10(slope[last, 0] * ends + floor[last])), rare],
-                ["id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
+                [pa.array(row + text), pa.array(before[~found]), pa.array(after[~found]), pa.nulls(len(text), pa.struct(own_fields(part)))],
+                ["row", "before", "after", "own"])
+            numbers = row + np.arange(part.num_rows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(numbers), pa.array(numbers), pa.array(np.full(part.num_rows, NO_WORD)), pa.StructArray.from_arrays(
+                    [part.column("id"), pa.array(part.column("fold").to_numpy() == 0), pa.array(np.diff(starts)),
+                     *[pa.array(sums(v[place], starts)) for v in values.values()]], fields=own_fields(part))],
+                ["row", "before", "after", "own"])
+            row += part.num_rows
+
+    def own_fields(part: pa.RecordBatch) -> list[pa.Field]:
+        return [pa.field("id", part.schema.field("id").type), pa.field("held_out", pa.bool_()), pa.field("n_tokens", pa.int64()),
+                pa.field("n_known", pa.int64()), pa.field("base_score", pa.float64()), pa.field("score", pa.float64())]
 
     kind = rows.schema["id"].dataType.simpleString()
-    (rows.mapInArrow(score, f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
-                            "rare array<struct<word:string,up:double,low:double>>")
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/scores"))
-    scored = spark.read.parquet(f"{folder}/scores")
-    count = F.coalesce("count", F.lit(0))
-    more = (scored.select("row", F.inline("rare")).join(words.select("word", "count"), "word", "left").groupBy("row").agg(
-        F.count_if(count > 0).alias("more_known"), F.sum(F.log10((count + 0.1) / float(base))).alias("more_base"),
-        F.sum(F.log10(F.col("up") * F.when(count > 0, count).otherwise(float(unknown)) + F.col("low"))).alias("more_score")))
-    whole_rows = scored.join(more, "row", "left").fillna(0, ["more_known", "more_base", "more_score"])
-    return whole_rows.select(
-        F.col("id").alias(id_col), "held_out", "n_tokens", F.expr("n_known + more_known").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), F.expr("base_score + more_base").alias("base_score"),
-        F.expr("score + more_score").alias("score"))
+    parts = rows.mapInArrow(score, "row long, before long, after long, own struct<"
+                            f"id:{kind},held_out:boolean,n_tokens:long,n_known:long,base_score:double,score:double>")
+    others = _with_word_counts(pairs.where(F.col("seen") < least), rare, *counts).select(
+        "before", "after", "count", "before_count", "after_count")
+    whole = parts.join(others, ["before", "after"], "left").select("row", "own", F.col("after"), *[
+        x.alias(c) for c, x in measures.items()]).groupBy("row").agg(
+        F.first("own", ignorenulls=True).alias("own"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in measures])
+    return whole.select(
+        F.col("own.id").alias(id_col), "own.held_out", "own.n_tokens", (F.col("own.n_known") + F.col("n_known")).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), *[(F.col(f"own.{c}") + F.col(c)).alias(c) for c in ("base_score", "score")])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fretekit.llm import interpolation
-from fretekit.llm.interpolation import _pairs, learn_mixture, score_texts
+from fretekit.llm.interpolation import _pairs, learn_weights, score_texts
 
 
 def tokens(text):
@@ -45,8 +45,8 @@ def test_without_training_texts(spark):
     assert score_texts(docs.limit(0), F.lit(1)).count() == 0
 
 
-def test_scores_follow_counts_when_most_words_share_a_class(spark, monkeypatch):
-    monkeypatch.setattr(interpolation, "HEAD", 4)
+def test_scores_follow_counts_when_most_words_and_pairs_are_looked_up(spark, monkeypatch):
+    monkeypatch.setattr(interpolation, "PAIRS", 4)
     monkeypatch.setattr(interpolation, "VOCABULARY", 3)
     rows = [(k + 1, t) for k, t in enumerate(["a b a c", "a b b d e", "c a b", "b a f g", "a b a b", "d a"])]
     words = ["b", "c", "g", "unseen"]
@@ -59,17 +59,31 @@ def test_weights_follow_the_texts_set_aside():
     rng = np.random.default_rng(1)
     chance = rng.dirichlet(np.ones(6) * 0.3, 6)  # what follows depends on the word before
     fit, aside, new = (np.stack([rng.multinomial(n, p) for p in chance]).astype(float) for n in (400, 60, 60))
+    before, after = np.nonzero(aside)
+    bucket = np.log2(fit.sum(1) + 1).astype(int)
+    follows, own = fit / fit.sum(1, keepdims=True), fit.sum(0) / fit.sum()
 
-    def held_out(model):
-        own = model.pairs.sum(0) / model.pairs.sum()
-        mixed = model.weights[:, :1] * model.after() + model.weights[:, 1:2] * own + model.weights[:, 2:] / 6
+    def held_out(weights):
+        mixed = weights[bucket, :1] * follows + weights[bucket, 1:2] * own + weights[bucket, 2:] / 6
         assert mixed.sum(1) == pytest.approx(np.ones(6))
         return (new * np.log(mixed)).sum()
 
-    learned, even = (learn_mixture(fit, aside, np.ones(6), rounds=n) for n in (30, 0))
-    assert held_out(learned) > held_out(even) and (learned.weights[:, 0] > 0.8).all()
+    parts = np.stack([follows[before, after], own[after], np.full(len(after), 1 / 6)])
+    learned, even = (learn_weights(bucket[before], parts, aside[before, after], rounds=n) for n in (30, 0))
+    assert held_out(learned) > held_out(even) and (learned[bucket, 0] > 0.8).all()
 
 
-def test_classes_before_words_stop_at_text_edges():
-    before, last = _pairs(np.array([3, 4, 5, 6]), np.array([0, 2, 2, 3, 4]))
-    assert before.tolist() == [0, 3, 0, 0] and last.tolist() == [4, 0, 5, 6]
+def test_pairs_stop_at_text_edges():
+    before, after = _pairs(np.array([3, 4, 5, 6]), np.array([0, 2, 2, 3, 4]))
+    assert before.tolist() == [0, 3, 4, 0, 0, 5, 0, 6] and after.tolist() == [3, 4, 0, 0, 5, 0, 6, 0]
+
+
+@pytest.mark.parametrize("frequent", [1_000_000, 100])
+def test_rare_words_have_pairs_of_their_own(spark, monkeypatch, frequent):
+    monkeypatch.setattr(interpolation, "PAIRS", frequent)
+    monkeypatch.setattr(interpolation, "VOCABULARY", frequent)
+    # 1500 words, all equally common; each is followed by one partner only
+    rows = [(10 * k + fold, f"left{k} right{k}") for k in range(1500) for fold in (1, 2, 3)]
+    rows += [(10 * k, f"left{k} right{k}") for k in range(0, 1500, 100)] + [(10 * k, f"left{k} right{k + 1}") for k in range(50, 1500, 100)]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 10).collect()}
+    assert min(got[10 * k] for k in range(0, 1500, 100)) > max(got[10 * k] for k in range(50, 1500, 100)) + 2
