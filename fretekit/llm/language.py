@@ -6,6 +6,10 @@ linear layer turns that mean into one score per language.  Embeddings and layer
 together by stochastic gradient descent on a bounded sample of labelled texts.  A fifth of the
 sample is set aside to calibrate: a temperature turns scores into probabilities, and the
 rejection limit is the lowest one that keeps the accepted predictions as precise as asked.
+
+A text in a language that was not learned can still have a high probability, as it shares that among the learned ones
+only.  So a text must also be familiar: its subwords must be about as common in the predicted language as
+those of the texts set aside.
 """
 
 from __future__ import annotations
@@ -25,18 +29,22 @@ BUCKETS = 1 << 13
 SAMPLE_ROWS = 4000
 #: Text bytes handled at once; each takes some fifty bytes of arrays.
 SLICE_BYTES = 1 << 20
+#: Share of rightly recognised texts that each of the two limits may reject.
+LOST = 0.005
 TABLES: list[np.ndarray] = []
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Learned languages, the score that each bucket adds, and the calibration."""
+    """Learned languages, the score that each bucket adds, the calibration, and how common buckets are."""
 
     languages: list[str]
     weights: np.ndarray  # bucket x language
     bias: np.ndarray
     temperature: float
     least_score: float
+    familiar: np.ndarray  # bucket x language, log share
+    least_familiar: np.ndarray  # of each language
 
 
 def _letters() -> np.ndarray:
@@ -128,7 +136,15 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sampl
     aside = aside if len(aside) else order
     scores = np.concatenate([_dense([rows[k] for k in part]) @ weights + bias
                              for part in np.array_split(aside, len(aside) // 256 + 1)]) if len(aside) else np.zeros((0, 1))
-    return LanguageModel(languages, weights, bias, *_calibrate(scores, label[aside], precision))
+    familiar = np.full((BUCKETS, len(languages)), 0.1 / BUCKETS)
+    for k in fit if len(fit) else order:
+        bucket, n = rows[k]
+        familiar[bucket, label[k]] += n / n.sum() / max(1, (label[fit] == label[k]).sum())
+    familiar = np.log(familiar).astype(np.float32)
+    right = aside[scores.argmax(1) == label[aside]] if len(aside) else aside
+    common = np.array([np.average(familiar[rows[k][0], label[k]], weights=rows[k][1]) for k in right])
+    least = np.array([np.quantile(own, LOST) if len(own := common[label[right] == k]) else -np.inf for k in range(len(languages))])
+    return LanguageModel(languages, weights, bias, *_calibrate(scores, label[aside], precision), familiar, least)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -139,7 +155,10 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(scores: np.ndarray, label: np.ndarray, precision: float) -> tuple[float, float]:
-    """Temperature of least log loss, and the lowest score limit that accepts precisely enough."""
+    """Temperature of least log loss, and the lowest score limit that accepts precisely enough.
+
+    The limit is never below what nearly all rightly recognised texts reach.
+    """
     if not len(label):
         return 1.0, 0.0
     steps = np.geomspace(0.2, 10, 40)
@@ -148,10 +167,11 @@ def _calibrate(scores: np.ndarray, label: np.ndarray, precision: float) -> tuple
     chance = _softmax(scores / temperature)
     order = np.argsort(-chance.max(1), kind="stable")
     right = (chance.argmax(1) == label)[order]
+    usual = float(np.quantile(chance.max(1)[order][right], LOST)) if right.any() else 1.0
     good = np.flatnonzero(np.cumsum(right) >= precision * np.arange(1, len(right) + 1))
     if len(good) and good[-1] == len(right) - 1:
-        return temperature, 0.0  # precise enough without rejecting anything
-    return temperature, float(chance.max(1)[order[good[-1]]]) if len(good) else 1.0
+        return temperature, usual  # precise enough without rejecting anything
+    return temperature, max(usual, float(chance.max(1)[order[good[-1]]])) if len(good) else 1.0
 
 
 def predict(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,7 +185,10 @@ def predict(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray,
     best = chance.argmax(1)
     score = np.where(n > 0, np.clip(chance[np.arange(len(best)), best], 0, 1), 0.0)
     language = np.where(n > 0, np.array(model.languages, object)[best], "und")
-    return language, score, (n == 0) | (score < model.least_score)
+    common = sums(model.familiar[found, np.repeat(best, n)], starts) / np.maximum(n, 1)
+    # float sums differ in their last digits
+    strange = (score < model.least_score - 1e-6) | (common < model.least_familiar[best] - 1e-4)
+    return language, score, (n == 0) | strange
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

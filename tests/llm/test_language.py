@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from fretekit.llm.language import drop_rejected, identify, subwords, train
+from fretekit.llm.language import drop_rejected, identify, predict, subwords, train
 
 # syllables of three languages made up for the test
 SOUNDS = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["str", "enk", "ig", "oss"], "cc": ["çé", "eau", "ñi", "lo"]}
@@ -49,3 +49,16 @@ def test_subwords_do_not_depend_on_neighbouring_texts():
     for k, text in enumerate(texts):
         alone, ends = subwords([text])
         assert (found[starts[k]:starts[k + 1]] == alone).all() and len(alone) == ends[1]
+
+
+def test_languages_left_out_of_training_and_noise_are_rejected(spark):
+    rng = random.Random(5)
+    rows = made_up_texts(rng, 900)
+    for left_out in sorted(SOUNDS):
+        known = [r for r in rows if r[2] != left_out]
+        model = train(spark.createDataFrame(known[:400], "doc_id long, text string, lang string"))
+        assert model.least_score > 0
+        noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=200)) for _ in range(100)]  # made up for the test
+        assert np.mean(predict(model, [t for _, t, lang in rows if lang == left_out])[2]) > 0.95
+        assert np.mean(predict(model, noise)[2]) > 0.95
+        assert np.mean(predict(model, [t for _, t, _ in known[400:]])[2]) < 0.05
