@@ -8,6 +8,8 @@ when the weighted similarity of their word shingles (weights are repetitions) re
 
 A window can only reach the threshold if it shares a shingle with an item, so windows elsewhere in
 the document are not fingerprinted.
+
+A document with fewer words than an item is compared with it as a whole, without fingerprints.
 """
 
 from __future__ import annotations
@@ -103,6 +105,12 @@ class Benchmark:
                         blocks[b] |= near[row[b]].astype(np.uint64) << np.uint64(bit)
                 self.lengths.append(_Length(n, group, prints, [Counter(g.tolist()) for g in grams], blocks))
         self.seeds = {width: np.unique(np.concatenate(grams)) for width, grams in seeds.items()}
+        self.shingles = {item: own for length in self.lengths for item, own in zip(length.items, length.shingles)}
+        # every shingle of the items of several shingles, and the item that holds it
+        longer = [(np.fromiter(own, np.uint64, len(own)), np.full(len(own), item)) for item, own in self.shingles.items() if own.total() > 1]
+        grams, holders = (np.concatenate(x) for x in zip(*longer)) if longer else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        order = np.argsort(grams, kind="stable")
+        self.grams, self.holders = grams[order], holders[order]
 
     def search(self, texts: pa.Array) -> list[tuple[int, object, int, int, float]]:
         """Best match of each item in each text: text position, item id, first word, words, similarity."""
@@ -118,6 +126,8 @@ class Benchmark:
             hits = hits[np.isin(hits, inside(starts, width))] if len(hits) else hits
             if not len(hits):
                 continue
+            if width == SHINGLE_WORDS:
+                self._short_texts(starts, grams, hits, best)
             counts = running_counts(codes) if counts is None else counts
             for length in self.lengths:
                 if min(SHINGLE_WORDS, length.words) == width:
@@ -125,6 +135,23 @@ class Benchmark:
         return [(text, self.ids[item], at - int(starts[text]), words, score)
                 for (text, item), (score, at, words) in best.items()]
 
+    def _short_texts(self, starts, grams, hits, best) -> None:
+        """Compare texts as a whole with the items that have more words."""
+        size = np.diff(starts)
+        shared = np.bincount(np.searchsorted(starts, hits, "right") - 1, minlength=len(size))
+        enough = (shared > 0) & (shared >= self.similarity * (size - SHINGLE_WORDS + 1)) & (size < self.lengths[-1].words)
+        for text in np.flatnonzero(enough).tolist():
+            own = Counter(grams[starts[text]:starts[text + 1] - SHINGLE_WORDS + 1].tolist())
+            total, kinds = own.total(), np.fromiter(own, np.uint64, len(own))
+            low, high = np.searchsorted(self.grams, kinds), np.searchsorted(self.grams, kinds, "right")
+            for item in np.unique(np.concatenate([self.holders[a:b] for a, b in zip(low, high)])).tolist():
+                wanted = self.shingles[item]
+                if total < wanted.total() and total >= self.similarity * wanted.total():
+                    common = (own & wanted).total()
+                    score = common / (total + wanted.total() - common)
+                    if score >= self.similarity:
+                        best[text, item] = score, int(starts[text]), int(size[text])
+
     def _windows(self, counts, starts, grams, hits, length, width, best) -> None:
         n = length.words
         text = np.searchsorted(starts, hits, "right") - 1
@@ -168,7 +195,7 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     """One row per document and benchmark item whose text it contains.
 
     Returns ``id_col``, ``item_id``, ``first_word`` and ``n_words`` (the best window, the earliest of
-    equals) and ``similarity``.  Texts without words match nothing, items without words are ignored,
+    equals; the whole text where it has fewer words than the item) and ``similarity``.  Texts without words match nothing, items without words are ignored,
     repeated rows are reported repeatedly, ids may be missing, other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -6,7 +6,7 @@ from fretekit.llm.decontamination import drop_contaminated, find_passages
 
 
 def plain_search(text, item):
-    """Best similarity of the item to any window of its length, from the definition."""
+    """Best similarity of the item to any window of its length or to a shorter text, from the definition."""
     def words(t):
         return [w.lower().strip(".,;:!?\"'()[]{}") for w in (t or "").split()]
 
@@ -16,7 +16,7 @@ def plain_search(text, item):
 
     doc, own = words(text), words(item)
     best = 0.0
-    for k in range(len(doc) - len(own) + 1 if own else 0):
+    for k in range(max(1, len(doc) - len(own) + 1) if own and doc else 0):
         a, b = grams(doc[k:k + len(own)]), grams(own)
         best = max(best, (a & b).total() / (a | b).total())
     return best
@@ -34,6 +34,9 @@ def made_up_case(rng):
             at = rng.randrange(len(words) + 1)
             words[at:at] = [w.upper() + "," for w in part]
         docs.append((k, " ".join(words)))
+    for k, (_, text) in enumerate(items):  # items without their last or first words
+        words = text.split()
+        docs += [(200 + k, " ".join(words[:-rng.randrange(1, 10)])), (300 + k, " ".join(words[rng.randrange(1, 5):]))]
     return docs, items
 
 
