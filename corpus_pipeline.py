@@ -8,6 +8,7 @@ return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fretekit.llm import decontamination, language, mixing, near_duplicates, secrets
 from fretekit.llm.queries import MIX_WEIGHTS, mix_levels
@@ -35,9 +36,13 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draw documents to the target shares: a row per drawn document and ``epoch``."""
-    drawn = mixing.draw_mix(docs, mix_levels(), MIX_WEIGHTS, epochs=4).select("doc_id", "epoch")
-    return docs.join(drawn, "doc_id").select(*docs.columns, "epoch")
+    """Draw documents to the target shares: a row per drawn document and ``epoch``.
+
+    Ids may be missing or repeated, so rows are told apart by all their columns; equal rows are drawn together.
+    """
+    keyed = docs.withColumn("row_key", F.struct(*[c for c in docs.columns if c != "text"], F.xxhash64("text").alias("code")))
+    drawn = mixing.draw_mix(keyed, mix_levels(), MIX_WEIGHTS, epochs=4, id_col="row_key").select("row_key", "epoch").distinct()
+    return keyed.join(drawn, "row_key").select(*docs.columns, "epoch")
 
 
 STAGES = [

@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import corpus_pipeline
 from tests.conftest import data_dir
@@ -24,3 +25,12 @@ def test_run_on_an_empty_folder(spark, tmp_path):
     for name in ("documents", "benchmark"):
         spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet")).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_mix_keeps_rows_without_id_and_does_not_multiply_repeated_ones(spark):
+    rows = [(None, f"text {k} of a row", "en", None) for k in range(50)] + [(7, "the same text", "en", None)] * 20
+    rows += [(8, "one id", "en", None), (8, "for two texts", "en", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = Counter(tuple(r) for r in corpus_pipeline.mix(spark, docs, "").collect())
+    # one leaf whose budget is the whole corpus: every row once
+    assert got == Counter((*r, 0) for r in rows)
