@@ -3,6 +3,9 @@
 A dialogue is rendered once for every participant: that speaker's turns are the assistant's, all others
 are users who carry their names (without bars and line breaks), and system turns stay system turns.  The mask lists the parts of the text
 that the assistant says and that a model should learn to produce.
+
+A long dialogue is cut into parts.  Every part is rendered for all participants of the whole dialogue and begins with
+the system turns of the parts before it.
 """
 
 from __future__ import annotations
@@ -21,11 +24,11 @@ def _plain(text: Column) -> Column:
 
 def render_perspectives(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role",
                         text_col: str = "text", system: str = "system", part_turns: int = PART_TURNS) -> DataFrame:
-    """One row per dialogue part and participant who speaks in it.
+    """One row per dialogue part and participant of the dialogue.
 
     Returns ``id_col``, ``part``, ``speaker``, ``n_turns``, ``rendered`` and ``mask`` (character ranges, end
     exclusive, of the assistant's turns with their end marks).  Turns follow their numbers, equal numbers the
-    speaker and text.  Repeated rows count once.  A missing speaker is called ``unknown``, a missing text is an
+    speaker and text; ``n_turns`` includes system turns of earlier parts.  Repeated rows count once.  A missing speaker is called ``unknown``, a missing text is an
     empty turn, turns without a number form part -1.  Parts with system turns only give no row.
     """
     rows = turns.select(F.col(id_col).alias("id"), F.col(turn_col).alias("turn"),
@@ -33,7 +36,18 @@ def render_perspectives(turns: DataFrame, id_col: str = "conv_id", turn_col: str
     parts = (rows.withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).cast("long"))
              .distinct().groupBy("id", "part")
              .agg(F.array_sort(F.collect_list(F.struct("turn", "name", "text"))).alias("turns"))
-             .withColumn("speaker", F.explode(F.array_remove(F.array_distinct(F.col("turns.name")), system))))
+             .withColumn("names", F.array_remove(F.array_distinct(F.col("turns.name")), system)))
+    # a row per part again, so that a dialogue of many parts is not joined in one task
+    whole = (parts.groupBy(F.col("id").alias("whole_id")).agg(
+                F.array_distinct(F.flatten(F.collect_list("names"))).alias("speakers"),
+                F.flatten(F.collect_list(F.transform(F.filter("turns", lambda t: t["name"] == system), lambda t: F.struct(
+                    F.col("part").alias("part"), t.alias("turn"))))).alias("rules"),
+                F.collect_list(F.when(F.size("names") > 0, F.col("part"))).alias("own"))
+             .withColumn("whole_part", F.explode("own"))
+             .select("whole_id", "whole_part", "speakers", F.array_sort(F.transform(
+                 F.filter("rules", lambda r: r["part"] < F.col("whole_part")), lambda r: r["turn"])).alias("rules")))
+    parts = (parts.join(whole, F.col("id").eqNullSafe(F.col("whole_id")) & (F.col("part") == F.col("whole_part")))
+             .select("id", "part", F.concat("rules", "turns").alias("turns"), F.explode("speakers").alias("speaker")))
     speaker = F.col("speaker")
 
     def piece(turn: Column) -> Column:

@@ -10,8 +10,11 @@ def plain_render(rows, part_turns=64):
         parts[conv, -1 if turn is None else turn // part_turns].add((turn, role or "unknown", text))
     out = {}
     for key, turns in parts.items():
+        if {t[1] for t in turns} == {"system"}:
+            continue
+        turns = turns | {t for (conv, part), own in parts.items() if conv == key[0] and part < key[1] for t in own if t[1] == "system"}
         turns = sorted(turns, key=lambda t: (t[0] is not None, t[0] or 0, t[1], t[2] is not None, t[2] or ""))
-        for speaker in {t[1] for t in turns} - {"system"}:
+        for speaker in {t[1] for (conv, _), own in parts.items() if conv == key[0] for t in own} - {"system"}:
             text, learned = "", []
             for _, name, said in turns:
                 shown = name.replace("\n", " ").replace("|", " ")
@@ -29,8 +32,11 @@ def test_every_participant_gets_the_dialogue(spark):
             (1, 4, "Bo", "Bye"), (2, 0, None, ""), (2, None, "Ann", "late"), (None, 0, "Ann", "a"), (None, 0, "Ann", "b"), (3, 0, "system", "alone"),
             (5, 0, "Ann", "long " * 40_000)]
     rows += [(4, k, "Ann" if k % 2 else "Bo", f"turn {k}") for k in range(200)]
+    rows += [(6, 0, "system", "Rhyme."), (6, 1, "Cy", "only here"), (6, 70, "system", "Be brief.")] + [(6, k, "Ann", f"turn {k}") for k in range(2, 150, 3)]
     turns = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn long, role string, text string, part string")
     got = {(r.conv_id, r.part, r.speaker): (r.rendered, [r.rendered[m.start:m.end] for m in r.mask])
            for r in render_perspectives(turns).collect()}
     assert got == plain_render(rows)
+    last, learned = got[6, 2, "Cy"]  # silent in this part
+    assert last.startswith("<|system|>\nRhyme.<|end|>\n<|system|>\nBe brief.<|end|>\n<|user name=Ann|>") and learned == []
     assert len([k for k in got if k[0] == 4]) == 8 and render_perspectives(turns.limit(0)).count() == 0
