@@ -3,7 +3,8 @@
 Three patterns find the usual shapes: an assignment to a name like ``token``, a cloud access key
 and a long hexadecimal number.  Beyond them, long strings of letters, digits and ``+/=_-`` count as
 secrets when their characters look random: the Shannon entropy of some 20-character window exceeds the
-limit of the string's character class.  Strings that match the allow-list are left alone.
+limit of the string's character class.  Strings of letters only need capitals that change too often for joined
+words, or a higher entropy.  Strings that match the allow-list are left alone.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ PATTERNS = [
 CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}"
 WINDOW = 20
 #: Character classes, the first that fits counts, and the bits per character beyond which a window looks random.
-CLASS_LIMITS = [(r"^[0-9]+$", 9.0), (r"^[0-9a-fA-F]+$", 3.0), (r"[0-9]", 3.85)]
-#: Strings that only look like secrets: placeholders and runs of one character or of counting digits.
-ALLOWED = [r"(?i)example|placeholder|dummy|changeme|your[_-]", r"(.)\1{7}", r"01234567|12345678"]
+CLASS_LIMITS = [(r"^[0-9]+$", 9.0), (r"^[0-9a-fA-F]+$", 3.0), (r"[0-9]", 3.85), (r"(?:[A-Z]+[a-z]{1,2}){2}[A-Z]", 3.6),
+                (r"^(?:[a-z]+|[A-Z]+)$", 3.8), (r"^[A-Za-z]+$", 3.95)]
+#: Strings that only look like secrets: placeholders and runs of one character, of counting digits or of the alphabet.
+ALLOWED = [r"(?i)example|placeholder|dummy|changeme|your[_-]", r"(.)\1{7}", r"01234567|12345678", r"(?i)abcdefgh"]
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 

@@ -64,3 +64,14 @@ def test_masking_replaces_spans_only(spark):
     assert masked.columns == docs.columns
     assert {r.doc_id: r.text for r in masked.collect()} == {
         1: "ä [SECRET] ö", 2: None, 3: "clean", 4: "[SECRET] end", 5: "[SECRET]\n[SECRET]"}
+
+
+def test_random_letters_are_secrets_and_words_are_not(spark):
+    rng = random.Random(5)
+    keys = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=40)) for _ in range(100)]
+    words = ["Donaudampfschifffahrtsgesellschaft", "pneumonoultramicroscopicsilicovolcanoconiosis", "AbstractSingletonProxyFactoryBean",
+             "/usr/share/documentation/packages/readme", "the-quick-brown-fox-jumps-over-the-lazy-dog", "abcdefghijklmnopqrstuvwxyz",
+             "getElementsByClassNameAndAttribute", "MAXIMUM_NUMBER_OF_CONNECTIONS_PER_HOST"]
+    docs = spark.createDataFrame([(k, f"see {v} here") for k, v in enumerate(keys + words)], "doc_id long, text string")
+    found = {r.doc_id for r in find_secrets(docs).where("n_entropy > 0").collect()}
+    assert len(found & set(range(100))) >= 95 and not found - set(range(100))
