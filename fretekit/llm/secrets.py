@@ -86,6 +86,24 @@ def _looks_random(value: Column, allowed: list[str]) -> Column:
     return F.when(known | (limit > 8), False).otherwise(window_entropy(value) > limit)
 
 
+def _outside(candidate: Column, spans: Column) -> Column:
+    """Pieces of a candidate, long enough to be tested, that none of the sorted ``spans`` covers."""
+    def piece(begin: Column, end: Column) -> Column:
+        value = F.substring(candidate["value"], begin - candidate["start"] + 1, end - begin)
+        return F.when(end - begin >= WINDOW, F.array(F.struct(
+            begin.alias("start"), candidate["rank"].alias("rank"), end.alias("end"), candidate["kind"].alias("kind"),
+            value.alias("value")))).otherwise(F.array().cast(SPAN))
+
+    def cut(state: Column, span: Column) -> Column:
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.concat(state["pieces"], piece(state["at"], span["start"])).alias("pieces"))
+
+    touching = F.filter(spans, lambda s: (s["start"] < candidate["end"]) & (candidate["start"] < s["end"]))
+    start = F.struct(candidate["start"].alias("at"), F.array().cast(SPAN).alias("pieces"))
+    return F.when(F.size(touching) == 0, F.array(candidate)).otherwise(F.aggregate(
+        touching, start, cut, lambda s: F.concat(s["pieces"], piece(s["at"], candidate["end"]))))
+
+
 def with_spans(docs: DataFrame, text_col: str = "text", allowed: list[str] | None = None,
                into: str = "spans") -> DataFrame:
     """Add the column ``into``: all secret spans by start, positions in characters, end exclusive."""
@@ -93,9 +111,9 @@ def with_spans(docs: DataFrame, text_col: str = "text", allowed: list[str] | Non
     allowed = ALLOWED if allowed is None else allowed
     base = F.flatten(F.array(*[_matches(text, kind, rank, *rule) for rank, (kind, *rule) in enumerate(PATTERNS)]))
     more = _matches(text, "entropy", len(PATTERNS), CANDIDATE, 0, WINDOW)
-    new = F.filter(F.col("_more"), lambda m: ~F.exists(
-        F.col(into), lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])) & _looks_random(m["value"], allowed))
-    return (docs.withColumns({into: base, "_more": more})
+    pieces = F.flatten(F.transform("_more", lambda m: _outside(m, F.col(into))))
+    new = F.filter("_more", lambda m: _looks_random(m["value"], allowed))
+    return (docs.withColumns({into: F.array_sort(base), "_more": more}).withColumn("_more", pieces)
             .withColumn(into, F.array_sort(F.concat(into, new))).drop("_more"))
 
 

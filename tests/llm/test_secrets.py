@@ -75,3 +75,12 @@ def test_random_letters_are_secrets_and_words_are_not(spark):
     docs = spark.createDataFrame([(k, f"see {v} here") for k, v in enumerate(keys + words)], "doc_id long, text string")
     found = {r.doc_id for r in find_secrets(docs).where("n_entropy > 0").collect()}
     assert len(found & set(range(100))) >= 95 and not found - set(range(100))
+
+
+def test_secrets_joined_to_a_pattern_match_are_found(spark):
+    access, key = "AKIA" + "Q7" * 8, "q7Zr2LxV9bTn4KpW8sYdq7Zr2LxV9bTn4KpW8sYd"
+    docs = spark.createDataFrame([(1, f"id {access}/{key} end"), (2, f"id {key}/{access}/{key} end"), (3, f"{access}/short")], "doc_id long, text string")
+    assert {r.doc_id: r.spans for r in find_secrets(docs).collect()} == {
+        1: "access:3:23,entropy:23:64", 2: "entropy:3:44,access:44:64,entropy:64:105", 3: "access:0:20"}
+    assert {r.doc_id: r.text for r in mask_secrets(docs).collect()} == {
+        1: "id [SECRET][SECRET] end", 2: "id [SECRET][SECRET][SECRET] end", 3: "[SECRET]/short"}
