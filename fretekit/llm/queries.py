@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fretekit.llm import chat, decontamination, host_rules, interpolation, language, mixing, repeats, secrets, warc
+from fretekit.llm import (chat, decontamination, host_rules, interpolation, language, manifest, mixing, repeats, secrets,
+                          warc)
 from fretekit.llm import near_duplicates as near
 from fretekit.sources.sinks import run_folder
 
@@ -89,3 +90,18 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_distance=3)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, and whether it holds for rows of which some were tampered with.
+
+    The tampered copies (ids whose checksum 7 divides) claim one character more than the manifest's rows.
+    """
+    docs = _table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    claimed = [F.col(c).cast("long") + 1 if c == "n_chars" else F.col(c) for c in columns]
+    proofs = manifest.build_manifest(docs, run_folder(spark, "manifest"), columns, keep={
+        "claimed": F.when(_fold(7) == 0, manifest.leaf_digest(claimed))})
+    return (proofs.withColumn("folded_root", manifest.folded_root(F.coalesce("claimed", "leaf"), "siblings", "sides"))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
