@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fretekit.llm import (chat, decontamination, host_rules, interpolation, language, manifest, mixing, repeats, secrets,
-                          warc)
+from fretekit.llm import (chat, decontamination, host_rules, interpolation, language, licences, manifest, mixing, repeats,
+                          secrets, warc)
 from fretekit.llm import near_duplicates as near
 from fretekit.sources.sinks import run_folder
 
@@ -105,3 +105,21 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return (proofs.withColumn("folded_root", manifest.folded_root(F.coalesce("claimed", "leaf"), "siblings", "sides"))
             .select("doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root",
                     (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences of every document: where they are named, and the labels of names and notices.
+
+    The score is the best notice's share in place, and one half at least where a licence is named.
+    """
+    found = licences.scan_licences(_table(spark, folder, "documents"))
+    starts, base, notices = F.col("named.start"), F.col("named.label"), F.col("notices.label")
+
+    def listed(labels):
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    named = F.size("named") > 0
+    return found.select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), listed(base).alias("base_labels"), listed(F.concat(base, notices)).alias("labels"),
+        F.greatest(F.when(named, 0.5).otherwise(0.0), F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"))
