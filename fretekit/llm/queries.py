@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fretekit.llm import (chat, decontamination, host_rules, interpolation, language, licences, manifest, mixing, repeats,
-                          secrets, warc)
+from fretekit.llm import (chat, collocations, decontamination, host_rules, interpolation, language, licences, manifest,
+                          mixing, repeats, secrets, warc)
 from fretekit.llm import near_duplicates as near
 from fretekit.sources.sinks import run_folder
 
@@ -123,3 +123,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.size("named").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"), listed(base).alias("base_labels"), listed(F.concat(base, notices)).alias("labels"),
         F.greatest(F.when(named, 0.5).otherwise(0.0), F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"))
