@@ -27,9 +27,9 @@ from fretekit.sources.sinks import run_folder
 
 FACTOR = 0x9E3779B97F4A7C15
 #: Text bytes whose phrases are found at once, and phrases that a task counts before it sends them on.
-SLICE_BYTES, BATCH = 4 << 20, 1 << 23
+SLICE_BYTES, BATCH = 2 << 20, 1 << 21
 #: Text bytes whose fingerprints one task gathers, and the filters' least size as a power of two.
-BUCKET_BYTES, FILTER_BITS = 32 << 20, 27
+BUCKET_BYTES, FILTER_BITS = 16 << 20, 27
 #: Join keys for phrases that begin or end with the same word.
 SPREAD = 16
 #: What each byte is: part of a word (0), between words (1) or between pieces (2).
