@@ -251,15 +251,16 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     # single words are parts of many phrases, so their counts are spread over several keys
     counts = phrases.where("size > 0").select("lang", F.col("phrase").alias("part"), F.col("n").alias("often"), F.explode(
         F.sequence(F.lit(0), F.when(F.col("size") == 1, SPREAD - 1).otherwise(0))).alias("key"))
+    spread = F.pmod(F.xxhash64("phrase"), F.lit(SPREAD)).cast("int")
     cuts = candidates.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
     for name, part, length in (("l", F.slice(words, 1, F.col("k")), F.col("k")),
                                ("r", F.slice(words, F.col("k") + 1, F.col("size") - F.col("k")), F.col("size") - F.col("k"))):
-        key = F.when(length == 1, F.pmod(F.xxhash64("phrase"), F.lit(SPREAD))).otherwise(0).cast("int")
+        key = F.when(length == 1, spread).otherwise(0)
         cuts = (cuts.withColumns({"part": F.array_join(part, " "), "key": key}).join(counts, ["lang", "part", "key"])
                 .withColumnRenamed("often", name).drop("part", "key"))
-    total = phrases.where("size = 0").select("lang", "n")
+    total = phrases.where("size = 0").select("lang", "n", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("key"))
     exact = {c: F.col(c).cast("decimal(19,0)") for c in ("a", "n", "l", "r")}
-    cuts = cuts.join(total, "lang").withColumns({f"_{c}": x for c, x in exact.items()}).withColumn(
+    cuts = cuts.withColumn("key", spread).join(total, ["lang", "key"]).withColumns({f"_{c}": x for c, x in exact.items()}).withColumn(
         "score", F.expr("(1000 * _a * _n) div (_l * _r)"))
     scored = (cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
               .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
