@@ -9,10 +9,9 @@ approximate quantiles, and applied as plain column expressions.
 
 Every model is fitted on the training rows and scored on the test rows, and
 cross-validated on the training rows over five folds taken from a hash of the
-delivery, so the folds do not depend on partitioning.  The k-nearest-neighbour
-model scores the test rows and all five folds in one neighbour search.  The
-best-ranked model, when a grid is configured for it, is then tuned by grid
-search over the same folds.
+delivery, so the folds do not depend on partitioning.  Test rows are one more fold
+that no fit may see, so the fits for the test and for the folds share their passes
+over the data.
 """
 
 from __future__ import annotations
@@ -21,42 +20,31 @@ import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
-                                   RandomForestRegressor)
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fretekit.operators import least_squares as LS
+from fretekit.operators import trees as T
 from fretekit.operators.features import LEAKY, features_all, numeric_features
 from fretekit.operators.joins import attach_row
-from fretekit.operators.models import SEED, TEST, TRAIN, ml_split
+from fretekit.operators.models import SEED, TRAIN, ml_split
+from fretekit.operators.neighbors import knn_mean
+from fretekit.operators.tuning import tree_errors
 
 MODELS = ("linear", "ridge", "lasso", "random_forest", "gradient_boosting", "decision_tree", "knn")
 RIDGE_ALPHA = 1.0
 LASSO_ALPHA = 0.1
 NEIGHBOURS = 5
 FOLDS = 5
-# Tree settings of the baselines: forest of 100 trees, boosting of 100 steps of depth 3 at rate 0.1.
-FOREST_TREES, TREE_DEPTH = 100, 10
-BOOST_STEPS, BOOST_DEPTH, BOOST_RATE = 100, 3, 0.1
-# Grids searched for the best-ranked model, in MLlib's parameter names (an unlimited depth is
-# MLlib's largest, 30; a minimum leaf size is minInstancesPerNode; alpha is the penalty weight).
-GRIDS = {
-    "random_forest": {"numTrees": [50, 100, 200], "maxDepth": [5, 10, 15, 30], "minInstancesPerNode": [1, 2, 4]},
-    "gradient_boosting": {"maxIter": [50, 100, 200], "stepSize": [0.01, 0.1, 0.2], "maxDepth": [3, 5, 7],
-                          "subsamplingRate": [0.8, 0.9, 1.0]},
-    "ridge": {"alpha": [0.1, 1.0, 10.0, 100.0]},
-    "lasso": {"alpha": [0.001, 0.01, 0.1, 1.0]},
-}
+# Forest of 100 trees; boosting of 100 steps with trees of depth 3 at rate 0.1; one tree of depth 10.
+ENSEMBLE, BOOSTING, TREE_DEPTH = 100, (0.1, 3, 1.0), 10
 TARGET = "tku"
-# Fits submitted at once: model fits and linear grid-search fits, and grid-search fits of tree
-# ensembles, whose deepest forests (200 trees of depth 30) each hold large split statistics.
+# Small fits submitted at once.
 PARALLEL_FITS = 8
-PARALLEL_ENSEMBLE_FITS = 2
 
 
 def baseline_inputs(features: DataFrame) -> list[str]:
@@ -64,9 +52,13 @@ def baseline_inputs(features: DataFrame) -> list[str]:
     return [c for c in numeric_features(features) if c not in LEAKY]
 
 
-def model_rows(d: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Deliveries with a known target: features, ``conjunto`` and ``fold`` (-1 on test rows)."""
-    x = features_all(ml_split(d)).filter(F.col(TARGET).isNotNull())
+def model_rows(d: DataFrame, with_test: bool = True) -> tuple[DataFrame, list[str]]:
+    """Deliveries with a known target: features, ``conjunto`` and ``fold`` (-1 on test rows).
+
+    Without a test set, all deliveries are training rows.
+    """
+    split = ml_split(d) if with_test else d.withColumn("conjunto", F.lit(TRAIN))
+    x = features_all(split).filter(F.col(TARGET).isNotNull())
     names = baseline_inputs(x)
     fold = F.when(F.col("conjunto") == TRAIN, F.pmod(F.xxhash64("linha"), F.lit(FOLDS))).otherwise(F.lit(-1))
     cols = [F.col(c).cast("double").alias(c) for c in names]
@@ -92,39 +84,8 @@ def robust_scaled(rows: DataFrame, names: list[str]) -> DataFrame:
     return out.select("linha", "conjunto", "fold", TARGET, *scaled)
 
 
-def ridge_param(train: DataFrame, alpha: float) -> float:
-    """MLlib penalty equal to a squared-error ridge penalty ``alpha`` on ``train``.
-
-    MLlib minimises SSE / (2n) + lambda / (2 sd_y) * |w|^2 with the label standardised by
-    its population deviation sd_y, so lambda = alpha * sd_y / n.
-    """
-    r = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(TARGET).alias("s")).first()
-    return alpha * (r["s"] or 1.0) / max(r["n"], 1)
-
-
-def estimator(name: str, train: DataFrame | None = None, **params):
-    """MLlib estimator of one baseline (features in ``features``, label ``tku``)."""
-    common = {"featuresCol": "features", "labelCol": TARGET, "predictionCol": "previsto"}
-    if name == "linear":
-        return LinearRegression(regParam=0.0, standardization=False, **common)
-    if name == "ridge":
-        lam = ridge_param(train, params.get("alpha", RIDGE_ALPHA))
-        return LinearRegression(regParam=lam, elasticNetParam=0.0, standardization=False, **common)
-    if name == "lasso":
-        # With the label standardised, MLlib's L1 weight equals the mean-squared-error lasso alpha.
-        return LinearRegression(regParam=params.get("alpha", LASSO_ALPHA), elasticNetParam=1.0,
-                                standardization=False, **common)
-    if name == "random_forest":
-        return RandomForestRegressor(numTrees=params.get("numTrees", FOREST_TREES),
-                                     maxDepth=params.get("maxDepth", TREE_DEPTH),
-                                     minInstancesPerNode=params.get("minInstancesPerNode", 1), seed=SEED, **common)
-    if name == "gradient_boosting":
-        return GBTRegressor(maxIter=params.get("maxIter", BOOST_STEPS), maxDepth=params.get("maxDepth", BOOST_DEPTH),
-                            stepSize=params.get("stepSize", BOOST_RATE),
-                            subsamplingRate=params.get("subsamplingRate", 1.0), seed=SEED, **common)
-    if name == "decision_tree":
-        return DecisionTreeRegressor(maxDepth=TREE_DEPTH, seed=SEED, **common)
-    raise ValueError(name)
+#: Errors where there are no rows.
+NO_ERRORS = {"n": 0, "sse": 0, "sst": 0, "sae": 0}
 
 
 def _errors(scored: DataFrame, by: str) -> DataFrame:
@@ -151,100 +112,89 @@ def _collect(errors: DataFrame, key: str) -> dict:
     return {r[key]: r.asDict() for r in errors.collect()}
 
 
-def fit_errors(name: str, data: DataFrame, fold: int | None) -> dict:
-    """Errors of one fit: on all training rows scored on test (``fold`` None), or without ``fold`` scored on it."""
-    train = data.filter(F.col("conjunto") == TRAIN)
-    if fold is None:
-        fit_rows, scored_rows = train, data.filter(F.col("conjunto") == TEST)
-    else:
-        fit_rows, scored_rows = train.filter(F.col("fold") != fold), train.filter(F.col("fold") == fold)
-    scored = estimator(name, fit_rows).fit(fit_rows).transform(scored_rows).withColumn("_s", F.lit(0))
-    return _collect(_errors(scored, "_s"), "_s").get(0, {"n": 0, "sse": 0, "sst": 0, "sae": 0})
+def fit_tree_errors(data: DataFrame, fold: int) -> dict:
+    """Errors of one decision tree on ``fold`` after a fit on the other training rows; fold -1 are the test rows."""
+    tree = DecisionTreeRegressor(featuresCol="features", labelCol=TARGET, predictionCol="previsto", maxDepth=TREE_DEPTH, seed=SEED)
+    fitted = tree.fit(data.filter((F.col("fold") != fold) & (F.col("fold") >= 0)))
+    return _collect(_errors(fitted.transform(data.filter(F.col("fold") == fold)), "fold"), "fold").get(fold, NO_ERRORS)
+
+
+def evaluate_linear(scaled: DataFrame, names: list[str]) -> dict[str, dict]:
+    """Scores of the least-squares, ridge and lasso fits."""
+    products = LS.fold_products(scaled, names, TARGET)
+    folds = [f for f in products if f >= 0]
+
+    def fit(name: str, without: int) -> np.ndarray:
+        return LS.fit(sum(products[f] for f in folds if f != without), name, {"ridge": RIDGE_ALPHA, "lasso": LASSO_ALPHA}.get(name, 0.0))
+
+    fits = {name: fit(name, -1) for name in ("linear", "ridge", "lasso")}
+    off = {name: F.col(TARGET) - sum((F.col(c) * float(w) for c, w in zip(names, own[1:])), F.lit(float(own[0]))) for name, own in fits.items()}
+    absolute = scaled.filter(F.col("fold") == -1).agg(*[F.sum(F.abs(e)).alias(name) for name, e in off.items()]).first()
+
+    def errors(name: str, fold: int, own: np.ndarray) -> dict:
+        if fold not in products:
+            return NO_ERRORS
+        return {"n": float(products[fold][0, 0]), "sse": LS.squared_error(products[fold], own), "sst": LS.total_error(products[fold]),
+                "sae": absolute[name] or 0.0}
+
+    return {name: _summary(errors(name, -1, own), [errors(name, f, fit(name, f)) for f in folds]) for name, own in fits.items()}
+
+
+def evaluate_ensembles(ranged: DataFrame, path: str) -> dict[str, dict]:
+    """Scores of the forest and the boosted trees; their fits are written below the new folder ``path``."""
+    spark, n = ranged.sparkSession, ranged.filter(F.col("fold") >= 0).count()
+    sizes = _collect(ranged.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), (F.var_pop(TARGET) * F.count(F.lit(1))).alias("sst")), "fold")
+    folds = sorted(sizes)
+    T.fit_forests(ranged, n, folds, trees=ENSEMBLE).write.parquet(f"{path}/floresta")
+    T.fit_boosting(ranged, n, folds, [BOOSTING], ENSEMBLE).write.parquet(f"{path}/reforco")
+    found = {"random_forest": tree_errors(ranged, spark.read.parquet(f"{path}/floresta"), folds, "leaf", [1], True, [ENSEMBLE]),
+             "gradient_boosting": tree_errors(ranged, spark.read.parquet(f"{path}/reforco"), folds, "setting", [0], False, [ENSEMBLE])}
+    out = {}
+    for name, errors in found.items():
+        by_fold = {f: sizes[f] | dict(zip(("sse", "sae"), errors[0, k, :, 0, 0, 0].tolist())) for k, f in enumerate(folds)}
+        out[name] = _summary(by_fold.pop(-1, NO_ERRORS), list(by_fold.values()))
+    return out
 
 
 def evaluate_knn(scaled: DataFrame, names: list[str], k: int = NEIGHBOURS) -> dict:
     """Exact k-nearest-neighbour mean of the target for test rows and each held-out fold.
 
-    The scaled inputs are rotated onto their principal axes (an orthogonal map, so
-    distances are unchanged) and the neighbour search cuts its cells on the three
-    leading axes, where most of the spread lies.  Test rows take partners from all
-    training rows, a training row of fold f only from the other folds.
+    Test rows take partners from all training rows, a training row of fold f only from the other folds.
     """
-    from fretekit.operators.neighbors import knn_mean
-
-    dims = len(names)
-    vec = VectorAssembler(inputCols=names, outputCol="_x").transform(scaled)
-    train = vec.filter(F.col("conjunto") == TRAIN)
-    pca = PCA(k=dims, inputCol="_x", outputCol="_p").fit(train)
-    rot = pca.transform(vec).withColumn("_a", vector_to_array("_p"))
-    pts = rot.select("linha", "conjunto", "fold", TARGET, *[F.col("_a")[i].alias(f"z{i}") for i in range(dims)])
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train_pts = pts.filter(F.col("conjunto") == TRAIN)
-        pred = knn_mean(train_pts, pts, value=TARGET, k=k, dims=dims, cell_dims=3, exclude="fold")
-        scored = pts.select("linha", "fold", TARGET).join(pred, "linha").withColumnRenamed("preco_previsto", "previsto")
-        errs = _collect(_errors(scored, "fold"), "fold")
-    finally:
-        pts.unpersist()
-    test_err = errs.pop(-1, {"n": 0, "sse": 0, "sst": 0, "sae": 0})
+    points = scaled.select("linha", "fold", TARGET, *[F.col(c).alias(f"z{i}") for i, c in enumerate(names)])
+    found = knn_mean(points.filter(F.col("fold") >= 0), points, value=TARGET, k=k, dims=len(names), exclude="fold")
+    scored = points.select("linha", "fold", TARGET).join(found, "linha").withColumnRenamed("preco_previsto", "previsto")
+    errs = _collect(_errors(scored, "fold"), "fold")
+    test_err = errs.pop(-1, NO_ERRORS)
     return _summary(test_err, [errs[f] for f in sorted(errs)])
 
 
-def grid_search(name: str, data: DataFrame, grid: dict) -> dict:
-    """Grid search of one model over the training folds; best parameters and their fold r2."""
-    train = data.filter(F.col("conjunto") == TRAIN)
-    est = estimator(name, train)
-    builder = ParamGridBuilder()
-    if name in ("ridge", "lasso"):
-        values = [ridge_param(train, a) for a in grid["alpha"]] if name == "ridge" else list(grid["alpha"])
-        builder = builder.addGrid(est.regParam, values)
-        labels = [{"alpha": a} for a in grid["alpha"]]
-    else:
-        for param, values in grid.items():
-            builder = builder.addGrid(est.getParam(param), values)
-        labels = None
-    maps = builder.build()
-    cv = CrossValidator(estimator=est, estimatorParamMaps=maps, foldCol="fold", numFolds=FOLDS, seed=SEED,
-                        parallelism=PARALLEL_FITS if name in ("ridge", "lasso") else PARALLEL_ENSEMBLE_FITS,
-                        evaluator=RegressionEvaluator(labelCol=TARGET, predictionCol="previsto", metricName="r2"))
-    fitted = cv.fit(train)
-    best = max(range(len(maps)), key=lambda i: fitted.avgMetrics[i])
-    params = labels[best] if labels else {p.name: v for p, v in maps[best].items()}
-    return {"modelo": name, "melhores_parametros": params, "cv_r2_media": fitted.avgMetrics[best],
-            "combinacoes": len(maps)}
-
-
-def evaluate_all(data: DataFrame, scaled: DataFrame, names: list[str], workers: int = PARALLEL_FITS) -> dict:
-    """Scores of every model.  The fits are independent Spark jobs, submitted from a pool of
-    threads so that small fits (bound by per-job overhead) share the cluster."""
-    fitted = [m for m in MODELS if m != "knn"]
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+def evaluate_all(scaled: DataFrame, ranged: DataFrame, names: list[str], path: str) -> dict[str, dict]:
+    """Scores of every model.  ``ranged`` has the inputs' ranges of the rows in ``scaled``; fits go below ``path``."""
+    data = VectorAssembler(inputCols=names, outputCol="features").transform(scaled)
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        others = [pool.submit(evaluate_linear, scaled, names), pool.submit(evaluate_ensembles, ranged, path)]
         knn = pool.submit(evaluate_knn, scaled, names)
-        jobs = {(m, f): pool.submit(fit_errors, m, data, f) for m in fitted for f in [None, *range(FOLDS)]}
-        errs = {key: job.result() for key, job in jobs.items()}
-        results = {m: _summary(errs[(m, None)], [errs[(m, f)] for f in range(FOLDS)]) for m in fitted}
-        results["knn"] = knn.result()
-    return results
+        test, *folds = [job.result() for job in [pool.submit(fit_tree_errors, data, f) for f in range(-1, FOLDS)]]
+        return {"decision_tree": _summary(test, folds), "knn": knn.result()} | others[0].result() | others[1].result()
 
 
-def compare_baselines(d: DataFrame, grids: dict | None = None) -> tuple[DataFrame, str]:
-    """Seven baselines ranked by test r2, and the JSON report (scores, ranking, tuning of the best)."""
+def compare_baselines(d: DataFrame, path: str, tuning: list[dict] | None = None) -> tuple[DataFrame, str]:
+    """Seven baselines ranked by test r2, and the JSON report (scores, ranking, and the best settings of a grid search)."""
     spark = SparkSession.getActiveSession()
-    grids = GRIDS if grids is None else grids
     rows, names = model_rows(d)
     scaled = robust_scaled(rows, names).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        data = VectorAssembler(inputCols=names, outputCol="features").transform(scaled)
-        results = evaluate_all(data, scaled, names)
-        order = sorted(MODELS, key=lambda m: (-(results[m]["r2"] if results[m]["r2"] is not None else -math.inf), m))
-        best = order[0]
-        tuning = grid_search(best, data, grids[best]) if best in grids else None
+        cuts = T.range_cuts(scaled.filter(F.col("conjunto") == TRAIN), names)
+        T.with_ranges(scaled, cuts, ["linha", "fold", TARGET]).write.parquet(f"{path}/faixas")
+        results = evaluate_all(scaled, spark.read.parquet(f"{path}/faixas"), names, path)
     finally:
         scaled.unpersist()
+    order = sorted(MODELS, key=lambda m: (-(results[m]["r2"] if results[m]["r2"] is not None else -math.inf), m))
     table = [(m, order.index(m) + 1, results[m]["r2"], results[m]["mae"], results[m]["rmse"],
               results[m]["cv_r2_media"], results[m]["cv_r2_desvio"]) for m in MODELS]
     df = spark.createDataFrame(table, "modelo string, posicao int, r2 double, mae double, rmse double, "
                                       "cv_r2_media double, cv_r2_desvio double")
-    report = json.dumps({"alvo": TARGET, "entradas": names, "dobras": FOLDS, "melhor_modelo": best,
+    report = json.dumps({"alvo": TARGET, "entradas": names, "dobras": FOLDS, "melhor_modelo": order[0],
                          "ranking": order, "modelos": results, "ajuste": tuning})
     return df, report

@@ -175,15 +175,46 @@ def knn_price(spark: SparkSession, base: str) -> DataFrame:
     return knn_mean(train, test)
 
 
+def save_baseline_grid(spark: SparkSession, base: str, out: str) -> None:
+    """Score all settings of the baseline regressors, and save the scores and the best one's model under ``out``."""
+    from fretekit.operators import baselines as BL
+    from fretekit.operators import trees, tuning
+
+    work = run_folder(spark, "ajuste_baselines")
+    rows, names = BL.model_rows(tables.deliveries(spark, base), with_test=False)
+    BL.robust_scaled(rows, names).write.parquet(f"{work}/linhas")
+    scaled = spark.read.parquet(f"{work}/linhas")
+    cuts = trees.range_cuts(scaled, names)
+    trees.with_ranges(scaled, cuts, ["linha", "fold", BL.TARGET]).write.parquet(f"{work}/faixas")
+    ranged = spark.read.parquet(f"{work}/faixas")
+    table = tuning.score_table(spark, tuning.search(scaled, ranged, names, work))
+    best = table.orderBy(F.desc_nulls_last("cv_r2_media")).first().asDict()
+    tuning.save_best(best, scaled, ranged, names, cuts, run := os.path.join(out, f"modelo-{os.path.basename(work)}"))
+    write_json_report(spark.createDataFrame([(run,)], "modelo string"), os.path.join(out, "melhor"))
+    write_table(table.coalesce(1), os.path.join(out, "resultados"))
+
+
+def baseline_grid_budget(spark: SparkSession, base: str) -> DataFrame:
+    """Cross-validated quality of every configured setting of forest, boosting, ridge and lasso.
+
+    The search runs once per input; its scores, and the best setting's model fitted on all deliveries, are saved.
+    """
+    out = model_dir(spark, base, "ajuste_baselines")
+    if not _exists(spark, os.path.join(out, "resultados", "_SUCCESS")):
+        save_baseline_grid(spark, base, out)
+    return spark.read.parquet(os.path.join(out, "resultados"))
+
+
 def baseline_model_comparison(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Seven baseline regressors of tku ranked by test r2, with 5-fold scores; the JSON report is written.
 
-    The report (scores, ranking and the grid search of the best model) goes to ``out``,
+    The report (scores, ranking and the best setting of each model in the grid search) goes to ``out``,
     by default a new folder of this run in the shared working folder.
     """
     from fretekit.operators import baselines as BL
 
-    table, report = BL.compare_baselines(tables.deliveries(spark, base))
+    tuned = [r.asDict() for r in baseline_grid_budget(spark, base).filter("posicao = 1").collect()]
+    table, report = BL.compare_baselines(tables.deliveries(spark, base), run_folder(spark, "baselines"), tuned)
     write_json_report(spark.createDataFrame([(report,)], "relatorio string"),
                       out or run_folder(spark, "comparacao_baselines"))
     return table

@@ -1,11 +1,13 @@
-"""Baseline regressor comparison on small generated rows, and the exact neighbour search behind its kNN model."""
+"""Baseline regressor comparison and its grid search on small generated rows, and the exact neighbour search behind its kNN model."""
 
 import math
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
+import pytest
 
 from fretekit.operators import baselines as BL
+from fretekit.operators import least_squares as LS
+from fretekit.operators import neighbors, trees, tuning
 from fretekit.operators.neighbors import knn_mean
 
 
@@ -37,12 +39,13 @@ def _brute_knn(x, y, conj, fold, k=5):
     return out
 
 
-def test_knn_with_partial_cells_and_fold_exclusion_is_exact(spark):
+@pytest.mark.parametrize("leaf_points", [8, 512])
+def test_knn_with_fold_exclusion_is_exact(spark, monkeypatch, leaf_points):
+    monkeypatch.setattr(neighbors, "LEAF_POINTS", leaf_points)
     df, cols, x, y = _rows(spark, n=160)
     pts = df.select("linha", "conjunto", "fold", "tku", *[df[c].alias(f"z{i}") for i, c in enumerate(cols)])
     got = {r["linha"]: r["preco_previsto"] for r in
-           knn_mean(pts.filter("conjunto = 'treino'"), pts, value="tku", k=5, dims=len(cols), cell_dims=2,
-                    exclude="fold").collect()}
+           knn_mean(pts.filter("conjunto = 'treino'"), pts, value="tku", k=5, dims=len(cols), exclude="fold").collect()}
     rows = df.collect()
     want = _brute_knn(x, y, [r["conjunto"] for r in rows], [r["fold"] for r in rows])
     assert set(got) == set(want)
@@ -50,10 +53,30 @@ def test_knn_with_partial_cells_and_fold_exclusion_is_exact(spark):
         assert math.isclose(got[i], v, rel_tol=1e-9, abs_tol=1e-9), (i, got[i], v)
 
 
-def test_every_baseline_scored_with_sane_metrics(spark):
+def test_knn_where_most_points_coincide(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "LEAF_POINTS", 4)
+    rng = np.random.default_rng(2)
+    x = np.where(rng.random((3000, 1)) < 0.7, 0.0, rng.integers(-1, 2, (3000, 2)).astype(float))
+    y = x[:, 0] * 10 + x[:, 1]  # equal at one place, so ties do not matter
+    frame = spark.createDataFrame([(k, float(a), float(b), float(v)) for k, ((a, b), v) in enumerate(zip(x, y))],
+                                  "linha long, z0 double, z1 double, tku double")
+    got = {r.linha: r.preco_previsto for r in knn_mean(frame.filter("linha % 2 = 0"), frame.filter("linha % 2 = 1"), dims=2).collect()}
+    assert len(got) == 1500
+    for i, price in got.items():
+        assert np.isclose(price, y[i])  # each place has five training points or more
+    few = knn_mean(frame.filter("linha < 3"), frame.filter("linha = 5"), dims=2).collect()
+    assert [r.preco_previsto for r in few] == pytest.approx([y[:3].mean()])
+    assert knn_mean(frame.limit(0), frame.limit(5), dims=2).count() == 0
+
+
+def _prepared(spark, df, cols, path):
+    trees.with_ranges(df, trees.range_cuts(df, cols), ["linha", "fold", "tku"]).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_every_baseline_scored_with_sane_metrics(spark, tmp_path):
     df, cols, _, _ = _rows(spark)
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(df)
-    results = BL.evaluate_all(data, df, cols)
+    results = BL.evaluate_all(df, _prepared(spark, df, cols, str(tmp_path / "faixas")), cols, str(tmp_path))
     assert set(results) == set(BL.MODELS)
     for name, r in results.items():
         assert r["r2"] <= 1.0 and r["rmse"] >= r["mae"] >= 0, name
@@ -63,24 +86,66 @@ def test_every_baseline_scored_with_sane_metrics(spark):
     assert results["ridge"]["r2"] > 0.99
 
 
-def test_ridge_penalty_matches_closed_form(spark):
-    df, cols, x, y = _rows(spark, n=200, dims=3)
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(df)
-    train = data.filter("conjunto = 'treino'")
-    model = BL.estimator("ridge", train, alpha=50.0).fit(train)
-    keep = [r["linha"] for r in df.filter("conjunto = 'treino'").select("linha").collect()]
-    xt, yt = x[keep], y[keep]
-    xc, yc = xt - xt.mean(axis=0), yt - yt.mean()
-    w = np.linalg.solve(xc.T @ xc + 50.0 * np.eye(xt.shape[1]), xc.T @ yc)
-    assert np.allclose(model.coefficients.toArray(), w, rtol=1e-4, atol=1e-6)
+def test_linear_fits_from_products_equal_direct_fits(spark):
+    df, cols, x, y = _rows(spark, n=200, dims=4)
+    products = LS.fold_products(df, cols, "tku")
+    folds = np.array([r["fold"] for r in df.orderBy("linha").collect()])
+    own = folds != 2
+    total = sum(p for f, p in products.items() if f != 2)
+    xc, yc = x[own] - x[own].mean(axis=0), y[own] - y[own].mean()
+    direct = {"linear": np.linalg.lstsq(xc, yc, rcond=None)[0], "ridge": np.linalg.solve(xc.T @ xc + 50.0 * np.eye(4), xc.T @ yc)}
+    for kind, w in direct.items():
+        fitted = LS.fit(total, kind, 50.0)
+        assert np.allclose(fitted[1:], w, rtol=1e-6, atol=1e-9)
+        assert np.isclose(fitted[0], y[own].mean() - x[own].mean(axis=0) @ w, rtol=1e-6)
+        off = y[~own] - fitted[0] - x[~own] @ fitted[1:]
+        assert np.isclose(LS.squared_error(products[2], fitted), (off**2).sum(), rtol=1e-6)
+    lasso = LS.fit(total, "lasso", 60.0)[1:]
+    slope = xc.T @ (yc - xc @ lasso) / own.sum()  # at the optimum, it balances the penalty
+    assert np.allclose(slope[lasso != 0], 60 * np.sign(lasso[lasso != 0]), atol=1e-6) and (np.abs(slope) <= 60 + 1e-6).all()
+    assert 0 < (lasso != 0).sum() < 4
 
 
-def test_grid_search_picks_a_grid_value(spark):
-    df, cols, _, _ = _rows(spark)
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(df)
-    grid = {"alpha": [0.001, 1000.0]}
-    tuned = BL.grid_search("ridge", data, grid)
-    assert tuned["combinacoes"] == 2
-    # The data is linear with little noise, so the lighter penalty wins.
-    assert tuned["melhores_parametros"] == {"alpha": 0.001}
-    assert tuned["cv_r2_media"] > 0.99
+def test_settings_read_off_a_tree_equal_direct_fits():
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 32, (900, 6)).astype(np.uint8)
+    y = np.sin(x[:, 0] / 4.0) + (x[:, 1] > 12) * x[:, 2] / 9.0 + rng.normal(size=900) / 5
+
+    def fit(**limits):
+        return trees.grow(x, y, np.random.default_rng(1), 3, **limits)
+
+    whole = fit()
+    assert np.allclose(trees.follow(whole, x)[0, 0], [y[(x == row).all(1)].mean() for row in x], atol=1e-5)
+    for depth in (1, 4, 9):
+        assert (trees.follow(whole, x, [depth])[0, 0] == trees.follow(fit(depth=depth), x)[0, 0]).all()
+    assert fit(least_leaf=7)["size"].min() >= 7
+    closed = trees.follow(whole, x, splits=[40])[0, 0]
+    for value in np.unique(closed):  # every group is a node too small to split, or one that no split improves
+        assert (closed == value).sum() < 40 and np.isclose(y[closed == value].mean(), value, atol=1e-5)
+
+
+def test_grid_search_scores_all_settings_and_saves_the_best(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tuning, "STAGES", (4, 8, 12))
+    df, cols, x, y = _rows(spark)
+    df = df.withColumn("fold", df["linha"] % 5)
+    ranged = _prepared(spark, df, cols, str(tmp_path / "faixas"))
+    scores = tuning.search(df, ranged, cols, str(tmp_path))
+    table = tuning.score_table(spark, scores).toPandas()
+    assert table.groupby("modelo").size().to_dict() == {"random_forest": 108, "gradient_boosting": 81, "ridge": 4, "lasso": 4}
+    assert table["cv_r2_media"].max() <= 1 and not table.duplicated(list(tuning.PARAMETERS) + ["modelo"]).any()
+    ridge = table[table["modelo"] == "ridge"].set_index("posicao")
+    assert ridge.loc[1, "alpha"] == 0.1 and ridge.loc[1, "cv_r2_media"] > 0.99  # little noise, so the lightest penalty wins
+
+    # a shorter run gives the same scores as the first steps of a long one
+    again = trees.fit_boosting(ranged, 240, [3], [tuning.BOOSTING[4]], 4).orderBy("tree").collect()
+    long = spark.read.parquet(str(tmp_path / "boosting")).where("fold = 3 and setting = 4 and tree <= 4").orderBy("tree").collect()
+    share = tuning.BOOSTING[4]
+    assert len(again) == len(long) == 5 and share[0] == 0.01
+    cuts = trees.range_cuts(df, cols)
+    for model in ("ridge", "random_forest", "gradient_boosting"):
+        best = tuning.score_table(spark, [s for s in scores if s["modelo"] == model]).where("posicao = 1").first().asDict()
+        path = str(tmp_path / f"modelo-{model}")
+        tuning.save_best(best, df, ranged, cols, cuts, path)
+        got = {r.linha: r.previsto for r in tuning.predict_saved(path, df).collect()}
+        assert len(got) == 240 and 1 - np.var([y[i] - p for i, p in got.items()]) / np.var(y) > (0.99 if model == "ridge" else 0.1)
+        assert got == {r.linha: r.previsto for r in tuning.predict_saved(path, df.repartition(3)).collect()}
