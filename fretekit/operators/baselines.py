@@ -58,7 +58,7 @@ def model_rows(d: DataFrame, with_test: bool = True) -> tuple[DataFrame, list[st
     Without a test set, all deliveries are training rows.
     """
     split = ml_split(d) if with_test else d.withColumn("conjunto", F.lit(TRAIN))
-    x = features_all(split).filter(F.col(TARGET).isNotNull())
+    x = features_all(split, classes=False).filter(F.col(TARGET).isNotNull())
     names = baseline_inputs(x)
     fold = F.when(F.col("conjunto") == TRAIN, F.pmod(F.xxhash64("linha"), F.lit(FOLDS))).otherwise(F.lit(-1))
     cols = [F.col(c).cast("double").alias(c) for c in names]

@@ -2,8 +2,7 @@
 
 All of these are grouped aggregates: Spark aggregates partially on the map side,
 so a key holding a large share of the rows costs no more than any other key.
-Medians per group count values by range first, so no task holds a group's values;
-other exact percentiles use Spark's ``percentile`` over tables of routes, or once.
+Medians per group count values by range first, so no task holds a group's values.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fretekit.functions.bands import UNKNOWN, band_continuous
 from fretekit.operators.joins import join_nulls
+from fretekit.operators.percentiles import exact_percentiles
 
 
 def _count():
@@ -200,8 +200,7 @@ def dataset_overview(dm: DataFrame) -> DataFrame:
 
 
 def _quantiles(df: DataFrame, col: str, level: str) -> DataFrame:
-    q = F.percentile(F.col(col), F.array(F.lit(0.5), F.lit(0.75), F.lit(0.9)))
-    return df.agg(q.alias("q")).select(F.lit(level).alias("nivel"), F.col("q")[0].alias("p50"),
+    return exact_percentiles(df, {col: [0.5, 0.75, 0.9]}).withColumnRenamed(col, "q").select(F.lit(level).alias("nivel"), F.col("q")[0].alias("p50"),
                                        F.col("q")[1].alias("p75"), F.col("q")[2].alias("p90"))
 
 

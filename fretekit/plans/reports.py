@@ -54,11 +54,10 @@ def reduction_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reduction_rows(dm: DataFrame) -> DataFrame:
-    opp = O.opportunity_cluster_first(dm)
+    opp = O.opportunity_cluster_first(dm, keep=("rota_municipio", "transportadora", "volume_ton"))
     selected = S.ep_representative_routes(R.route_aggregates(dm)).select("rota_municipio", "selecionada")
     temporal = R.route_temporal_class(dm).select("rota_municipio", F.col("classe").alias("classe_temporal"))
-    j = opp.join(dm.select("linha", "rota_municipio", "transportadora", "volume_ton"), "linha")
-    j = join_nulls(j, sized(join_nulls(selected, temporal, "rota_municipio")), "rota_municipio", "left")
+    j = join_nulls(opp, sized(join_nulls(selected, temporal, "rota_municipio")), "rota_municipio", "left")
     return (j.select("linha", "rota_municipio", "transportadora", "cluster", "microrregiao", "volume_ton", "preco",
                      "referencia", "oportunidade", "impacto", "acao", "preco_sugerido", "selecionada",
                      "classe_temporal")
@@ -84,29 +83,33 @@ def medallion_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 def integrated_report(spark: SparkSession, base: str) -> DataFrame:
-    """Phase-two report, one row per municipal route: metrics, model price and savings, carrier choice.
-
-    Delivery-level predictions are reduced to one row per route before any join,
-    so joining them to route metrics cannot multiply rows.
-    """
+    """One row per municipal route: metrics, model price and savings, carrier choice."""
     from fretekit.operators import carriers as C
     from fretekit.operators import models as MD
     from fretekit.operators import prices as P
     from fretekit.plans import models as PM
 
     d = tables.deliveries(spark, base)
-    metrics = P.route_metrics(d)
     pred = MD.predict_price(PM.price_model(spark, base), d, MD.REPORT_COLUMNS)
+    best = C.best_carrier_per_route(d, C.carrier_scorecard(d))
+    return integrated_rows(P.route_metrics(d), pred, best, PM.selection_by_route(spark, base))
+
+
+def integrated_rows(metrics: DataFrame, pred: DataFrame, best: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Route metrics with model prices, the best-scored carrier and the carrier model's choice.
+
+    Delivery-level predictions are reduced to one row per route before any join,
+    so joining them to route metrics cannot multiply rows.
+    """
     saving = F.when(F.col("percentual") > 10, (F.col("tku") - F.col("preco_previsto")) * F.col("volume_ton")
                     * F.col("distancia_km"))
     model_side = pred.groupBy("rota_municipio").agg(
         F.avg("preco_previsto").alias("preco_previsto_medio"),
         F.coalesce(F.sum(saving), F.lit(0.0)).alias("economia_potencial"),
         F.count_if(F.col("percentual") > 10).alias("entregas_acima_modelo"))
-    best = C.best_carrier_per_route(d, C.carrier_scorecard(d)).select(
+    best = best.select(
         "rota_municipio", F.col("transportadora").alias("transportadora_melhor_score"), "score_final")
-    chosen = PM.selection_by_route(spark, base).select(
-        "rota_municipio", "transportadora_prevista", "confianca")
+    chosen = chosen.select("rota_municipio", "transportadora_prevista", "confianca")
     out = metrics
     for side in (model_side, best, chosen):
         out = join_nulls(out, side, "rota_municipio", "left")

@@ -4,11 +4,13 @@ import datetime
 import random
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fretekit.operators import carriers as C
 from fretekit.operators import models as M
 from fretekit.plans import features as feature_queries
+from fretekit.plans import models as model_queries
 from fretekit.plans import tables
 from fretekit.sources import api
 from tests.builders import deliveries
@@ -110,3 +112,20 @@ def test_all_features_hold_every_group(spark):
     whole = feature_queries.features_all(spark, base)
     assert {c for g in groups for c in g.columns} <= set(whole.columns) and len(set(whole.columns)) == len(whole.columns)
     assert whole.count() == groups[0].count()
+
+
+def test_saved_price_model_predicts_as_before(spark, sample, tmp_path):
+    model = M.train_price_model(sample, num_trees=5, max_depth=5)[0]
+    model.write().overwrite().save(str(tmp_path / "m"))
+    before, after = ({r.linha: r.preco_previsto for r in M.predict_price(m, sample).collect()}
+                     for m in (model, PipelineModel.load(str(tmp_path / "m"))))
+    assert len(before) == 400 and before == after and len(set(before.values())) > 1
+
+
+def test_price_model_is_trained_once_per_input(spark, monkeypatch):
+    base, fits = data_dir("sf0.001"), []
+    train = M.train_price_model
+    monkeypatch.setattr(M, "train_price_model", lambda d: fits.append(1) or train(d, num_trees=3, max_depth=4))
+    monkeypatch.setattr(model_queries, "MODEL_VERSION", "few trees")
+    first, second = ({r.linha: r.preco_previsto for r in model_queries.predict_price(spark, base).collect()} for _ in range(2))
+    assert first == second and len(fits) == 1

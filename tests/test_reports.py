@@ -110,3 +110,26 @@ def test_group_medians_equal_sorted_middle(spark):
     got = {r.g: r.m for r in group_medians(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", "m").collect()}
     want = {g: statistics.median([v for h, v in rows if h == g and v is not None]) for g, v in rows if v is not None}
     assert got == pytest.approx(want)
+
+
+def test_trend_query_writes_its_report(spark, tmp_path):
+    found = trends.microregion_trend(spark, data_dir("sf0.001"), str(tmp_path / "r"))
+    report = {r.microrregiao: r for r in spark.read.json(str(tmp_path / "r")).collect()}
+    rows = found.collect()
+    assert rows and {r.microrregiao for r in rows} == set(report)
+    for r in rows:
+        assert len(report[r.microrregiao].evolucao_mensal) == r.meses and 1 <= len(report[r.microrregiao].ultimos_faturamentos) <= 5
+
+
+def test_integrated_report_has_one_row_per_route(spark):
+    # predictions made up for the test
+    pred = spark.createDataFrame([("A", 2.0, 1.0, 50.0, 3.0, 10.0), ("A", 1.0, 1.0, 0.0, 5.0, 10.0), (None, 1.2, 1.0, 16.0, 1.0, 10.0)],
+                                 "rota_municipio string, tku double, preco_previsto double, percentual double, volume_ton double, distancia_km double")
+    metrics = spark.createDataFrame([("A", 2), (None, 1), ("B", 4)], "rota_municipio string, entregas long")
+    best = spark.createDataFrame([("A", "x", 0.5), (None, "y", 0.1)], "rota_municipio string, transportadora string, score_final double")
+    chosen = spark.createDataFrame([("A", "z", 0.9), ("B", "z", 0.8)], "rota_municipio string, transportadora_prevista string, confianca double")
+    got = {r.rota_municipio: r for r in reports.integrated_rows(metrics, pred, best, chosen).collect()}
+    assert len(got) == 3 and reports.integrated_rows(metrics, pred, best, chosen).count() == 3
+    assert got["A"].economia_potencial == 30.0 and got["A"].entregas_acima_modelo == 1 and got["A"].transportadora_melhor_score == "x"
+    assert got[None].economia_potencial == pytest.approx(2.0) and got[None].transportadora_prevista is None
+    assert got["B"].preco_previsto_medio is None and got["B"].confianca == 0.8
