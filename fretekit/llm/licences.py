@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fretekit.llm.columns import once
+
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -99,11 +101,6 @@ def rare_first(rows: DataFrame, vocabulary: list[str]) -> list[str]:
     return sorted(vocabulary, key=lambda w: (often.get(w, 0), w))
 
 
-def _once(value: Column, use) -> Column:
-    """``use`` applied to a value that is found once, however often ``use`` names it."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def _notice_place(notice: Notice, ranked: list[str]) -> Column:
     """Label of the notice, where in ``words`` it begins and which share of it is in place; null where it is missing."""
     own, words, text = notice.words, F.col("words"), _list(notice.words)
@@ -122,12 +119,12 @@ def _notice_place(notice: Notice, ranked: list[str]) -> Column:
             (in_place(numbers, begin) / len(own)).alias("share"), (-begin).alias("back"))))
 
     rarest = F.slice(F.array_intersect(_list(distinct), F.col("known")), 1, ANCHORS)
-    place = _once(rarest, lambda anchors: _once(
+    place = once(rarest, lambda anchors: once(
         F.filter(numbers, lambda p: F.array_contains(anchors, F.get(text, p))), lambda postings: best_place(anchors, postings)))
     alike = F.size(F.array_intersect("known", _list(distinct))) >= LEAST_WORDS * len(distinct)
     joined = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-    complete = _once(joined, lambda t: F.forall(F.array(*[F.lit(f" {p} ") for p in notice.phrases]), lambda p: F.contains(t, p)))
-    return F.when(alike & complete, _once(place, lambda p: F.when(p.isNotNull(), F.struct(
+    complete = once(joined, lambda t: F.forall(F.array(*[F.lit(f" {p} ") for p in notice.phrases]), lambda p: F.contains(t, p)))
+    return F.when(alike & complete, once(place, lambda p: F.when(p.isNotNull(), F.struct(
         F.lit(notice.label).alias("label"), (-p["back"]).cast("long").alias("start"), p["share"].alias("share")))))
 
 

@@ -18,10 +18,12 @@ from collections.abc import Iterable, Mapping
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fretekit.llm.columns import placed
+
 #: Levels that one builder adds, and the leaves of its block.
 BITS = 12
 BLOCK = 1 << BITS
@@ -93,19 +95,6 @@ def _prove(rows: pa.Table, log: pa.Table) -> pa.Table:
             .append_column("sides", pa.array(["".join(x) + log["sides"] for x in zip(none, *sides)])))
 
 
-def _placed(rows: DataFrame, path: str) -> DataFrame:
-    """Add each row's ``place`` in its ``tree`` by ``id``, then digest, and the tree's ``size``."""
-    (rows.repartitionByRange("tree", "id", "digest").sortWithinPartitions("tree", "id", "digest")
-     .withColumns({"part": F.spark_partition_id(), "at": F.monotonically_increasing_id()}).write.parquet(path))
-    rows = rows.sparkSession.read.parquet(path)
-    tree = Window.partitionBy("tree")
-    before = tree.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (rows.groupBy("tree", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
-             .select("tree", "part", F.sum("n").over(tree).alias("size"),
-                     (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift")))
-    return rows.join(parts, ["tree", "part"]).withColumn("place", F.col("at") + F.col("shift")).drop("part", "at", "shift")
-
-
 def _grow(leaves: DataFrame, path: str) -> list[DataFrame]:
     """Build the trees over ``leaves`` (tree, place, size, digest); the logs of all rounds."""
     logs, most = [], leaves.agg(F.max("size")).first()[0] or 0
@@ -161,10 +150,10 @@ def build_manifest(docs: DataFrame, path: str, columns: list[str], id_col: str =
     docs.select(F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit("-")).alias("tree"),
                 F.col(id_col).alias("id"), leaf_digest(F.col(c) for c in columns).alias("digest"),
                 F.struct(F.lit(0).alias("_"), *[c.alias(n) for n, c in keep.items()]).alias("keep")).write.parquet(f"{path}/digests")
-    leaves = _placed(spark.read.parquet(f"{path}/digests"), f"{path}/leaves")
+    leaves = placed(spark.read.parquet(f"{path}/digests"), "tree", ["id", "digest"], f"{path}/leaves")
     logs = _grow(leaves, f"{path}/log")
     groups = _roots(logs).select(F.lit("").alias("tree"), F.col("tree").alias("id"), F.col("root").alias("digest"))
-    groups = _placed(groups, f"{path}/groups")
+    groups = placed(groups, "tree", ["id", "digest"], f"{path}/groups")
     top_logs = _grow(groups, f"{path}/group-log")
     above = (_proofs(groups, top_logs).join(_roots(top_logs), "tree")
              .select(F.col("id").alias("tree"), F.col("digest").alias("subroot"), "root", F.col("siblings").alias("more"),

@@ -92,7 +92,8 @@ def draw_mix(docs: DataFrame, levels: Mapping[str, Column | str], weights: Mappi
     leaves = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     plan = leaf_budgets(leaves, names, weights, epochs, budget).select(
         "leaf", F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int").alias("passes"),
-        (F.col("budget") % F.col("tokens")).alias("rest")).where("passes > 0 or rest > 0")
+        "budget", "tokens").withColumn("rest", F.greatest(F.col("budget") - F.col("passes") * F.col("tokens"), F.lit(0.0))).drop(
+        "budget", "tokens").where("passes > 0 or rest > 0")
     # rows of one leaf are spread over several keys, so that a large leaf is not one task
     plan = plan.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     joined = rows.withColumn("part", F.pmod("draw", F.lit(SPREAD)).cast("int")).join(plan, ["leaf", "part"])

@@ -4,7 +4,7 @@ Three patterns find the usual shapes: an assignment to a name like ``token``, a
 and a long hexadecimal number.  Beyond them, long strings of letters, digits and ``+/=_-`` count as
 secrets when their characters look random: the Shannon entropy of some 20-character window exceeds the
 limit of the string's character class.  Strings of letters only need capitals that change too often for joined
-words, or a higher entropy.  Strings that match the allow-list are left alone.
+words, or a higher entropy.  Strings of digits only are not measured, as long numbers are common, nor are strings that match the allow-list.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fretekit.llm.columns import once, running_sums
+
 #: Kind, pattern, the group that must be long enough, and its least length; in order of precedence.
 PATTERNS = [
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -30,22 +32,17 @@ SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 def _matches(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
     """Spans of the pattern's matches: the text between matches and the matches add up to positions."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    checked = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    parts = F.zip_with(F.split(text, pattern, -1), F.zip_with(found, checked, lambda f, c: F.struct(
-        f.alias("value"), F.length(c).alias("size"))), lambda gap, m: F.struct(F.length(gap).alias("gap"), m.alias("m")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    found = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
+                       lambda f, c: F.struct(f.alias("value"), F.length(c).alias("size")))
 
-    def add(state: Column, part: Column) -> Column:
-        begin = state["at"] + part["gap"]
-        end = begin + F.length(part["m"]["value"])
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
-                        part["m"]["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(part["m"]["size"] >= least, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+    def spans(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+        steps = F.zip_with(gaps, found, lambda gap, m: (F.length(gap) + F.length(m["value"])).cast("bigint"))
+        return F.array_compact(F.zip_with(once(steps, running_sums), found, lambda end, m: F.when(m["size"] >= least, F.struct(
+            (end - F.length(m["value"])).cast("int").alias("start"), F.lit(rank).alias("rank"), end.cast("int").alias("end"),
+            F.lit(kind).alias("kind"), m["value"].alias("value")))))
 
-    spans = F.aggregate(F.filter(parts, lambda p: p["m"].isNotNull()), start, add, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(pattern), once(found, spans)).otherwise(F.array().cast(SPAN))
 
 
 def window_entropy(value: Column, width: int = WINDOW) -> Column:
@@ -86,22 +83,35 @@ def _looks_random(value: Column, allowed: list[str]) -> Column:
     return F.when(known | (limit > 8), False).otherwise(window_entropy(value) > limit)
 
 
-def _outside(candidate: Column, spans: Column) -> Column:
-    """Pieces of a candidate, long enough to be tested, that none of the sorted ``spans`` covers."""
-    def piece(begin: Column, end: Column) -> Column:
-        value = F.substring(candidate["value"], begin - candidate["start"] + 1, end - begin)
-        return F.when(end - begin >= WINDOW, F.array(F.struct(
-            begin.alias("start"), candidate["rank"].alias("rank"), end.alias("end"), candidate["kind"].alias("kind"),
-            value.alias("value")))).otherwise(F.array().cast(SPAN))
+def _events(spans: Column, begin: int, end: int) -> Column:
+    """Both ends of all spans, as places with a number each."""
+    return F.flatten(F.transform(spans, lambda s: F.array(
+        F.struct(s["start"].alias("at"), F.lit(begin).cast("bigint").alias("step")),
+        F.struct(s["end"].alias("at"), F.lit(end).cast("bigint").alias("step")))))
+
+
+def _swept(events: Column, use) -> Column:
+    """``use`` applied to the sorted events and the sums of their numbers up to each."""
+    return once(F.array_sort(events), lambda e: once(F.transform(e, lambda x: x["step"]), lambda steps: once(
+        running_sums(steps), lambda sums: use(e, sums))))
+
 
-    def cut(state: Column, span: Column) -> Column:
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.concat(state["pieces"], piece(state["at"], span["start"])).alias("pieces"))
+def _outside(candidates: Column, spans: Column) -> Column:
+    """Pieces of the candidates, long enough to be tested, that none of the ``spans`` covers."""
+    begun, covered = 1 << 40, 1 << 20  # a sum tells which candidate began last, how many spans are open, and if a candidate is
 
-    touching = F.filter(spans, lambda s: (s["start"] < candidate["end"]) & (candidate["start"] < s["end"]))
-    start = F.struct(candidate["start"].alias("at"), F.array().cast(SPAN).alias("pieces"))
-    return F.when(F.size(touching) == 0, F.array(candidate)).otherwise(F.aggregate(
-        touching, start, cut, lambda s: F.concat(s["pieces"], piece(s["at"], candidate["end"]))))
+    def pieces(events: Column, sums: Column) -> Column:
+        def piece(state: Column, k: Column) -> Column:
+            own = F.get(candidates, (F.shiftright(state, 40) - 1).cast("int"))
+            begin, end = F.get(events, k)["at"], F.get(events, k + 1)["at"]
+            return F.when((state % begun == 1) & (end - begin >= WINDOW), F.struct(
+                begin.alias("start"), own["rank"].alias("rank"), end.alias("end"), own["kind"].alias("kind"),
+                F.substring(own["value"], begin - own["start"] + 1, end - begin).alias("value")))
+
+        return F.array_compact(F.transform(sums, piece))
+
+    return F.when(F.size(spans) == 0, candidates).otherwise(_swept(
+        F.concat(_events(candidates, begun + 1, -1), _events(spans, covered, -covered)), pieces))
 
 
 def with_spans(docs: DataFrame, text_col: str = "text", allowed: list[str] | None = None,
@@ -111,7 +121,7 @@ def with_spans(docs: DataFrame, text_col: str = "text", allowed: list[str] | Non
     allowed = ALLOWED if allowed is None else allowed
     base = F.flatten(F.array(*[_matches(text, kind, rank, *rule) for rank, (kind, *rule) in enumerate(PATTERNS)]))
     more = _matches(text, "entropy", len(PATTERNS), CANDIDATE, 0, WINDOW)
-    pieces = F.flatten(F.transform("_more", lambda m: _outside(m, F.col(into))))
+    pieces = _outside(F.col("_more"), F.col(into))
     new = F.filter("_more", lambda m: _looks_random(m["value"], allowed))
     return (docs.withColumns({into: F.array_sort(base), "_more": more}).withColumn("_more", pieces)
             .withColumn(into, F.array_sort(F.concat(into, new))).drop("_more"))
@@ -145,14 +155,19 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[SECRET]"
     Overlapping secrets become one mask.  All rows and columns stay.
     """
     text = F.col(text_col)
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
-    def cut(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.when(span["start"] >= state["at"], F.struct(
-            F.concat(state["out"], between, F.lit(mask)).alias("out"), span["end"].alias("at"))).otherwise(
-            F.struct(state["out"].alias("out"), F.greatest(state["at"], span["end"]).alias("at")))
+    def masked(events: Column, open_spans: Column) -> Column:
+        pairs = F.zip_with(events, open_spans, lambda e, n: F.struct(e["at"].alias("at"), e["step"].alias("step"), n.alias("n")))
+        begins = F.filter(pairs, lambda p: (p["n"] == 1) & (p["step"] == 1))
+        ends = F.filter(pairs, lambda p: p["n"] == 0)
+
+        def between(chars: Column, ends: Column) -> Column:
+            edges = F.concat(F.transform(begins, lambda p: p["at"]), F.array(F.size(chars)))
+            return F.transform(edges, lambda at, k: once(F.coalesce(F.get(ends, k - 1)["at"], F.lit(0)), lambda end: F.array_join(
+                F.slice(chars, end + 1, at - end), "")))
+
+        return F.array_join(once(F.split(text, ""), lambda chars: once(ends, lambda e: between(chars, e))), mask)
 
-    masked = F.aggregate("_spans", start, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    masked = _swept(_events(F.col("_spans"), 1, -1), masked)
     return (with_spans(docs, text_col, allowed, "_spans")
             .withColumn(text_col, F.when(F.size("_spans") > 0, masked).otherwise(text)).select(docs.columns))

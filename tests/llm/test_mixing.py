@@ -75,3 +75,13 @@ def test_draws_whole_passes_and_a_prefix(spark):
     assert max(n for (i, _), n in often.items() if i != 1) == 1 and {5000, 5001}.isdisjoint(i for i, _ in often)
     assert sorted(map(tuple, drawn), key=str) == sorted(map(tuple, draw_mix(docs.repartition(7), levels, {("small",): 4, ("big",): 1}, epochs=3).collect()), key=str)
     assert draw_mix(docs.limit(0), levels, {}).count() == 0
+
+
+def test_fractional_weights_do_not_draw_a_pass_twice(spark):
+    rows = [(k, "one two", f"g{k % 3}") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for weights in ({(f"g{k}",): 0.1 for k in range(3)}, {("g0",): 0.7, ("g1",): 0.7, ("g2",): 0.7}):
+        drawn = Counter((r.doc_id, r.epoch) for r in draw_mix(docs, {"source": "source"}, weights).collect())
+        assert set(drawn.values()) == {1} and set(drawn) == {(k, 0) for k in range(60)}
+    alone = docs.where("source = 'g0'")
+    assert sorted(r.doc_id for r in draw_mix(alone, {"source": "source"}, {("g0",): 0.7}).collect()) == list(range(0, 60, 3))

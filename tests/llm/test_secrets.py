@@ -2,6 +2,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -84,3 +85,17 @@ def test_secrets_joined_to_a_pattern_match_are_found(spark):
         1: "access:3:23,entropy:23:64", 2: "entropy:3:44,access:44:64,entropy:64:105", 3: "access:0:20"}
     assert {r.doc_id: r.text for r in mask_secrets(docs).collect()} == {
         1: "id [SECRET][SECRET] end", 2: "id [SECRET][SECRET][SECRET] end", 3: "[SECRET]/short"}
+
+
+def test_time_grows_in_step_with_the_text(spark):
+    # credentials made up for the test
+    line = "token=abcdefgh1 q7Zr2LxV9bTn4KpW8sYd, 𝒳é "
+    took, n = {}, {}
+    for often in (1000, 1000, 10_000):
+        docs = spark.createDataFrame([(1, line * often)], "doc_id long, text string")
+        begin = time.monotonic()
+        n[often] = find_secrets(docs).select("n_assign", "n_entropy").first()
+        text = mask_secrets(docs).first().text
+        took[often] = time.monotonic() - begin
+        assert tuple(n[often]) == (often, often) and text == "[SECRET] [SECRET], 𝒳é " * often
+    assert took[10_000] < 25 * took[1000] + 2
