@@ -2,12 +2,14 @@
 
 A text is its lower-cased words and one end mark; words that training never saw count as one unknown word.
 The probability of a word mixes three estimates: after the word before it, on its own, and all words alike.
-Every pair of neighbouring words has a count of its own, so the table of pairs grows with the corpus.  The weights
-of the mixture depend on how often the word before was seen.  Expectation-maximisation finds them on the counts of
-texts that the estimates were not made from; those texts also tell how common unknown words are.
-
-Counts of words and pairs stay distributed.  The most frequent ones, up to ``VOCABULARY`` and ``PAIRS``, are sent to
-every task, so only the rarer pairs of a text are looked up with a join.
+Every word and every pair of neighbouring words has a count of its own, so the counts grow with the corpus.  The
+weights of the mixture depend on how often the word before was seen.  Expectation-maximisation finds them on the
+counts of texts that the estimates were not made from; those texts also tell how common unknown words are.
+
+Texts are handled in slices of a few megabytes.  A slice lists each of its words and pairs once, as a 64-bit code.
+The codes are dealt out to groups by their value, each group adds up its counts over the corpus, and the counts go
+back to the slices that listed them.  A frequent word is one code among many of a slice, so no group is
+larger than others, and no table of counts is sent to every task.
 """
 
 from __future__ import annotations
@@ -18,48 +20,139 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fretekit.llm.words import slices, split_words, sums, word_codes
 from fretekit.sources.sinks import run_folder
 
-VOCABULARY = 300_000
-PAIRS = 250_000
-#: Text bytes counted at once; words and pairs that repeat within them are sent on once.
-COUNT_BYTES = 2 << 20
-#: Stands for the word after in rows that carry a text's own columns; no word has this number.
-NO_WORD = 1 << 62
+#: Text bytes of a slice; words and pairs that repeat within it are counted there.
+SLICE_BYTES = 6 << 20
+#: Words of all texts for each group of codes; bounds the memory of a task that adds up counts.
+GROUP_WORDS = 3_000_000
+HELD_OUT, ASIDE, FIT = 0, 1, 2
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct words, and for all words their place among these and texts' starts."""
-    words, starts = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
-    encoded = words.dictionary_encode()
-    return encoded.dictionary, encoded.indices.to_numpy(zero_copy_only=False), starts
+def _pack(values: np.ndarray) -> bytes:
+    """Compress whole numbers.  Their first bytes, mostly zero, are put together."""
+    planes = np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
 
+def _unpack(packed: bytes) -> np.ndarray:
+    count = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 8 * count, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, count).T).view(np.uint64).reshape(count)
 
-def _rare_numbers(words: pa.Array) -> np.ndarray:
-    """Negative numbers that stand for words outside the vocabulary."""
-    return -(word_codes(words) >> np.uint64(2)).astype(np.int64) - 1
 
+def _slice_texts(limit: int) -> Task:
+    """Task that turns texts into slices: the codes of their distinct words, and each token's place among these."""
 
-def _numbers(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """Number of each word: its place in the vocabulary from 1, or a negative one; 0 is the edge of a text."""
-    place = pc.fill_null(pc.index_in(words, vocabulary), -1).to_numpy(zero_copy_only=False).astype(np.int64)
-    return np.where(place >= 0, place + 1, _rare_numbers(words))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            use = batch.column("use").to_numpy()
+            for own_use in np.unique(use):
+                for part in slices([batch.filter(pa.array(use == own_use))], "text", limit):
+                    words, starts = split_words(pc.ascii_lower(pc.fill_null(part.column("text"), "")))
+                    encoded = words.dictionary_encode()
+                    # place 0 is the end mark, which closes every text
+                    tokens = np.zeros(len(words) + part.num_rows, np.int64)
+                    tokens[np.arange(len(words)) + np.repeat(np.arange(part.num_rows), np.diff(starts))] = (
+                        encoded.indices.to_numpy(zero_copy_only=False) + 1)
+                    codes = np.concatenate([np.zeros(1, np.uint64), word_codes(encoded.dictionary)]) | np.uint64(1)
+                    # frequent words first, as small numbers take less space
+                    often = np.argsort(-np.bincount(tokens, minlength=len(codes)), kind="stable")
+                    place = np.empty_like(often)
+                    place[often] = np.arange(len(often))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([number]), pa.array([own_use], pa.int32()), pa.array([len(tokens)]),
+                         pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("id")),
+                         *[pa.array([_pack(x)], pa.binary()) for x in (np.diff(starts) + 1, codes[often], place[tokens])]],
+                        ["slice", "use", "n", "ids", "sizes", "words", "tokens"])
+                    number += 1
 
+    return run
 
-def _pairs(numbers: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word and end mark (0) of all texts, and what is before it (0 at a text's start): before, after."""
-    after = np.zeros(len(numbers) + len(starts) - 1, np.int64)
-    after[np.arange(len(numbers)) + np.repeat(np.arange(len(starts) - 1), np.diff(starts))] = numbers
-    return np.concatenate([[0], after[:-1]]).astype(np.int64)[:len(after)], after
 
+def _listed(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of a slice's words (odd) and pairs (even) in order, their counts, and the places of words and of tokens' pairs.
 
-def _pair_codes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return before.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + after.astype(np.uint64)
+    Every text ends with an end mark, so the token before a text's first one is an end mark too.
+    """
+    codes = words[np.roll(tokens, 1)] * np.uint64(0x9E3779B97F4A7C15)
+    codes ^= codes >> np.uint64(29)
+    codes += words[tokens]
+    codes *= np.uint64(0xD6E8FEB86659FD93)
+    pairs, pair, times = np.unique(codes & ~np.uint64(1), return_inverse=True, return_counts=True)
+    codes = np.concatenate([words, pairs])
+    order = np.argsort(codes, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    counts = np.concatenate([np.bincount(tokens, minlength=len(words)), times])
+    return codes[order], counts[order], place[:len(words)], place[len(words):][pair]
+
+
+def _deal_codes(groups: int) -> Task:
+    """Task that deals the codes of every slice out to ``groups`` equal ranges."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, use, words, tokens in zip(*[batch.column(c) for c in ("slice", "use", "words", "tokens")]):
+                codes, counts, _, _ = _listed(_unpack(words.as_py()), _unpack(tokens.as_py()).astype(np.int64))
+                group, first = np.unique((codes >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32), return_index=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(group.astype(np.int64)), pa.array([number.as_py()] * len(group)), pa.array([use.as_py()] * len(group), pa.int32()),
+                     pa.array([_pack(np.diff(x, prepend=np.uint64(0))) for x in np.split(codes, first[1:])], pa.binary()),
+                     pa.array([_pack(x) for x in np.split(counts, first[1:])], pa.binary())],
+                    ["group", "slice", "use", "codes", "counts"])
+
+    return run
+
+
+def _add_counts(asked: pa.Table) -> pa.Table:
+    """Counts over the corpus for every slice that lists codes of one group.
+
+    The first row also has the group's number of words seen in training, and how often those that are not in the texts
+    to fit occur in the texts set aside.
+    """
+    codes = [np.cumsum(_unpack(x), dtype=np.uint64) for x in asked.column("codes").to_pylist()]
+    ends = np.cumsum([len(x) for x in codes])
+    distinct, place = np.unique(np.concatenate(codes), return_inverse=True)
+    use = np.repeat(asked.column("use").to_numpy(), [len(x) for x in codes])
+    counts = np.concatenate([_unpack(x) for x in asked.column("counts").to_pylist()])
+    fit, aside = (np.bincount(place, counts * (use == u), len(distinct)).astype(np.int64) for u in (FIT, ASIDE))
+    word = distinct & np.uint64(1) == 1
+    once = np.arange(len(codes)) == 0
+    return pa.table({
+        **{name: asked.column(name) for name in ("slice", "use", "group")},
+        **{name: pa.array([_pack(x) for x in np.split(n[place], ends[:-1])], pa.binary()) for name, n in (("fit", fit), ("aside", aside))},
+        "types": pa.array(once * np.count_nonzero(word & (fit + aside > 0))), "new": pa.array(once * aside[word & (fit == 0)].sum())})
+
+
+def _token_counts(own: pa.Table, answers: pa.Table, columns: list[str]) -> Iterator[np.ndarray]:
+    """How often each token's pair, the word before it and the word itself were seen, as the sum of ``columns``."""
+    words, tokens = (_unpack(own.column(c)[0].as_py()) for c in ("words", "tokens"))
+    tokens = tokens.astype(np.int64)
+    _, _, word, pair = _listed(words, tokens)
+    answers = answers.sort_by("group")
+    seen = sum(np.concatenate([_unpack(x) for x in answers.column(c).to_pylist()]).astype(np.int64) for c in columns)
+    return (seen[place] for place in (pair, word[np.roll(tokens, 1)], word[tokens]))
+
+
+def estimates(pair: np.ndarray, before: np.ndarray, word: np.ndarray, tokens: int, new: float) -> np.ndarray:
+    """Probability of words after the one before, and on their own, from their counts among ``tokens``.
+
+    ``new`` is the share of words that are seen for the first time.
+    """
+    unknown = max(0.5, tokens * new)
+    return np.stack([pair / np.maximum(before, 1), np.where(word > 0, word, unknown) / (tokens + unknown)])
+
+
+def buckets(before: np.ndarray) -> np.ndarray:
+    """Bucket of each count of the word before: its number of binary digits, 0 for none."""
+    return np.floor(np.log2(before + 1)).astype(np.int64)
 
 
 def learn_weights(bucket: np.ndarray, parts: np.ndarray, counts: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -79,175 +172,67 @@ def learn_weights(bucket: np.ndarray, parts: np.ndarray, counts: np.ndarray, rou
     return weights / weights.sum(1, keepdims=True)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text", COUNT_BYTES):
-        own, code, starts = _tokens(part.column("text"))
-        fold = np.repeat(part.column("fold").to_numpy(), np.diff(starts))
-        yield pa.RecordBatch.from_arrays(
-            [own, *[pa.array(np.bincount(code[keep], minlength=len(own))) for keep in (fold != 1, fold == 1)]],
-            ["word", "fit", "aside"])
-
-
-def _count_pairs(vocabulary: pa.Array) -> Task:
-    """Task that counts pairs of neighbouring words in the texts to fit, set aside and held out."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", COUNT_BYTES):
-            own, code, starts = _tokens(part.column("text"))
-            before, after = _pairs(_numbers(own, vocabulary)[code], starts)
-            fold = np.repeat(part.column("fold").to_numpy(), np.diff(starts) + 1)
-            _, first, pair = np.unique(_pair_codes(before, after), return_index=True, return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(before[first]), pa.array(after[first]),
-                 *[pa.array(np.bincount(pair[keep], minlength=len(first))) for keep in ((fold != 0) & (fold != 1), fold == 1, fold == 0)]],
-                ["before", "after", "fit", "aside", "held"])
-
-    return run
-
-
-def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(_rare_numbers(batch.column("word"))), batch.column("fit"), batch.column("count")], ["key", "fit", "count"])
-
-
-def _least_count(rows: DataFrame, column: str, most: int) -> int:
-    """The lowest count that ``most`` rows at most reach."""
-    sizes = rows.where(F.col(column) > 0).groupBy(column).agg(F.count("*").alias("n")).toPandas().sort_values(column, ascending=False)
-    fits = sizes[sizes["n"].cumsum() <= most]
-    return int(fits[column].min()) if len(fits) else 1 << 62
-
-
-def _with_word_counts(pairs: DataFrame, rare: DataFrame, fit: np.ndarray, count: np.ndarray) -> DataFrame:
-    """Add how often both words of each pair were seen: ``before_fit``, ``before_count``, ``after_fit``, ``after_count``.
-
-    ``fit`` and ``count`` have the counts of frequent words by number, ``rare`` those of all others.
-    """
-    added = [f"{side}_{kind}" for side in ("before", "after") for kind in ("fit", "count")]
-    frequent = (F.col("before") >= 0) & (F.col("after") >= 0)
-    looked_up = pairs.where(~frequent)
-    for side, other in (("before", "after"), ("after", "before")):
-        # where this side's word is frequent, the other one is rare and spreads the rows
-        looked_up = looked_up.withColumn("key", F.when(F.col(side) < 0, F.col(side)).otherwise(F.col(other))).join(
-            rare.select("key", F.col("fit").alias(f"{side}_fit"), F.col("count").alias(f"{side}_count")), "key", "left").drop("key")
-    every = pairs.where(frequent).select("*", *[F.lit(None).cast("long").alias(c) for c in added]).unionByName(looked_up)
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in added:
-                number = batch.column(name.split("_")[0]).to_numpy()
-                own = pc.fill_null(batch.column(name), 0).to_numpy(zero_copy_only=False)
-                table = fit if name.endswith("fit") else count
-                batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(
-                    np.where(number >= 0, table[np.maximum(number, 0)], own)))
-            yield batch
-
-    return every.mapInArrow(fill, every.schema)
-
-
-def _bucket(count: Column) -> Column:
-    return F.floor(F.log2(count + 1)).cast("int")
-
-
 def score_texts(docs: DataFrame, fold, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log probabilities of every text under a model of the texts with a ``fold`` other than 0.
 
     ``fold`` is a column of whole numbers; texts of fold 1 set the mixing weights, a missing fold counts as 0.
     Returns ``id_col``, ``held_out`` (fold 0), ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (add-0.1 estimate of single words) and ``score``.  A missing text is an end mark only.  Repeated
-    rows are returned and counted repeatedly.  Without training texts every word is as likely as any other.
+    rows are returned and counted repeatedly.  Without training texts every word is as likely as any other.  An empty
+    table gives an empty result.  A text longer than a slice is a slice of its own.  Other columns of ``docs``
+    are ignored, whatever their names.  Words and pairs are told apart by 63-bit hashes.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "language-model")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(fold, F.lit(0)).cast("int").alias("fold"))
-    (rows.where("fold <> 0").select("text", "fold").mapInArrow(_count_words, "word string, fit long, aside long")
-     .groupBy("word").agg(F.sum("fit").alias("fit"), F.sum("aside").alias("aside")).write.parquet(f"{folder}/words"))
-    words = spark.read.parquet(f"{folder}/words").withColumn("count", F.col("fit") + F.col("aside"))
-    size = words.agg(*[F.coalesce(x, F.lit(0)).alias(n) for n, x in {
-        "all": F.sum("count"), "aside": F.sum("aside"), "new": F.sum(F.when(F.col("fit") == 0, F.col("aside"))),
-        "types": F.count("*")}.items()]).first()
-    texts = rows.agg(F.count_if(~F.col("fold").isin(0, 1)).alias("fit"), F.count_if(F.col("fold") == 1).alias("aside")).first()
-    ends = texts.fit + texts.aside
-    least = _least_count(words, "count", VOCABULARY)
-    known = words.where(F.col("count") >= least).select("word", "fit", "count").toPandas().sort_values(["count", "word"], ascending=[False, True])
-    vocabulary = pa.array(known["word"], pa.string())
-    counts = [np.concatenate([[end], known[c].to_numpy(np.int64)]).astype(np.int64) for c, end in (("fit", texts.fit), ("count", ends))]
-    rare = words.where(F.col("count") < least).mapInArrow(_number_words, "key long, fit long, count long")
-
-    (rows.select("text", "fold").mapInArrow(_count_pairs(vocabulary), "before long, after long, fit long, aside long, held long")
-     .groupBy("before", "after").agg(*[F.sum(c).alias(c) for c in ("fit", "aside", "held")]).write.parquet(f"{folder}/pairs"))
-    pairs = spark.read.parquet(f"{folder}/pairs").withColumns({"count": F.expr("fit + aside"), "seen": F.expr("fit + aside + held")})
+    fold = F.coalesce(fold, F.lit(0))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                       F.when(fold == 0, HELD_OUT).when(fold == 1, ASIDE).otherwise(FIT).alias("use"))
+    kind = rows.schema["id"].dataType.simpleString()
+    rows.mapInArrow(_slice_texts(SLICE_BYTES), f"slice long, use int, n long, ids array<{kind}>, sizes binary, words binary, tokens binary"
+                    ).write.parquet(f"{folder}/slices")
+    texts = spark.read.parquet(f"{folder}/slices")
+    size = {row.use: row.n for row in texts.groupBy("use").agg(F.sum("n").alias("n")).collect()}
+    groups = max(1, -(-sum(size.values()) // GROUP_WORDS))
+    (texts.select("slice", "use", "words", "tokens")
+     .mapInArrow(_deal_codes(groups), "group long, slice long, use int, codes binary, counts binary")
+     .groupBy("group").applyInArrow(_add_counts, "slice long, use int, group long, fit binary, aside binary, types long, new long")
+     .write.parquet(f"{folder}/counts"))
+    counts = spark.read.parquet(f"{folder}/counts")
+    seen = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("types", "new")]).first()
 
     # the unknown word is as common as new words were in the texts set aside
-    new = (size.new + 0.5) / (size.aside + 1)
-    outcomes = float(size.types + 2)  # with the end mark and the unknown word
-
-    def estimates(pair: Column, before: Column, after: Column, tokens: int) -> tuple[Column, Column]:
-        """Probability of a word after the one before it, and on its own."""
-        unknown = max(0.5, tokens * new)
-        own = F.when((after > 0) | (F.col("after") == 0), after).otherwise(F.lit(unknown))
-        return pair / F.greatest(before, F.lit(1)), own / F.lit(tokens + unknown)
-
-    after_pair, alone = estimates(F.col("fit"), F.col("before_fit"), F.col("after_fit"), int(size["all"] - size.aside) + texts.fit)
-    # words with nearly the same estimates are weighed together, by their mean
-    steps = [F.round(4 * F.log2(x + 1e-15)).alias(n) for n, x in (("step", after_pair), ("own_step", alone))]
-    cells = (_with_word_counts(pairs.where("aside > 0"), rare, *counts)
-             .groupBy(_bucket(F.col("before_fit")).alias("bucket"), *steps)
-             .agg(F.sum("aside").alias("n"), F.sum(F.col("aside") * after_pair).alias("after_pair"), F.sum(F.col("aside") * alone).alias("alone"))
-             .toPandas())
+    fitted, aside = size.get(FIT, 0), size.get(ASIDE, 0)
+    tokens, new = fitted + aside, (seen.new + 0.5) / (aside + 1)
+    any_word = 1 / (max(seen.types, 1) + 1)  # the unknown word is one more
+
+    def weigh(own: pa.Table, answers: pa.Table) -> pa.Table:
+        """Tokens set aside by how often the word before was seen; those with nearly the same estimates are taken together."""
+        pair, before, word = _token_counts(own, answers, ["fit"])
+        parts = estimates(pair, before, word, fitted, new)
+        step, own_step = np.round(4 * np.log2(parts + 1e-15)).astype(np.int64)
+        cells = pa.table({"bucket": buckets(before), "step": step, "own_step": own_step, "after_pair": parts[0], "alone": parts[1]})
+        cells = cells.group_by(["bucket", "step", "own_step"]).aggregate([("after_pair", "sum"), ("alone", "sum"), ("alone", "count")])
+        return cells.select(["bucket", "step", "own_step", "after_pair_sum", "alone_sum", "alone_count"]).rename_columns(
+            ["bucket", "step", "own_step", "after_pair", "alone", "n"])
+
+    cells = (texts.where(F.col("use") == ASIDE).select("slice", "words", "tokens").groupBy("slice")
+             .cogroup(counts.where(F.col("use") == ASIDE).select("slice", "group", "fit").groupBy("slice"))
+             .applyInArrow(weigh, "bucket long, step long, own_step long, after_pair double, alone double, n long")
+             .groupBy("bucket", "step", "own_step").agg(*[F.sum(c).alias(c) for c in ("after_pair", "alone", "n")]).toPandas())
     n = cells["n"].to_numpy(np.float64)
     weights = learn_weights(cells["bucket"].to_numpy(np.int64), np.stack(
-        [cells["after_pair"].to_numpy(np.float64) / n, cells["alone"].to_numpy(np.float64) / n, np.full(len(n), 1 / outcomes)]), n)
-
-    tokens = int(size["all"]) + ends
-    base = tokens + 0.1 * (size.types + (ends > 0) + 1)
-    by_pair, alone = estimates(F.col("count"), F.col("before_count"), F.col("after_count"), tokens)
-    pair_weight, own_weight, any_weight = (
-        F.element_at(F.array(*[F.lit(float(w)) for w in column]), _bucket(F.col("before_count")) + 1) for column in weights.T)
-    measures = {"n_known": (F.col("after_count") > 0).cast("long"), "base_score": F.log10((F.col("after_count") + 0.1) / float(base)),
-                "score": F.log10(pair_weight * by_pair + own_weight * alone + any_weight / outcomes)}
-    least = _least_count(pairs, "seen", PAIRS)
-    common = _with_word_counts(pairs.where(F.col("seen") >= least), rare, *counts).select(
-        "before", "after", *[x.alias(c) for c, x in measures.items()]).toPandas()
-    codes = _pair_codes(common["before"].to_numpy(np.int64), common["after"].to_numpy(np.int64))
-    order = np.argsort(codes)
-    # one more entry, for pairs that are not among the frequent ones
-    codes = np.append(codes[order], np.uint64(0))
-    values = {c: np.append(common[c].to_numpy()[order], 0) for c in measures}
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
-        for part in slices(batches, "text", COUNT_BYTES):
-            own, code, starts = _tokens(part.column("text"))
-            before, after = _pairs(_numbers(own, vocabulary)[code], starts)
-            pair = _pair_codes(before, after)
-            place = np.searchsorted(codes[:-1], pair)
-            found = (codes[place] == pair) & (place < len(codes) - 1)
-            place[~found] = len(codes) - 1
-            starts = starts + np.arange(len(starts))
-            text = np.repeat(np.arange(part.num_rows), np.diff(starts))[~found]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row + text), pa.array(before[~found]), pa.array(after[~found]), pa.nulls(len(text), pa.struct(own_fields(part)))],
-                ["row", "before", "after", "own"])
-            numbers = row + np.arange(part.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(numbers), pa.array(numbers), pa.array(np.full(part.num_rows, NO_WORD)), pa.StructArray.from_arrays(
-                    [part.column("id"), pa.array(part.column("fold").to_numpy() == 0), pa.array(np.diff(starts)),
-                     *[pa.array(sums(v[place], starts)) for v in values.values()]], fields=own_fields(part))],
-                ["row", "before", "after", "own"])
-            row += part.num_rows
-
-    def own_fields(part: pa.RecordBatch) -> list[pa.Field]:
-        return [pa.field("id", part.schema.field("id").type), pa.field("held_out", pa.bool_()), pa.field("n_tokens", pa.int64()),
-                pa.field("n_known", pa.int64()), pa.field("base_score", pa.float64()), pa.field("score", pa.float64())]
-
-    kind = rows.schema["id"].dataType.simpleString()
-    parts = rows.mapInArrow(score, "row long, before long, after long, own struct<"
-                            f"id:{kind},held_out:boolean,n_tokens:long,n_known:long,base_score:double,score:double>")
-    others = _with_word_counts(pairs.where(F.col("seen") < least), rare, *counts).select(
-        "before", "after", "count", "before_count", "after_count")
-    whole = parts.join(others, ["before", "after"], "left").select("row", "own", F.col("after"), *[
-        x.alias(c) for c, x in measures.items()]).groupBy("row").agg(
-        F.first("own", ignorenulls=True).alias("own"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in measures])
-    return whole.select(
-        F.col("own.id").alias(id_col), "own.held_out", "own.n_tokens", (F.col("own.n_known") + F.col("n_known")).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), *[(F.col(f"own.{c}") + F.col(c)).alias(c) for c in ("base_score", "score")])
+        [cells["after_pair"].to_numpy(np.float64) / n, cells["alone"].to_numpy(np.float64) / n, np.full(len(n), any_word)]), n)
+
+    def score(own: pa.Table, answers: pa.Table) -> pa.Table:
+        pair, before, word = _token_counts(own, answers, ["fit", "aside"])
+        parts = np.vstack([estimates(pair, before, word, tokens, new), np.full(len(word), any_word)])
+        sizes = _unpack(own.column("sizes")[0].as_py()).astype(np.int64)
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        return pa.table({
+            id_col: own.column("ids")[0].values, "held_out": np.full(len(sizes), own.column("use")[0].as_py() == HELD_OUT),
+            "n_tokens": sizes, "n_known": sums(word > 0, starts), "train_tokens": np.full(len(sizes), tokens),
+            "base_score": sums(np.log10((word + 0.1) / (tokens + 0.1 * (seen.types + 1))), starts),
+            "score": sums(np.log10((weights[buckets(before)].T * parts).sum(0)), starts)})
+
+    return (texts.groupBy("slice").cogroup(counts.select("slice", "group", "fit", "aside").groupBy("slice"))
+            .applyInArrow(score, f"`{id_col}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                 "base_score double, score double"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fretekit.llm import interpolation
-from fretekit.llm.interpolation import _pairs, learn_weights, score_texts
+from fretekit.llm.interpolation import buckets, estimates, learn_weights, score_texts
 
 
 def tokens(text):
@@ -16,9 +16,10 @@ def tokens(text):
     return [w for w in re.split(r"[\x20\x09-\x0D]+", lowered) if w] + [None]
 
 
-@pytest.mark.parametrize("vocabulary", [300_000, 20])
-def test_base_equals_definition_and_mixture_fits_better(spark, monkeypatch, vocabulary):
-    monkeypatch.setattr(interpolation, "VOCABULARY", vocabulary)
+@pytest.mark.parametrize("size", [3_000_000, 700])
+def test_base_equals_definition_and_mixture_fits_better(spark, monkeypatch, size):
+    monkeypatch.setattr(interpolation, "GROUP_WORDS", size)
+    monkeypatch.setattr(interpolation, "SLICE_BYTES", size)
     rng = random.Random(4)
     sounds = ["Th", "er", "on", "an", "ré", "in"]
     rows = [(k, " ".join("".join(rng.choices(sounds, k=rng.choice([1, 2, 5]))) for _ in range(rng.randrange(60)))) for k in range(400)]
@@ -45,9 +46,9 @@ def test_without_training_texts(spark):
     assert score_texts(docs.limit(0), F.lit(1)).count() == 0
 
 
-def test_scores_follow_counts_when_most_words_and_pairs_are_looked_up(spark, monkeypatch):
-    monkeypatch.setattr(interpolation, "PAIRS", 4)
-    monkeypatch.setattr(interpolation, "VOCABULARY", 3)
+def test_scores_follow_counts_in_many_slices_and_groups(spark, monkeypatch):
+    monkeypatch.setattr(interpolation, "GROUP_WORDS", 4)
+    monkeypatch.setattr(interpolation, "SLICE_BYTES", 3)
     rows = [(k + 1, t) for k, t in enumerate(["a b a c", "a b b d e", "c a b", "b a f g", "a b a b", "d a"])]
     words = ["b", "c", "g", "unseen"]
     rows += [(100 + 10 * k, f"a {w}") for k, w in enumerate(words)] + [(200, "a unseen2"), (210, "A  B")]
@@ -73,15 +74,43 @@ def test_weights_follow_the_texts_set_aside():
     assert held_out(learned) > held_out(even) and (learned[bucket, 0] > 0.8).all()
 
 
-def test_pairs_stop_at_text_edges():
-    before, after = _pairs(np.array([3, 4, 5, 6]), np.array([0, 2, 2, 3, 4]))
-    assert before.tolist() == [0, 3, 4, 0, 0, 5, 0, 6] and after.tolist() == [3, 4, 0, 0, 5, 0, 6, 0]
+@pytest.mark.parametrize("size", [3_000_000, 500])
+def test_mixed_score_equals_a_plain_count(spark, monkeypatch, size):
+    monkeypatch.setattr(interpolation, "GROUP_WORDS", size)
+    monkeypatch.setattr(interpolation, "SLICE_BYTES", size)
+    rng = random.Random(8)
+    rows = [(k, " ".join(f"w{int(rng.paretovariate(0.7)) % 300}" for _ in range(rng.randrange(1, 40)))) for k in range(300)]
+    rows += [(300, None), (301, ""), (302, "w1 w1 w1")]
+    fit, aside, both = Counter(), Counter(), Counter()
+    for k, text in rows:
+        own = [None, *tokens(text)]
+        for counts in [both, aside if k % 10 == 1 else fit] if k % 10 else []:
+            counts.update(own[1:])
+            counts.update(zip(own, own[1:]))
+
+    def words(counts):
+        return {w: n for w, n in counts.items() if not isinstance(w, tuple)}
+
+    total, types = sum(words(both).values()), len(words(both))
+    new = (sum(n for w, n in words(aside).items() if not fit[w]) + 0.5) / (sum(words(aside).values()) + 1)
+
+    def parts(counts, pairs):
+        """Bucket and the three estimates of each pair."""
+        pair, before, word = np.array([[counts[p], counts[p[0]], counts[p[1]]] for p in pairs]).T
+        return buckets(before), np.vstack([estimates(pair, before, word, sum(words(counts).values()), new), np.full(len(pairs), 1 / (types + 1))])
+
+    pairs = [p for p in aside if isinstance(p, tuple)]
+    weights = learn_weights(*parts(fit, pairs), np.array([aside[p] for p in pairs], float))
+    for row in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 10).collect():
+        own = [None, *tokens(dict(rows)[row.doc_id])]
+        bucket, three = parts(both, list(zip(own, own[1:])))
+        # weights are learned from estimates rounded to quarters of a power of two
+        assert row.score == pytest.approx(np.log10((weights[bucket].T * three).sum(0)).sum(), rel=2e-3)
 
 
 @pytest.mark.parametrize("frequent", [1_000_000, 100])
 def test_rare_words_have_pairs_of_their_own(spark, monkeypatch, frequent):
-    monkeypatch.setattr(interpolation, "PAIRS", frequent)
-    monkeypatch.setattr(interpolation, "VOCABULARY", frequent)
+    monkeypatch.setattr(interpolation, "GROUP_WORDS", frequent)
     # 1500 words, all equally common; each is followed by one partner only
     rows = [(10 * k + fold, f"left{k} right{k}") for k in range(1500) for fold in (1, 2, 3)]
     rows += [(10 * k, f"left{k} right{k}") for k in range(0, 1500, 100)] + [(10 * k, f"left{k} right{k + 1}") for k in range(50, 1500, 100)]
