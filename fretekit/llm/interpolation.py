@@ -27,9 +27,9 @@ from fretekit.llm.words import slices, split_words, sums, word_codes
 from fretekit.sources.sinks import run_folder
 
 #: Text bytes of a slice; words and pairs that repeat within it are counted there.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 #: Words of all texts for each group of codes; bounds the memory of a task that adds up counts.
-GROUP_WORDS = 3_000_000
+GROUP_WORDS = 2_000_000
 HELD_OUT, ASIDE, FIT = 0, 1, 2
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
