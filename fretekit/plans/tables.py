@@ -13,6 +13,7 @@ from fretekit.sources import fretes
 EXPORT = "fretes_raw.parquet"
 DICTIONARY = "mapa_microrregiao.parquet"
 API = "registros_api.parquet"
+SITES = "fretes_bases.parquet"
 
 
 def table_path(base: str, name: str) -> str:
