@@ -14,6 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fretekit.operators import backtest
 from fretekit.operators import carriers as C
 from fretekit.operators import models as MD
 from fretekit.plans import tables
@@ -83,6 +84,11 @@ def train_price_model(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "metricas")).select("conjunto", "linhas", "mae", "rmse", "r2")
 
 
+def price_model_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Errors of the price model on every quarter, fitted on the deliveries before it."""
+    return backtest.price_model_backtest(tables.deliveries(spark, base))
+
+
 def predict_price(spark: SparkSession, base: str) -> DataFrame:
     return MD.predict_price(price_model(spark, base), tables.deliveries(spark, base))
 
