@@ -17,8 +17,9 @@ from fretekit.sources.workbooks import read_workbooks
 
 # Text comes back as written: quotes are doubled, and line breaks and outer spaces belong to the field.
 CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "encoding": "UTF-8",
-               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "charToEscapeQuoteEscaping": '"'}
 REQUIRED = ("registro", *fretes.RAW_COLUMNS)
+CLEAN_COLUMNS = [c for c in fretes.DELIVERY_COLUMNS if c != "linha"]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -49,11 +50,19 @@ def read_site_exports(spark: SparkSession, exports: dict[str, str]) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
-def merge_site_exports(rows: DataFrame) -> DataFrame:
-    """One row per valid delivery: its smallest ``registro``, the ``bases`` that exported it, and its columns."""
+def _valid_deliveries(rows: DataFrame) -> DataFrame:
     numbered = rows.withColumn("linha", F.col("registro").cast("bigint"))
     parsed = fretes.parse_rows(numbered, ("base",)).filter(~F.col("_rodape"))
-    valid = fretes.with_prices(parsed.filter(fretes.reject_reason().isNull()))
-    columns = [c for c in fretes.DELIVERY_COLUMNS if c != "linha"]
-    return (valid.groupBy(*columns).agg(F.min("linha").alias("registro"), F.array_sort(F.collect_set("base")).alias("bases"))
-            .select("registro", "bases", *columns))
+    return fretes.with_prices(parsed.filter(fretes.reject_reason().isNull()))
+
+
+def merge_site_exports(rows: DataFrame) -> DataFrame:
+    """One row per valid delivery: its smallest ``registro``, the ``bases`` that exported it, and its columns."""
+    return (_valid_deliveries(rows).groupBy(*CLEAN_COLUMNS)
+            .agg(F.min("linha").alias("registro"), F.array_sort(F.collect_set("base")).alias("bases"))
+            .select("registro", "bases", *CLEAN_COLUMNS))
+
+
+def load_site_exports(rows: DataFrame) -> DataFrame:
+    """One row per valid delivery row, repeats included: ``registro``, ``base`` and the clean columns."""
+    return _valid_deliveries(rows).select(F.col("linha").alias("registro"), "base", *CLEAN_COLUMNS)
