@@ -59,9 +59,9 @@ def update_ledger(spark: SparkSession, batch_id: int, out: str) -> None:
     try:
         months = [r.mes for r in new.select("mes").distinct().collect()]
         if months:
-            write_partitions(new, parts, "mes", "lote")
+            write_partitions(new.hint("rebalance", "mes"), parts, "mes", "lote")
             touched = spark.read.schema(PART_SCHEMA).parquet(parts).where(F.col("mes").isin(months))
-            write_partitions(ledger(touched), os.path.join(out, "livro"), "mes")
+            write_partitions(ledger(touched).hint("rebalance", "mes"), os.path.join(out, "livro"), "mes")
     finally:
         new.unpersist()
 

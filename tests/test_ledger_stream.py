@@ -52,3 +52,12 @@ def test_records_that_do_not_count(spark):
         AS t(data_faturamento, rota, volume_ton, distancia_km, frete_brl)""").selectExpr("*", "timestamp_ntz'2024-03-01 00:00:00' AS recebido_em")
     got = {r.rota: (str(r.mes), r.entregas, r.volume_total, r.preco) for r in ledger_stream.ledger(ledger_stream.month_parts(bronze)).collect()}
     assert got == {"A": ("2024-02-01", 2, 3.0, 2.0), None: ("2024-02-01", 1, 1.0, 1.0)}
+
+
+def test_records_in_a_folder_of_files(spark, tmp_path, arrivals):
+    folder = data_dir("sf0.001")
+    land(arrivals, tmp_path / "registros_api.parquet", 0, arrivals.num_rows, 3)
+    for query, order in ((ingest.api_records_stream, "registro_id"), (ingest.freight_ledger_stream, "mes")):
+        want = query(spark, folder)
+        assert want.count() > 0
+        assert_rows_close(sorted(map(str, query(spark, str(tmp_path)).select(order).collect())), sorted(map(str, want.select(order).collect())))
