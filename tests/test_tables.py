@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fretekit.plans import tables
+from fretekit.sources import fretes
 from fretekit.sources.fretes import RAW_COLUMNS
 
 ROW = {"id_fatura": "1", "dt_doc_faturamento": "01/06/2024", "rota_muni_origem_muni_destino": "A-B", "vl_volume_ton": "10,0",
@@ -31,3 +32,19 @@ def test_a_changed_export_is_cleaned_again(spark, tmp_path):
     assert tables.deliveries(spark, str(tmp_path)).count() == 2
     export(tmp_path, ["1", "2", "3333"])
     assert tables.deliveries(spark, str(tmp_path)).count() == 3
+
+
+def test_copies_are_found_without_moving_single_rows(spark, monkeypatch):
+    # the third and fourth row differ, though hashing skips the missing value
+    rows = [("1", "a", "x"), ("1", "a", "x"), ("2", None, "b"), ("2", "b", None), (None, None, None), (None, None, None), ("3", "c", "y")]
+    names = [*fretes.RAW_COLUMNS[:3]]
+    raw = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], f"linha long, {', '.join(f'{c} string' for c in names)}")
+    raw = raw.selectExpr("*", *[f"cast(null as string) as {c}" for c in fretes.RAW_COLUMNS[3:]]).cache()
+    expected = sorted((r.linha, r.copias) for r in fretes.distinct_raw(raw).collect())
+    assert expected == [(0, 2), (2, 1), (3, 1), (4, 2), (6, 1)]
+    group, grouped = fretes.distinct_raw, []
+    monkeypatch.setattr(fretes, "distinct_raw", lambda rows: grouped.append(rows.count()) or group(rows))
+    assert sorted((r.linha, r.copias) for r in fretes.first_copies(raw).collect()) == expected
+    assert grouped == [6]
+    monkeypatch.setattr(fretes, "MAX_REPEATED", 0)
+    assert sorted((r.linha, r.copias) for r in fretes.first_copies(raw).collect()) == expected
