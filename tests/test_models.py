@@ -53,6 +53,18 @@ def test_price_model_and_its_reports(spark, sample):
         assert r.diferenca == pytest.approx(r.tku - r.preco_previsto) and r.percentual == pytest.approx(100 * r.diferenca / r.tku)
 
 
+def test_price_forest_learns_from_combinations(spark, monkeypatch):
+    """Deliveries that agree in all inputs count by their number, so repeating all of them changes nothing."""
+    monkeypatch.setattr(M, "FIT_ROWS", 1)
+    rng = random.Random(2)
+    rows = [{"volume_ton": v, "distancia_km": km, "frete_brl": (5 + km / 10) * v * rng.uniform(0.8, 1.2)}
+            for v in (5.0, 10.0, 20.0, 40.0) for km in (50.0, 400.0, 1500.0) for _ in range(5)]
+    asked = M.with_model_columns(deliveries(spark, rows))
+    once, often = ({r.linha: r.preco_previsto for r in M.quoted(M.fit_price(M.with_model_columns(deliveries(spark, rows * n)), 5, 5), asked).collect()}
+                   for n in (1, 7))
+    assert len(once) == 60 and len(set(once.values())) > 3 and once == pytest.approx(often)
+
+
 def test_overprice_reports_on_given_predictions(spark):
     d = deliveries(spark, [{"rota_municipio": r, "transportadora": t, "volume_ton": v, "distancia_km": 10.0, "frete_brl": 10 * v * p}
                            for r, t, v, p in [("A", "x", 1.0, 2.0), ("A", "y", 3.0, 2.0), ("B", "x", 1.0, 4.0), ("B", "x", 1.0, 1.05)]])
