@@ -63,6 +63,8 @@ def test_price_forest_learns_from_combinations(spark, monkeypatch):
     once, often = ({r.linha: r.preco_previsto for r in M.quoted(M.fit_price(M.with_model_columns(deliveries(spark, rows * n)), 5, 5), asked).collect()}
                    for n in (1, 7))
     assert len(once) == 60 and len(set(once.values())) > 3 and once == pytest.approx(often)
+    # only the road's categories may be split in any order, not tons and distances
+    assert "feature 0 in" not in (trees := M.fit_price(asked, 5, 5).stages[-1].toDebugString) and "feature 1 in" not in trees
 
 
 def test_overprice_reports_on_given_predictions(spark):
