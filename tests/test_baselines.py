@@ -124,6 +124,25 @@ def test_settings_read_off_a_tree_equal_direct_fits():
         assert (closed == value).sum() < 40 and np.isclose(y[closed == value].mean(), value, atol=1e-5)
 
 
+def test_rows_walk_down_a_tree_once_for_all_limits(monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 32, (700, 5)).astype(np.uint8)
+    tree = trees.grow(x, x[:, 0] * 1.0 + rng.normal(size=700), np.random.default_rng(1), 2)
+    depths, splits, asked = (0, 3, 8, None), (2, 9, 50), rng.integers(0, 32, (90, 5)).astype(np.uint8)
+
+    def stop(row, depth, least):
+        node = level = 0
+        while tree["left"][node] and tree["size"][node] >= least and level != depth:
+            node, level = tree["left"][node] + (row[tree["feature"][node]] > tree["cut"][node]), level + 1
+        return tree["value"][node]
+
+    walks, walk = [], trees._leaves
+    monkeypatch.setattr(trees, "_leaves", lambda *own: walks.append(1) or walk(*own))
+    found = trees.follow(tree, asked, depths, splits)
+    assert found.tolist() == [[[stop(row, d, s) for row in asked] for s in splits] for d in depths]
+    assert len(walks) == 1
+
+
 def test_grid_search_scores_all_settings_and_saves_the_best(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(tuning, "STAGES", (4, 8, 12))
     df, cols, x, y = _rows(spark)
