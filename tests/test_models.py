@@ -2,12 +2,15 @@
 
 import datetime
 import random
+import tempfile
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fretekit.operators import carriers as C
+from fretekit.operators import forest
 from fretekit.operators import models as M
 from fretekit.plans import features as feature_queries
 from fretekit.plans import models as model_queries
@@ -97,6 +100,26 @@ def test_every_delivery_gets_a_carrier(spark, sample):
     assert by_carrier.agg(F.sum("entregas")).first()[0] == 400 and by_route.count() == 7
 
 
+def test_carrier_trees_do_not_depend_on_who_grows_them(spark, monkeypatch):
+    """Growing level by level over all blocks, or to the end in one task, gives the same trees; neither leaves out a row."""
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 32, (3000, 5), np.uint8)
+    label = (x[:, 0] // 11 + (x[:, 1] > 20) * rng.integers(0, 2, 3000)).tolist()
+    rows = spark.createDataFrame([(bytearray(own), k) for own, k in zip(x.tolist(), label)] * 2, "ranges binary, label int")
+    path = tempfile.mkdtemp()
+    monkeypatch.setattr(forest, "BLOCK", 1000)
+    blocks = forest.pack(rows, 6000, f"{path}/blocks")
+    assert blocks.count() > 3 and sum(np.frombuffer(r.n, np.int64).sum() for r in blocks.collect()) == 6000
+    grown = []
+    for few in (0, 500, 1 << 20):
+        monkeypatch.setattr(forest, "FEW_ROWS", few)
+        grown.append(forest.fit(blocks, 6000, [1.0, 2.0, 1.0, 3.0], 5, 4, 6, seed=1))
+    for other in grown[1:]:
+        assert all((a == b).all() for a, b in zip(grown[0].nodes + grown[0].shares, other.nodes + other.shares))
+    # a tree draws about 6000 rows, all of which lie below its root
+    assert all(5500 < tree["size"][1:3].sum() < 6500 and len(tree) > 20 for tree in grown[0].nodes)
+
+
 def test_folds_of_the_carrier_model(spark, sample):
     rows = M.carrier_training_rows(M.carrier_rows(sample, C.carrier_priority_label(sample, C.carrier_scorecard(sample))))
     found = M.validate_carrier_model(rows, num_trees=3, max_depth=4).orderBy("dobra").collect()
